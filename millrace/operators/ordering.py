@@ -110,7 +110,12 @@ def positions_within_groups(
     before = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(PID, *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
     local = F.row_number().over(Window.partitionBy(PID, *keys).orderBy(IDX))
-    joined = slots.join(carried, [PID, *keys]) if keys else slots.join(carried, [PID])
+    # Null group keys form a group of their own, so the join compares keys null-safely.
+    c = carried.select(F.col(PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys], "_carry")
+    cond = slots[PID] == c["_c_pid"]
+    for k in keys:
+        cond = cond & slots[k].eqNullSafe(c[f"_c_{k}"])
+    joined = slots.join(c, cond).drop("_c_pid", *[f"_c_{k}" for k in keys])
     return joined.withColumn(name, (F.col("_carry") + local - 1 + F.lit(start)).cast("long")).drop(
         PID, IDX, "_carry"
     )

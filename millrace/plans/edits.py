@@ -134,3 +134,53 @@ def literal_ratings_join(spark: SparkSession, base: str) -> DataFrame:
     typed = ratings.join(checked_broadcast(categories), "category_rank").select("name", "category", "points")
     joined = typed.join(checked_broadcast(w), "category")
     return joined.select("name", (F.col("points") * F.col("weight")).alias("score"))
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+_EDITS = "(SELECT * FROM page_edits QUALIFY row_number() OVER (PARTITION BY edit_seq) = 1)"
+
+EDIT_CHANNEL_DAILY_SQL = f"""
+SELECT channel, CAST(ts AS DATE) AS day, count(*) AS n_edits, count(DISTINCT "user") AS n_editors,
+       CAST(coalesce(sum(byte_diff) FILTER (WHERE byte_diff > 0), 0) AS BIGINT) AS bytes_added,
+       CAST(coalesce(sum(-byte_diff) FILTER (WHERE byte_diff < 0), 0) AS BIGINT) AS bytes_removed
+FROM {_EDITS} GROUP BY ALL
+"""
+
+EDIT_WEIGHTED_BYTES_SQL = f"""
+SELECT e.edit_seq, e."user", e.channel, CAST(e.byte_diff AS DOUBLE) * w.weight AS weighted
+FROM {_EDITS} e JOIN channel_weights w ON e.channel = w.channel
+"""
+
+EDIT_CROSS_WEIGHTED_SQL = f"""
+SELECT e.edit_seq, e."user", e.channel AS edit_channel, w.channel AS weight_channel,
+       CAST(e.byte_diff AS DOUBLE) * w.weight AS weighted
+FROM {_EDITS} e CROSS JOIN channel_weights w
+"""
+
+EDIT_DENSE_INDEX_SQL = f"""
+SELECT row_number() OVER (ORDER BY edit_seq) - 1 AS idx, edit_seq, "user", ts FROM {_EDITS}
+"""
+
+EDIT_SORT_GLOBAL_SQL = f"""
+SELECT row_number() OVER (ORDER BY ts, edit_seq) AS pos, edit_seq, ts, "user", title FROM {_EDITS}
+"""
+
+EDIT_SORT_GROUP_SQL = f"""
+SELECT "user", row_number() OVER (PARTITION BY "user" ORDER BY ts, edit_seq) AS pos, edit_seq, ts,
+       strftime(ts, '%Y-%m-%d %H:%M:%S.%g') AS ts_text
+FROM {_EDITS}
+"""
+
+EDIT_FORMAT_RECORD_SQL = f"""
+SELECT edit_seq, 'user=' || coalesce("user", 'null') || ', title=' || coalesce(title, 'null') ||
+       ', channel=' || coalesce(channel, 'null') || ', byteDiff=' || coalesce(CAST(byte_diff AS VARCHAR), 'null')
+       AS record
+FROM {_EDITS}
+"""
+
+LITERAL_RATINGS_JOIN_SQL = """
+WITH c AS (SELECT channel, weight, row_number() OVER (ORDER BY CAST(channel AS BLOB)) AS r FROM channel_weights),
+ratings AS (SELECT * FROM (VALUES ('p', 1, 50), ('q', 2, 10), ('r', 1, 100)) v(name, r, points))
+SELECT name, points * weight AS score FROM ratings JOIN c USING (r)
+"""

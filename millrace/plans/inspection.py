@@ -206,3 +206,40 @@ def inspection_event_cogroup(spark: SparkSession, base: str) -> DataFrame:
         F.col("left_items").alias("line_ids"), F.col("right_items").alias("event_keys"),
     )
 
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+_F = '("(?:[^"]|"")*"|[^,]*)'
+_CSV_RE = f"^{_F},{_F},{_F},{_F}(?:,.*)?$"
+
+
+def _unq(i: int) -> str:
+    f = f"regexp_extract(t, '{_CSV_RE}', {i})"
+    return (f"CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
+            f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END")
+
+
+_PARSED = f"""
+SELECT line_id, file_name, line, ok, CASE WHEN ok THEN CAST(trim(id_text, ' ') AS INTEGER) END AS id,
+       CASE WHEN ok THEN w END AS wafer_id, CASE WHEN ok THEN p END AS path, CASE WHEN ok THEN s END AS state
+FROM (SELECT *, t <> '' AND regexp_matches(t, '{_CSV_RE}')
+               AND regexp_full_match(trim(id_text, ' '), '[+-]?[0-9]+')
+               AND try_cast(trim(id_text, ' ') AS INTEGER) IS NOT NULL AS ok
+      FROM (SELECT *, {_unq(1)} AS id_text, {_unq(2)} AS w, {_unq(3)} AS p, {_unq(4)} AS s
+            FROM (SELECT *, regexp_replace(line, '\\r$', '') AS t FROM aoi_lines)))
+"""
+
+INSPECTION_CSV_SQL_SQL = f"""
+SELECT line_id, file_name, id, wafer_id, path, state FROM ({_PARSED}) WHERE ok AND id IN (1, 2)
+"""
+
+INSPECTION_PREFIX_COUNT_SQL = "SELECT '5' AS prefix, count(*) FILTER (WHERE starts_with(line, '5')) AS n_lines FROM aoi_lines"
+
+INSPECTION_FILE_REPORT_SQL = f"""
+SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_rows,
+       count(*) FILTER (WHERE ok AND starts_with(state, 'true-')) AS n_true,
+       count(*) FILTER (WHERE ok AND starts_with(state, 'false-')) AS n_false,
+       count(*) FILTER (WHERE NOT ok) AS n_malformed, count(*) - count(DISTINCT line) AS n_repeated
+FROM ({_PARSED}) GROUP BY file_name
+"""

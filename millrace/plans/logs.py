@@ -55,3 +55,30 @@ def log_line_constant_count(spark: SparkSession, base: str, target: str | None =
     out = constant_reducer(pairs)
     write_kv_text(out, "line", "n", target or scratch_path(spark, "line-count"))
     return out
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+_LOG_RE = r"(?s)^(\S+ \S+)  (\w+) +(\[.*?\])  (\S+)  (.*)$"
+
+APP_LOG_PARSE_SQL = f"""
+SELECT line_id, file_path, line_no,
+       regexp_extract(line, '{_LOG_RE}', 1) AS date_time, regexp_extract(line, '{_LOG_RE}', 2) AS log_level,
+       regexp_extract(line, '{_LOG_RE}', 3) AS thread_name, regexp_extract(line, '{_LOG_RE}', 4) AS class_name,
+       regexp_extract(line, '{_LOG_RE}', 5) AS msg
+FROM app_log_lines WHERE regexp_matches(line, '{_LOG_RE}')
+"""
+
+APP_LOG_SPLIT_DELIMITED_SQL = """
+SELECT line_id, file_path, line_no, p[1] AS date_time, p[2] AS log_level, p[3] AS thread_name, p[4] AS class_name,
+       p[5] AS msg
+FROM (SELECT *, string_split(line, '  ') AS p FROM app_log_lines) WHERE len(p) >= 5
+"""
+
+LOG_LEVEL_HOURLY_SQL = f"""
+SELECT substr(date_time, 1, 13) AS hour, log_level, class_name, count(*) AS n_lines,
+       count(*) FILTER (WHERE msg = '') AS n_empty_msg
+FROM ({APP_LOG_PARSE_SQL}) GROUP BY ALL
+"""
+
+LOG_LINE_CONSTANT_COUNT_SQL = "SELECT DISTINCT line, CAST(100 AS INTEGER) AS n FROM app_log_lines"

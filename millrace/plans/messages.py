@@ -280,3 +280,96 @@ def message_sort_partition(spark: SparkSession, base: str, field: str = "store_t
     return ordered.withColumn("part_no", F.spark_partition_id()).withColumn(
         "part_pos", mid.bitwiseAND(F.lit((1 << 33) - 1))
     )
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+_MSGS = "(SELECT * FROM mq_messages QUALIFY row_number() OVER (PARTITION BY msg_id) = 1)"
+
+MESSAGE_REPLAY_DEDUP_SQL = "SELECT DISTINCT * FROM mq_messages"
+
+MESSAGE_LATEST_PER_KEY_SQL = """
+SELECT msg_key, msg_id, topic, tag, queue_id, queue_offset, body, born_ts, store_ts FROM mq_messages
+WHERE msg_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY store_ts DESC, msg_id DESC) = 1
+"""
+
+MESSAGE_EARLIEST_PER_KEY_SQL = """
+SELECT msg_key, msg_id, topic, tag, queue_id, queue_offset, body, born_ts, store_ts FROM mq_messages
+WHERE msg_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY msg_key ORDER BY born_ts, msg_id) = 1
+"""
+
+TOP_MESSAGE_KEYS_SQL = f"""
+SELECT topic, CAST(rank AS INTEGER) AS rank, msg_key, n FROM (
+  SELECT topic, msg_key, count(*) AS n, row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, msg_key) AS rank
+  FROM {_MSGS} WHERE msg_key IS NOT NULL GROUP BY topic, msg_key)
+WHERE rank <= 10
+"""
+
+TOPIC_HOURLY_STATS_SQL = f"""
+SELECT topic, date_trunc('hour', store_ts) AS hour, count(*) AS n_messages, count(DISTINCT msg_key) AS n_keys,
+       count(*) FILTER (WHERE body IS NULL) AS n_null_body,
+       max(CAST(trunc((epoch_us(store_ts) - epoch_us(born_ts)) / 1000) AS BIGINT)) AS max_delay_ms
+FROM {_MSGS} GROUP BY ALL
+"""
+
+TOPIC_TAG_FILTER_SQL = f"""
+SELECT msg_id, tag, broker, queue_id, queue_offset FROM {_MSGS} WHERE topic = 'text_in'
+"""
+
+REPUBLISH_TOPIC_SQL = f"""
+SELECT msg_id, 'addr_out' AS topic, coalesce(tag, '') AS tag, coalesce(msg_key, ''::BLOB) AS key, body
+FROM {_MSGS} WHERE topic = 'addr_in' AND body IS NOT NULL
+"""
+
+DELAYED_DELIVERY_SQL = f"""
+SELECT msg_id, topic, CAST(lvl AS INTEGER) AS level_used,
+       store_ts + to_seconds([0, 1, 5, 10, 30, 60, 120, 180, 240, 300, 360, 420, 480, 540, 600, 1200, 1800, 3600,
+                              7200][lvl + 1]) AS deliver_at
+FROM (SELECT *, least(greatest(coalesce(delay_level, 0), 0), 18) AS lvl FROM {_MSGS})
+"""
+
+CONSUMER_START_OFFSETS_SQL = """
+WITH q AS (SELECT topic, broker, queue_id, min(queue_offset) AS lo, max(queue_offset) + 1 AS hi
+           FROM mq_messages WHERE topic = 'addr_in' GROUP BY ALL),
+s AS (SELECT topic, broker, queue_id, max(next_offset) FILTER (WHERE kind = 'checkpoint') AS restored,
+             max(next_offset) FILTER (WHERE kind = 'committed') AS committed
+      FROM mq_offsets WHERE group_id = 'addr-consumer' AND topic = 'addr_in' GROUP BY ALL)
+SELECT q.topic, q.broker, q.queue_id, coalesce(restored, committed, hi) AS start_offset,
+       CASE WHEN restored IS NOT NULL THEN 'restored' WHEN committed IS NOT NULL THEN 'committed' ELSE 'policy' END
+         AS source
+FROM q LEFT JOIN s USING (topic, broker, queue_id)
+"""
+
+GROUP_OFFSETS_SQL = """
+WITH gt AS (SELECT DISTINCT group_id, topic FROM mq_offsets),
+logq AS (SELECT topic, broker, queue_id, max(queue_offset) + 1 AS log_end FROM mq_messages GROUP BY ALL),
+saved AS (SELECT group_id, topic, broker, queue_id, max(next_offset) AS saved FROM mq_offsets GROUP BY ALL),
+fromlog AS (SELECT group_id, topic, broker, queue_id, log_end FROM gt JOIN logq USING (topic))
+SELECT group_id, topic, broker, queue_id, greatest(log_end, saved) AS next_offset
+FROM fromlog FULL JOIN saved USING (group_id, topic, broker, queue_id)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH s AS (SELECT group_id, topic, broker, queue_id, max(next_offset) AS saved_offset, max(saved_ts) AS last_saved_ts
+           FROM mq_offsets GROUP BY ALL),
+l AS (SELECT topic, broker, queue_id, max(queue_offset) + 1 AS log_end FROM mq_messages GROUP BY ALL)
+SELECT group_id, topic, broker, queue_id, saved_offset, log_end, log_end - saved_offset AS lag, last_saved_ts
+FROM s LEFT JOIN l USING (topic, broker, queue_id)
+"""
+
+GROUP_TOPIC_GRID_SQL = """
+SELECT g.group_id, t.topic, (SELECT count(*) FROM mq_offsets o WHERE o.group_id = g.group_id AND o.topic = t.topic)
+       AS n_saved
+FROM (SELECT DISTINCT group_id FROM mq_offsets) g CROSS JOIN (SELECT DISTINCT topic FROM mq_messages) t
+"""
+
+QUEUE_OFFSET_GAPS_SQL = """
+SELECT topic, broker, queue_id, prev + 1 AS gap_start, queue_offset - 1 AS gap_end, queue_offset - prev - 1 AS n_missing
+FROM (SELECT *, lag(queue_offset) OVER (PARTITION BY topic, broker, queue_id ORDER BY queue_offset) AS prev
+      FROM (SELECT DISTINCT topic, broker, queue_id, queue_offset FROM mq_messages))
+WHERE queue_offset - prev > 1
+"""
+
+MESSAGE_CUSTOM_PARTITION_SQL = "SELECT msg_id, queue_id, CAST(queue_id % 4 AS INTEGER) AS part_no FROM mq_messages"

@@ -116,3 +116,66 @@ def iterate_feedback(spark: SparkSession, base: str, max_rounds: int = 10) -> Da
         max_rounds=max_rounds,
     )
     return out.select("msg_id", F.col("round").cast("int"), "value")
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+_VALID_NUMBERS = """
+SELECT msg_id, any_value(queue_id) AS queue_id, any_value(store_ts) AS store_ts,
+       CAST(any_value(try(decode(body))) AS INTEGER) AS value
+FROM mq_messages WHERE topic = 'num_in'
+GROUP BY msg_id
+HAVING regexp_full_match(any_value(try(decode(body))), '[+-]?[0-9]+')
+   AND try_cast(any_value(try(decode(body))) AS INTEGER) IS NOT NULL
+"""
+
+NUMBER_PARSE_SQL = f"""
+SELECT msg_id, store_ts, value, row_number() OVER (ORDER BY store_ts, msg_id) AS arrival_no
+FROM ({_VALID_NUMBERS})
+"""
+
+RUNNING_SUM_SQL = f"""
+SELECT msg_id, value, CAST(sum(value) OVER (ORDER BY store_ts, msg_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_sum
+FROM ({_VALID_NUMBERS})
+"""
+
+RUNNING_SUM_BY_VALUE_SQL = f"""
+SELECT msg_id, value, CAST(value AS BIGINT) * row_number() OVER (PARTITION BY value ORDER BY store_ts, msg_id) AS running_sum
+FROM ({_VALID_NUMBERS})
+"""
+
+
+def _count_trigger_sql(valid: str, sum_type: str) -> str:
+    return f"""
+WITH w AS (SELECT *, time_bucket(INTERVAL 5 SECOND, store_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start
+           FROM ({valid})),
+r AS (SELECT window_start, row_number() OVER (PARTITION BY window_start ORDER BY store_ts, msg_id) AS n,
+             sum(value) OVER (PARTITION BY window_start ORDER BY store_ts, msg_id ROWS UNBOUNDED PRECEDING) AS cum
+      FROM w)
+SELECT window_start, window_start + INTERVAL 5 SECOND AS window_end, CAST(n // 3 AS INTEGER) AS fire_no,
+       n AS n_rows, CAST(cum AS {sum_type}) AS cumulative_sum
+FROM r WHERE n % 3 = 0
+"""
+
+
+COUNT_TRIGGER_SUM_SQL = _count_trigger_sql(_VALID_NUMBERS, "BIGINT")
+
+UNION_COUNT_TRIGGER_SQL = _count_trigger_sql("""
+SELECT msg_id, any_value(store_ts) AS store_ts, CAST(any_value(try(decode(body))) AS DECIMAL(38,0)) AS value
+FROM mq_messages WHERE topic = 'num_in'
+GROUP BY msg_id
+HAVING regexp_full_match(any_value(try(decode(body))), '[+-]?[0-9]+')
+   AND try_cast(any_value(try(decode(body))) AS BIGINT) IS NOT NULL
+""", "DECIMAL(38,0)")
+
+SLIDING_SUM_SQL = f"""
+WITH w AS (SELECT *, unnest([time_bucket(INTERVAL 5 SECOND, store_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00'),
+                            time_bucket(INTERVAL 5 SECOND, store_ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')
+                              - INTERVAL 5 SECOND]) AS window_start
+           FROM ({_VALID_NUMBERS}))
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, count(*) AS n_rows,
+       CAST(sum(value) AS BIGINT) AS total
+FROM w GROUP BY window_start
+"""
+
+ITERATE_BULK_SQL = f"SELECT msg_id, value, CAST(value AS BIGINT) + 2 AS result FROM ({_VALID_NUMBERS})"

@@ -44,3 +44,23 @@ def picture_base64_export(spark: SparkSession, base: str, root: str = DEFAULT_RO
     rows = ingest_pictures(table(spark, base, "picture_files"), root)
     write_blobs(rows.select("row_key", "content"), blob_target or scratch_path(spark, "picture-blobs"))
     return rows.select("row_key", "length", blob_to_base64("content").alias("content_b64"))
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+_PICS = """
+SELECT split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS row_key, path, length, content, modification_time
+FROM picture_files
+WHERE starts_with(path, 'file:/data/inspect/pics/')
+  AND regexp_full_match(substr(path, length('file:/data/inspect/pics/') + 1), '[^/]+/[^/]+')
+  AND ends_with(path, '.jpg')
+"""
+
+PICTURE_INGEST_SQL = f"""
+SELECT row_key, path, length, content FROM ({_PICS})
+QUALIFY row_number() OVER (PARTITION BY row_key ORDER BY modification_time DESC, path DESC) = 1
+"""
+
+PICTURE_BASE64_EXPORT_SQL = f"""
+SELECT row_key, length, base64(content) AS content_b64 FROM ({PICTURE_INGEST_SQL})
+"""

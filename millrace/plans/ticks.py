@@ -190,3 +190,103 @@ def sequence_to_text(spark: SparkSession, base: str, lo: int = 0, hi: int | None
     rows = sequence_rows(spark, lo, hi)
     write_text(rows.select(F.col("value").cast("string")), target or scratch_path(spark, "sequence"))
     return rows
+
+
+# --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
+
+TICK_PARSE_SQL = """
+SELECT arrival_seq, CAST(f[1] AS BIGINT) AS event_ms, f[2] AS msg, f[3] AS date_time, f[4] AS topic
+FROM (SELECT arrival_seq, string_split(line, ',') AS f FROM tick_lines)
+WHERE len(f) >= 4 AND regexp_full_match(f[1], '-?[0-9]+') AND try_cast(f[1] AS BIGINT) IS NOT NULL
+"""
+
+_TICK_WM = f"""
+WITH t AS ({TICK_PARSE_SQL}),
+wm AS (SELECT *, max(event_ms) OVER (ORDER BY arrival_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000
+              AS watermark_ms FROM t)
+"""
+
+
+def _pairs_sql(size: int, slide: int) -> str:
+    return f"""{_TICK_WM},
+pairs AS (
+  SELECT *, window_start_ms + {size} AS window_end_ms,
+         CASE WHEN watermark_ms IS NOT NULL AND window_start_ms + {size} - 1 + 5000 <= watermark_ms THEN 'dropped'
+              WHEN watermark_ms IS NOT NULL AND window_start_ms + {size} - 1 <= watermark_ms THEN 'late'
+              ELSE 'on_time' END AS status
+  FROM (SELECT *, unnest(generate_series(CAST(floor((event_ms - {size}) / {slide}.0) AS BIGINT) + 1,
+                                         CAST(floor(event_ms / {slide}.0) AS BIGINT))) * {slide} AS window_start_ms
+        FROM wm))
+"""
+
+
+TICK_PAIR_STATUS_SQL = _pairs_sql(3000, 2000) + """
+SELECT arrival_seq, topic, window_start_ms, window_end_ms, watermark_ms, status FROM pairs
+"""
+
+TICK_LATE_ROWS_SQL = _pairs_sql(3000, 2000) + """
+SELECT arrival_seq, topic, event_ms, msg, watermark_ms FROM pairs
+GROUP BY ALL HAVING bool_and(status = 'dropped')
+"""
+
+TICK_LATENESS_REPORT_SQL = _pairs_sql(3000, 2000) + """,
+per_row AS (SELECT arrival_seq, topic, event_ms, watermark_ms, bool_and(status = 'dropped') AS all_dropped
+            FROM pairs GROUP BY ALL)
+SELECT r.topic, r.n_rows, p.n_on_time, p.n_late, p.n_dropped, r.n_side_output, r.max_lateness_ms
+FROM (SELECT topic, count(*) AS n_rows, count(*) FILTER (WHERE all_dropped) AS n_side_output,
+             max(watermark_ms - event_ms) FILTER (WHERE watermark_ms - event_ms > 0) AS max_lateness_ms
+      FROM per_row GROUP BY topic) r
+JOIN (SELECT topic, count(*) FILTER (WHERE status = 'on_time') AS n_on_time,
+             count(*) FILTER (WHERE status = 'late') AS n_late,
+             count(*) FILTER (WHERE status = 'dropped') AS n_dropped FROM pairs GROUP BY topic) p USING (topic)
+"""
+
+
+def _listing_sql(size: int, slide: int) -> str:
+    return _pairs_sql(size, slide) + """
+SELECT topic, window_start_ms, window_end_ms,
+       CAST(row_number() OVER (PARTITION BY topic, window_start_ms ORDER BY event_ms, arrival_seq) AS INTEGER) AS pos,
+       arrival_seq, event_ms, msg
+FROM pairs WHERE status <> 'dropped'
+"""
+
+
+TICK_SLIDING_LISTING_SQL = _listing_sql(3000, 2000)
+TICK_TUMBLING_LISTING_SQL = _listing_sql(3000, 3000)
+
+TICK_WINDOW_SUM_SQL = _pairs_sql(3000, 3000) + """
+SELECT topic, window_start_ms, window_end_ms, count(*) AS n_rows, CAST(sum(event_ms) AS DECIMAL(38,0)) AS sum_event_ms
+FROM pairs WHERE status <> 'dropped' GROUP BY ALL
+"""
+
+TICK_WINDOW_AVERAGE_SQL = _pairs_sql(3000, 3000) + """
+SELECT topic, window_start_ms, window_end_ms, count(*) AS n_rows,
+       CAST(CAST(sum(event_ms) AS HUGEINT) // count(*) AS DOUBLE) AS avg_event_ms
+FROM pairs WHERE status <> 'dropped' GROUP BY ALL
+"""
+
+TICK_FORMAT_MILLIS_SQL = f"""
+SELECT arrival_seq, event_ms,
+       strftime(make_timestamp((event_ms + 28800000) * 1000), '%Y-%m-%d %H:%M:%S') || '.' ||
+       lpad(CAST(((event_ms + 28800000) % 1000 + 1000) % 1000 AS VARCHAR), 4, '0') AS text
+FROM ({TICK_PARSE_SQL})
+"""
+
+
+def _arrival_sql(size_s: int, slide_s: int) -> str:
+    return f"""
+WITH t AS (SELECT p.*, l.arrival_ts FROM ({TICK_PARSE_SQL}) p JOIN tick_lines l USING (arrival_seq)),
+w AS (SELECT *, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + {size_s}) * 1000000) AS window_end
+      FROM (SELECT *, unnest(generate_series(
+                CAST(floor((epoch_us(arrival_ts) / 1e6 - {size_s}) / {slide_s}) AS BIGINT) + 1,
+                CAST(floor(epoch_us(arrival_ts) / 1e6 / {slide_s}) AS BIGINT))) * {slide_s} AS s FROM t)
+      WHERE epoch_us(arrival_ts) < (s + {size_s}) * 1000000 AND epoch_us(arrival_ts) >= s * 1000000)
+SELECT topic, window_start, window_end,
+       CAST(row_number() OVER (PARTITION BY topic, window_start ORDER BY event_ms, arrival_seq) AS INTEGER) AS pos,
+       arrival_seq, event_ms, msg
+FROM w
+"""
+
+
+TICK_ARRIVAL_TUMBLING_SQL = _arrival_sql(3, 3)
+TICK_ARRIVAL_SLIDING_SQL = _arrival_sql(3, 2)
