@@ -35,10 +35,16 @@ def window_starts(t: Column, size: int, slide: int) -> Column:
     return F.transform(F.sequence(lo, hi), lambda k: k * F.lit(slide))
 
 
-def with_watermark_column(df: DataFrame, seq: str, t: str, delay: int, name: str = "watermark_ms") -> DataFrame:
-    """Attach the watermark each row meets: max ``t`` over rows with a smaller ``seq``, minus ``delay``."""
+def with_watermark_column(
+    df: DataFrame, seq: str, t: str, delay: int, name: str = "watermark_ms", carried_max: int | None = None
+) -> DataFrame:
+    """Attach the watermark each row meets: max ``t`` over rows with a smaller ``seq``, minus ``delay``.
+
+    ``carried_max`` is the largest ``t`` of rows that arrived before ``df`` (earlier stream batches).
+    """
     out = running_aggregate(df, [seq], t, "max", "_wm_max", inclusive=False)
-    return out.withColumn(name, F.col("_wm_max") - F.lit(delay)).drop("_wm_max")
+    seen = F.greatest(F.col("_wm_max"), F.lit(carried_max).cast("long")) if carried_max is not None else F.col("_wm_max")
+    return out.withColumn(name, seen - F.lit(delay)).drop("_wm_max")
 
 
 def pair_status(end: Column, wm: Column, lateness: int) -> Column:

@@ -184,3 +184,12 @@ WITH c AS (SELECT channel, weight, row_number() OVER (ORDER BY CAST(channel AS B
 ratings AS (SELECT * FROM (VALUES ('p', 1, 50), ('q', 2, 10), ('r', 1, 100)) v(name, r, points))
 SELECT name, points * weight AS score FROM ratings JOIN c USING (r)
 """
+
+EDIT_WINDOW_SUMMARY_SQL = f"""
+SELECT "user", window_start, window_start + INTERVAL 5 SECOND AS window_end, last.t AS title, last.c AS channel,
+       last.s AS summary, n_edits, total_byte_diff
+FROM (SELECT "user", time_bucket(INTERVAL 5 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+             max_by({{'t': title, 'c': channel, 's': summary}}, edit_seq) AS last, count(*) AS n_edits,
+             CAST(coalesce(sum(byte_diff), 0) AS BIGINT) AS total_byte_diff
+      FROM {_EDITS} WHERE "user" IS NOT NULL GROUP BY ALL)
+"""
