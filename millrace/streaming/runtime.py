@@ -56,14 +56,15 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
         return spark.read.parquet(path)
     except Exception as ex:  # the folder does not exist before the first non-empty batch
         if "PATH_NOT_FOUND" in str(ex) or "UNABLE_TO_INFER_SCHEMA" in str(ex):
-            return spark.createDataFrame([], schema.add(BATCH, T.LongType()))
+            fields = [f for f in schema.fields if f.name != BATCH] + [T.StructField(BATCH, T.LongType())]
+            return spark.createDataFrame([], T.StructType(fields))
         raise
 
 
 def last_state(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> dict | None:
     """The state row saved by the latest batch before ``batch_id`` (one small row), or None."""
     rows = (
-        read_batches(spark, path, T.StructType(list(schema.fields)))
+        read_batches(spark, path, schema)
         .where(F.col(BATCH) < batch_id)
         .orderBy(F.desc(BATCH))
         .limit(1)
