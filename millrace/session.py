@@ -66,3 +66,24 @@ def frozen(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session) for functions that run in them.
+
+    On a cluster where the package is installed on every node this only adds a small archive.
+    """
+    import os
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_millrace_shipped", False):
+        return
+    import millrace
+
+    package_dir = os.path.dirname(os.path.abspath(millrace.__file__))
+    staging = tempfile.mkdtemp(prefix="millrace-code-")
+    archive = shutil.make_archive(os.path.join(staging, "millrace"), "zip", os.path.dirname(package_dir), "millrace")
+    sc.addPyFile(archive)
+    sc._millrace_shipped = True
