@@ -18,8 +18,13 @@ QUEUE = ["topic", "broker", "queue_id"]
 
 
 def one_per_message(df: DataFrame) -> DataFrame:
-    """Drop replayed copies: one row per ``msg_id``."""
-    return df.dropDuplicates(["msg_id"])
+    """Drop replayed copies: one row per ``msg_id``.
+
+    A replay repeats the whole row, so ``distinct`` over the projected columns keeps exactly one row per message.
+    Unlike ``dropDuplicates(["msg_id"])``, whose ``first()`` buffers force a sort-based aggregate, it runs as a
+    hash aggregate with a map-side combine. Project before calling it.
+    """
+    return df.distinct()
 
 
 def decode_kv(df: DataFrame, key_name: str | None = "key", value_name: str | None = "value") -> DataFrame:

@@ -17,9 +17,11 @@ def edits_raw(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "page_edits")
 
 
-def edits(spark: SparkSession, base: str) -> DataFrame:
-    """One row per edit (a replay repeats the whole row, so one row per ``edit_seq``)."""
-    return edits_raw(spark, base).dropDuplicates(["edit_seq"])
+def edits(spark: SparkSession, base: str, *cols: str) -> DataFrame:
+    """One row per edit with ``cols``. A replay repeats the whole row, so ``distinct`` over the projected columns
+    keeps one row per ``edit_seq`` and runs as a hash aggregate."""
+    raw = edits_raw(spark, base)
+    return (raw.select(*cols) if cols else raw).distinct()
 
 
 def weights(spark: SparkSession, base: str) -> DataFrame:
@@ -28,7 +30,7 @@ def weights(spark: SparkSession, base: str) -> DataFrame:
 
 def edit_channel_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per channel and UTC day: edits, distinct editors, bytes added and bytes removed."""
-    e = edits(spark, base).select("edit_seq", "ts", "user", "channel", "byte_diff")
+    e = edits(spark, base, "edit_seq", "ts", "user", "channel", "byte_diff")
     d = F.col("byte_diff")
     return e.groupBy("channel", F.to_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("n_edits"),
@@ -40,7 +42,7 @@ def edit_channel_daily(spark: SparkSession, base: str) -> DataFrame:
 
 def edit_weighted_bytes(spark: SparkSession, base: str) -> DataFrame:
     """Edits joined to channel weights on differently named keys: editor's byte difference times the weight."""
-    e = edits(spark, base).select("edit_seq", "user", "channel", "byte_diff")
+    e = edits(spark, base, "edit_seq", "user", "channel", "byte_diff")
     w = checked_broadcast(weights(spark, base).select(F.col("channel").alias("w_channel"), "weight"))
     joined = e.join(w, e["channel"] == w["w_channel"])
     return joined.select(
@@ -50,7 +52,7 @@ def edit_weighted_bytes(spark: SparkSession, base: str) -> DataFrame:
 
 def edit_cross_weighted(spark: SparkSession, base: str) -> DataFrame:
     """Every (edit, weight row) pair: editor, the weight's channel and byte difference times weight."""
-    e = edits(spark, base).select("edit_seq", "user", F.col("channel").alias("edit_channel"), "byte_diff")
+    e = edits(spark, base, "edit_seq", "user", "channel", "byte_diff").withColumnRenamed("channel", "edit_channel")
     w = weights(spark, base).select(F.col("channel").alias("weight_channel"), "weight")
     return cross_product(e, w).select(
         "edit_seq", "user", "edit_channel", "weight_channel",
@@ -60,19 +62,19 @@ def edit_cross_weighted(spark: SparkSession, base: str) -> DataFrame:
 
 def edit_dense_index(spark: SparkSession, base: str) -> DataFrame:
     """Dense 0-based index of every distinct edit in feed order."""
-    e = edits(spark, base).select("edit_seq", "user", "ts")
+    e = edits(spark, base, "edit_seq", "user", "ts")
     return global_positions(e, ["edit_seq"], "idx", start=0).select("idx", "edit_seq", "user", "ts")
 
 
 def edit_sort_global(spark: SparkSession, base: str) -> DataFrame:
     """All edits in time order (ties by feed order) with a 1-based position."""
-    e = edits(spark, base).select("edit_seq", "ts", "user", "title")
+    e = edits(spark, base, "edit_seq", "ts", "user", "title")
     return global_positions(e, ["ts", "edit_seq"], "pos").select("pos", "edit_seq", "ts", "user", "title")
 
 
 def edit_sort_group(spark: SparkSession, base: str) -> DataFrame:
     """Each editor's edits in time order with their position and the time printed in UTC."""
-    e = edits(spark, base).select("edit_seq", "ts", "user")
+    e = edits(spark, base, "edit_seq", "ts", "user")
     ranked = positions_within_groups(e, ["user"], ["ts", "edit_seq"], "pos")
     return ranked.select(
         "user", "pos", "edit_seq", "ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSS").alias("ts_text")
@@ -86,7 +88,7 @@ def edit_unique_ids(spark: SparkSession, base: str) -> DataFrame:
 
 def edit_format_record(spark: SparkSession, base: str) -> DataFrame:
     """Each edit as one labelled text record; null fields print as ``null``."""
-    e = edits(spark, base).select("edit_seq", "user", "title", "channel", "byte_diff")
+    e = edits(spark, base, "edit_seq", "user", "title", "channel", "byte_diff")
     record = format_record([("user", "user"), ("title", "title"), ("channel", "channel"), ("byteDiff", "byte_diff")])
     return e.select("edit_seq", record.alias("record"))
 

@@ -101,7 +101,7 @@ def first_deliveries(msgs: DataFrame) -> DataFrame:
     firsts = with_id.groupBy("correlation_id").agg(
         F.min_by(F.struct("msg_id", "body", "store_ts"), F.struct("store_ts", "msg_id")).alias("_m")
     ).select("correlation_id", "_m.*")
-    loose = msgs.where(F.col("correlation_id").isNull()).dropDuplicates(["msg_id"])
+    loose = msgs.where(F.col("correlation_id").isNull()).distinct()
     return firsts.unionByName(loose.select("correlation_id", "msg_id", "body", "store_ts"))
 
 

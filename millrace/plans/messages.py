@@ -21,9 +21,10 @@ def messages(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "mq_messages")
 
 
-def topic_messages(spark: SparkSession, base: str, topic: str) -> DataFrame:
-    """One row per message of ``topic`` (the topic filter reaches the Parquet scan)."""
-    return mq.one_per_message(messages(spark, base).where(F.col("topic") == topic))
+def topic_messages(spark: SparkSession, base: str, topic: str, *cols: str) -> DataFrame:
+    """One row per message of ``topic`` with ``cols`` (the filter and the projection reach the Parquet scan)."""
+    wanted = cols or tuple(MESSAGE_COLUMNS)
+    return mq.one_per_message(messages(spark, base).where(F.col("topic") == topic).select(*wanted))
 
 
 # --- replay, decode -------------------------------------------------------------------------------------------------
@@ -108,7 +109,7 @@ def topic_tag_filter(spark: SparkSession, base: str, topic: str = "text_in", exp
 
 
 def republish_rows(spark: SparkSession, base: str, source: str, target: str) -> DataFrame:
-    msgs = topic_messages(spark, base, source).select("msg_id", "tag", "msg_key", "body")
+    msgs = topic_messages(spark, base, source, "msg_id", "tag", "msg_key", "body")
     return mq.to_outgoing(msgs, F.lit(target), F.col("tag"), F.col("msg_key"), F.col("body"))
 
 
@@ -217,7 +218,7 @@ def queue_offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_words(spark: SparkSession, base: str, topic: str) -> DataFrame:
     """One row per token of every message of ``topic`` (single-space split; null bodies give none)."""
-    msgs = topic_messages(spark, base, topic).select("msg_id", "store_ts", "body")
+    msgs = topic_messages(spark, base, topic, "msg_id", "store_ts", "body")
     return msgs.select("msg_id", "store_ts", F.explode(split_tokens(decode_utf8("body"))).alias("word"))
 
 
@@ -239,7 +240,7 @@ def word_cogroup_sum(spark: SparkSession, base: str, left_topic: str = "text_in"
 
 def text_union(spark: SparkSession, base: str) -> DataFrame:
     """Bag union of text-message bodies and application log lines into one text table."""
-    msgs = topic_messages(spark, base, "text_in").select(
+    msgs = topic_messages(spark, base, "text_in", "msg_id", "body").select(
         F.lit("message").alias("source"), F.col("msg_id").alias("source_id"), mq.decode_string("body").alias("text")
     )
     logs = table(spark, base, "app_log_lines").select(

@@ -77,7 +77,7 @@ def merged_number_streams(spark: SparkSession, base: str, n_streams: int = 3) ->
     merged = parts[0]
     for p in parts[1:]:
         merged = merged.unionByName(p)
-    return merged.dropDuplicates(["msg_id"])
+    return mq.one_per_message(merged)
 
 
 def union_count_trigger(spark: SparkSession, base: str, size: str = "5 seconds", every: int = 3) -> DataFrame:

@@ -28,7 +28,7 @@ def udf_scalar(spark: SparkSession, base: str) -> DataFrame:
     """Per-row user functions on joined edit and weight pairs: a value (byte difference times weight) and a
     predicate (the edit added bytes)."""
     ship_package(spark)
-    e = ed.edits(spark, base).select("edit_seq", "user", "channel", "byte_diff")
+    e = ed.edits(spark, base, "edit_seq", "user", "channel", "byte_diff")
     w = checked_broadcast(ed.weights(spark, base))
     pairs = e.join(w, "channel")
     grows = udfs.map_values(_grows, "boolean", "byte_diff")
@@ -62,7 +62,8 @@ def udf_table(spark: SparkSession, base: str) -> DataFrame:
     """A user function emitting zero or more rows per message body: the words of each text line with their
     position."""
     ship_package(spark)
-    texts = msg.topic_messages(spark, base, "text_in").select("msg_id", msg.mq.decode_utf8("body").alias("text"))
+    texts = msg.topic_messages(spark, base, "text_in", "msg_id", "body").select(
+        "msg_id", msg.mq.decode_utf8("body").alias("text"))
     return udfs.flat_map(texts, _tokens, TOKEN_SCHEMA)
 
 
@@ -108,7 +109,7 @@ def _describe_visit(chunk: pd.DataFrame) -> pd.DataFrame:
 def udf_group(spark: SparkSession, base: str) -> DataFrame:
     """A user function visiting each editor's edits in time order (a hot editor is split into ordered chunks)."""
     ship_package(spark)
-    e = ed.edits(spark, base).select("edit_seq", "ts", "user", "title")
+    e = ed.edits(spark, base, "edit_seq", "ts", "user", "title")
     return udfs.visit_groups(e, ["user"], ["ts", "edit_seq"], _describe_visit, VISIT_SCHEMA)
 
 
@@ -145,7 +146,8 @@ def udf_aggregate(spark: SparkSession, base: str) -> DataFrame:
     """A create / add / merge / result aggregate per editor: edits, summed bytes and their mean, where the mean
     is the integer quotient converted to double."""
     ship_package(spark)
-    e = ed.edits(spark, base).where(F.col("user").isNotNull()).select("user", "byte_diff")
+    e = ed.edits(spark, base, "edit_seq", "user", "byte_diff").where(F.col("user").isNotNull()).select(
+        "user", "byte_diff")
 
     def add(acc, g):
         return acc[0] + len(g), acc[1] + int(g["byte_diff"].fillna(0).sum())
