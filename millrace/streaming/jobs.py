@@ -311,3 +311,71 @@ def address_fan_out(spark: SparkSession, base: str, root: str | None = None, top
               ("printed", "province", "republished")]
     return counts[0].unionByName(counts[1]).unionByName(counts[2]).groupBy("sink").agg(
         F.count(F.lit(1)).alias("n_rows"))
+
+
+# --- count trigger with keyed state ---------------------------------------------------------------------------------
+
+FIRING_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("fire_no", T.IntegerType()), T.StructField("n_rows", T.LongType()),
+    T.StructField("cumulative_sum", T.LongType()),
+])
+COUNT_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType())])
+
+
+def _count_trigger_state(every: int):
+    import numpy as np
+    import pandas as pd
+
+    def step(key, frames, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        n, total = state.get if state.exists else (0, 0)
+        batch = pd.concat(list(frames), ignore_index=True).sort_values(["store_ts", "msg_id"], kind="stable")
+        values = batch["value"].to_numpy(dtype="int64")
+        counts = n + np.arange(1, len(values) + 1)
+        sums = total + np.cumsum(values)
+        hit = counts % every == 0
+        start, end = batch["window_start"].iloc[0], batch["window_end"].iloc[0]
+        state.update((int(counts[-1]), int(sums[-1])))
+        state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000))
+        if not hit.any():
+            return
+        yield pd.DataFrame({
+            "window_start": [start] * int(hit.sum()), "window_end": [end] * int(hit.sum()),
+            "fire_no": (counts[hit] // every).astype("int32"), "n_rows": counts[hit].astype("int64"),
+            "cumulative_sum": sums[hit].astype("int64"),
+        })
+
+    return step
+
+
+def count_trigger_stream(spark: SparkSession, base: str, size: str = "5 seconds", every: int = 3,
+                         delay: str = "1 minute", root: str | None = None, topic: str = "num_in") -> DataFrame:
+    """Count trigger as a stateful stream: per tumbling window of arrival time, the window's cumulative sum after
+    every ``every``-th number, with (count, sum) kept in keyed state.
+
+    State is never cleared while the window is open and nothing fires at its end; once the watermark (arrival
+    time minus ``delay``) passes the window's end, its state is freed.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    from millrace.session import ship_package
+
+    ship_package(spark)
+    out = _root(spark, root, "count-trigger")
+    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
+    nums = accepted(mq.with_numbers(msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])))
+    windowed = nums.withWatermark("store_ts", delay).select(
+        "msg_id", "store_ts", F.col("value").cast("long").alias("value"),
+        F.window("store_ts", size).start.alias("window_start"), F.window("store_ts", size).end.alias("window_end"),
+    )
+    fired = windowed.groupBy("window_start").applyInPandasWithState(
+        _count_trigger_state(every), FIRING_SCHEMA, COUNT_STATE, "append", GroupStateTimeout.EventTimeTimeout
+    )
+    writer = fired.writeStream.outputMode("append").foreachBatch(
+        lambda df, bid: write_batch(df, f"{out}/firings", bid)
+    )
+    run_to_completion(writer, f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/firings", FIRING_SCHEMA).drop(BATCH)

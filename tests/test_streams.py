@@ -79,3 +79,9 @@ def test_time_buckets_hold_each_line_once(spark, sf001, tmp_out):
     assert written.count() == out.count() == again.count()
     buckets = {r.bucket for r in written.select("bucket").distinct().collect()}
     assert buckets == {r.bucket for r in out.select("bucket").distinct().collect()}
+
+
+def test_count_trigger_stream_matches_batch(spark, sf001, tmp_out):
+    got = oracle.rows_of_spark(jobs.count_trigger_stream(spark, sf001, root=f"{tmp_out}/job"))
+    want = oracle.rows_of_spark(numbers.count_trigger_sum(spark, sf001))
+    assert oracle.diff(got, want) == ""
