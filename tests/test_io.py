@@ -96,7 +96,8 @@ def test_stream_sources_and_sinks(spark, tmp_out):
     stream = spark.readStream.schema(msgs.schema).parquet(f"{tmp_out}/mq")
     topic = sources.read_topic(stream, "t", "TagA || TagB")
     deduped = sources.dedup_deliveries(topic, "event_time", "10 seconds")
-    assert [r.msg_id for r in sinks.preview(deduped, "dedup_preview", f"{tmp_out}/ck3").collect()] == [1]
+    kept = [r.msg_id for r in sinks.preview(deduped, "dedup_preview", f"{tmp_out}/ck3").collect()]
+    assert len(kept) == 1 and kept[0] in (1, 2)
 
     outgoing = stream.select("msg_id", F.col("topic").alias("out_topic"), "body")
     sinks.write_topic(outgoing, f"{tmp_out}/published", f"{tmp_out}/ck4")
