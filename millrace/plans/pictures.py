@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import blob_to_base64, file_stem
+from millrace.operators.keyed import upsert_columns
 from millrace.operators.relational import whole_row_max_by
 from millrace.session import scratch_path, table
 from millrace.sinks.files import write_blobs
@@ -30,9 +31,19 @@ def ingest_pictures(files: DataFrame, root: str) -> DataFrame:
     return best.select("row_key", "path", "length", "content")
 
 
-def picture_ingest(spark: SparkSession, base: str, root: str = DEFAULT_ROOT, target: str | None = None) -> DataFrame:
-    """Load the ``.jpg`` files of a folder into the keyed picture table (written to a new location)."""
+PICTURE_COLUMNS = ["path", "length", "content"]
+
+
+def picture_ingest(spark: SparkSession, base: str, root: str = DEFAULT_ROOT, target: str | None = None,
+                   existing: str | None = None) -> DataFrame:
+    """Load the ``.jpg`` files of a folder and upsert them by key into the keyed picture table.
+
+    ``existing`` is the current table's location (none for a first load); the upserted table is written to
+    ``target``, a new location, and read back.
+    """
     rows = ingest_pictures(table(spark, base, "picture_files"), root)
+    if existing is not None:
+        rows = upsert_columns(spark.read.parquet(existing), rows, "row_key", PICTURE_COLUMNS)
     location = target or scratch_path(spark, "picture-table")
     write_blobs(rows, location)
     return spark.read.parquet(location)

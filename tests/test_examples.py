@@ -291,3 +291,48 @@ def test_republish_rejects_null_bodies(spark, tmp_path):
     assert [(r.msg_id, r.topic, r.tag, bytes(r.key)) for r in out] == [(1, "addr_out", "", b"k7")]
     assert [r.msg_id for r in messages.republish_rejects(spark, base).collect()] == [2]
     assert mq.DELAY_LEVEL_SECONDS[5:15] == [60 * m for m in range(1, 11)]
+
+
+def test_profile_merge_applies_writes_on_top_of_the_stored_table(spark, tmp_path):
+    first = [(1, 0, "1", "n", "x", "25", "put", ts(1)), (2, 0, "2", "b", None, None, "put", ts(2))]
+    base = write_tables(spark, str(tmp_path / "a"), {"profile_updates": first})
+    name = "users_merge_test"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    out1 = profiles.profile_table_merge(spark, base, target=str(tmp_path / "o1"), table_name=name)
+    assert spark.catalog.tableExists(name) and out1.count() == 2
+    out1.write.mode("append").insertInto(name)
+    later = [(3, 1, "1", None, None, "26", "put", ts(3)), (4, 1, "2", None, None, None, "delete", ts(4))]
+    base2 = write_tables(spark, str(tmp_path / "b"), {"profile_updates": later})
+    out2 = profiles.profile_table_merge(spark, base2, target=str(tmp_path / "o2"), table_name=name)
+    assert {r.row_key: (r.name, r.sex, r.age) for r in out2.collect()} == {"1": ("n", "x", "26")}
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_picture_upsert_replaces_by_key(spark, tmp_path):
+    from millrace.plans import pictures
+
+    root = "file:/data/inspect/pics/"
+    files = [(root + "01/A.jpg", ts(1), 1, bytearray(b"a")), (root + "01/B.1.jpg", ts(1), 1, bytearray(b"b")),
+             (root + "01/B.2.jpg", ts(2), 1, bytearray(b"B")), (root + "01/C.JPG", ts(1), 1, bytearray(b"c")),
+             (root + "01/thumbs/D.jpg", ts(1), 1, bytearray(b"d")), (root + "E.jpg", ts(1), 1, bytearray(b"e"))]
+    base = write_tables(spark, str(tmp_path / "a"), {"picture_files": files})
+    first = pictures.picture_ingest(spark, base, target=str(tmp_path / "t1"))
+    assert {r.row_key: bytes(r.content) for r in first.collect()} == {"A": b"a", "B": b"B"}
+    newer = [(root + "02/A.jpg", ts(5), 2, bytearray(b"A2")), (root + "02/F.jpg", ts(5), 1, bytearray(b"f"))]
+    base2 = write_tables(spark, str(tmp_path / "b"), {"picture_files": newer})
+    second = pictures.picture_ingest(spark, base2, target=str(tmp_path / "t2"), existing=str(tmp_path / "t1"))
+    assert {r.row_key: bytes(r.content) for r in second.collect()} == {"A": b"A2", "B": b"B", "F": b"f"}
+
+
+def test_delta_iteration_with_a_step_that_matches_nothing(spark):
+    from millrace.operators.iterate import iterate_delta
+
+    solution = spark.createDataFrame([(k, k * 10) for k in range(1, 5)], "k long, v long")
+    workset = spark.createDataFrame([(k, 0) for k in range(11, 14)], "k long, v long")
+
+    def step(sol, work):
+        delta = work.select("k").join(sol, "k").select("k", (F.col("v") + 1).alias("v"))
+        return delta, delta
+
+    out = iterate_delta(solution, workset, "k", step, max_rounds=10)
+    assert sorted(tuple(r) for r in out.collect()) == [(k, k * 10) for k in range(1, 5)]
