@@ -218,8 +218,8 @@ def queue_offset_gaps(spark: SparkSession, base: str) -> DataFrame:
 
 def topic_words(spark: SparkSession, base: str, topic: str) -> DataFrame:
     """One row per token of every message of ``topic`` (single-space split; null bodies give none)."""
-    msgs = topic_messages(spark, base, topic, "msg_id", "store_ts", "body")
-    return msgs.select("msg_id", "store_ts", F.explode(split_tokens(decode_utf8("body"))).alias("word"))
+    msgs = topic_messages(spark, base, topic, "msg_id", "body")
+    return msgs.select("msg_id", F.explode(split_tokens(decode_utf8("body"))).alias("word"))
 
 
 def word_count(spark: SparkSession, base: str, topic: str = "text_in") -> DataFrame:
