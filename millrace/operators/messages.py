@@ -176,3 +176,27 @@ def from_start_offsets(messages: DataFrame, starts: DataFrame) -> DataFrame:
 def committed_offsets(consumed: DataFrame) -> DataFrame:
     """Offsets to commit per queue after a batch: the largest consumed offset plus one."""
     return consumed.groupBy(*QUEUE).agg((F.max("queue_offset") + 1).alias("next_offset"))
+
+
+# --- messages as maps of named fields -------------------------------------------------------------------------------
+
+
+def kv_map(key_name: str | None, key_text: Column, value_name: str | None, value_text: Column) -> Column:
+    """A ``map<string,string>`` holding the decoded key and value under configurable names; a ``None`` name leaves
+    that entry out and a null value keeps its entry with a null."""
+    entries = []
+    for name, col in ((key_name, key_text), (value_name, value_text)):
+        if name is not None:
+            entries += [F.lit(name), col]
+    return F.create_map(*entries) if entries else F.create_map().cast("map<string,string>")
+
+
+def map_field(m: Column, name: str, default: str | None = None) -> Column:
+    """A map's value for ``name``, or ``default`` when the entry is absent or null."""
+    value = F.try_element_at(m, F.lit(name))
+    return F.coalesce(value, F.lit(default)) if default is not None else value
+
+
+def has_field(m: Column, name: str) -> Column:
+    """True when the map holds an entry named ``name`` (even with a null value)."""
+    return F.map_contains_key(m, F.lit(name))
