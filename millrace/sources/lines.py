@@ -36,7 +36,7 @@ def parse_timed_lines(df: DataFrame, line: str = "line") -> DataFrame:
     within the long range (no spaces). Fields after the fourth are ignored; the others are kept exactly as written.
     """
     parts = F.split(F.col(line), ",", -1)
-    first = parts.getItem(0)
+    first = F.get(parts, 0)
     millis = parse_int64(first, signs="-")
     reason = (
         F.when(F.col(line) == "", F.lit("empty"))
@@ -47,9 +47,9 @@ def parse_timed_lines(df: DataFrame, line: str = "line") -> DataFrame:
     return df.select(
         "*",
         millis.alias("event_ms"),
-        parts.getItem(1).alias("msg"),
-        parts.getItem(2).alias("date_time"),
-        parts.getItem(3).alias("topic"),
+        F.when(reason.isNull(), F.get(parts, 1)).alias("msg"),
+        F.when(reason.isNull(), F.get(parts, 2)).alias("date_time"),
+        F.when(reason.isNull(), F.get(parts, 3)).alias("topic"),
         reason.alias(REJECT),
     )
 
@@ -122,5 +122,5 @@ def split_delimited(df: DataFrame, line: str = "line", delimiter: str = "  ", na
     parts = F.split(F.col(line), re.escape(delimiter), -1)
     reason = F.when(F.size(parts) < len(names), F.lit("too_few_fields"))
     good = reason.isNull()
-    cols = [F.when(good, parts.getItem(i)).alias(n) for i, n in enumerate(names)]
+    cols = [F.when(good, F.get(parts, i)).alias(n) for i, n in enumerate(names)]
     return df.select("*", *cols, reason.alias(REJECT))

@@ -15,7 +15,9 @@ from millrace.operators import windows as win
 from millrace.operators.ordering import running_aggregate
 from millrace.plans import inspection as insp
 from millrace.plans import ticks as tk
-from millrace.session import scratch_path
+from millrace.plans.messages import messages as message_table
+from millrace.plans.messages import offsets_table
+from millrace.session import scratch_path, ship_package
 from millrace.sinks.files import hour_bucket
 from millrace.sources.lines import REJECT, accepted, parse_timed_lines, rejected
 from millrace.streaming.runtime import (
@@ -119,13 +121,14 @@ def running_sum(spark: SparkSession, base: str, root: str | None = None, topic:
     def step(batch: DataFrame, batch_id: int) -> None:
         state = last_state(spark, f"{out}/_totals", TOTAL_SCHEMA, batch_id)
         carry = (state or {}).get("total") or 0
-        nums = accepted(mq.with_numbers(batch)).select("msg_id", "store_ts", "value")
+        nums = accepted(mq.with_numbers(batch)).select("msg_id", "store_ts", "value").persist()
         sums = running_aggregate(nums.withColumn("_v", F.col("value").cast("long")), ["store_ts", "msg_id"],
                                  "_v", "sum", "_local")
         result = sums.select("msg_id", "value", (F.col("_local") + F.lit(carry)).cast("long").alias("running_sum"))
         write_batch(result, f"{out}/sums", batch_id)
         total = nums.agg(F.coalesce(F.sum(F.col("value").cast("long")), F.lit(0)).alias("t")).first()["t"]
         write_batch(spark.createDataFrame([(carry + total,)], TOTAL_SCHEMA), f"{out}/_totals", batch_id)
+        nums.unpersist()
 
     for_each_batch(deduped, step, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/sums", RUNNING_SCHEMA).drop(BATCH)
@@ -156,7 +159,7 @@ def tick_windows(spark: SparkSession, base: str, root: str | None = None, size:
     def step(batch: DataFrame, batch_id: int) -> None:
         state = last_state(spark, f"{out}/_max", MAX_SCHEMA, batch_id)
         carried = (state or {}).get("max_event_ms")
-        parsed = parse_timed_lines(batch)
+        parsed = parse_timed_lines(batch).persist()
         write_batch(rejected(parsed, "arrival_seq"), f"{out}/rejects", batch_id)
         valid = accepted(parsed).select("arrival_seq", "event_ms", "msg", "topic")
         rows = win.with_watermark_column(valid, "arrival_seq", "event_ms", delay, carried_max=carried)
@@ -168,6 +171,7 @@ def tick_windows(spark: SparkSession, base: str, root: str | None = None, size:
         known = [x for x in (carried, top) if x is not None]
         new_max = max(known) if known else None
         write_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{out}/_max", batch_id)
+        parsed.unpersist()
 
     for_each_batch(lines, step, f"{out}/_checkpoint")
     return out
@@ -232,11 +236,12 @@ def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None)
         firsts = insp.first_deliveries(batch)
         # Rows without a correlation id never match an earlier id, so the anti join keeps them.
         fresh = firsts.join(seen, "correlation_id", "left_anti")
-        decoded = insp.decode_wafer_events(fresh)
+        decoded = insp.decode_wafer_events(fresh).persist()
         write_batch(decoded.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT), f"{out}/rejects", batch_id)
         write_batch(insp.explode_wafer_events(decoded).select(*insp.WAFER_EVENT_COLUMNS), f"{out}/events", batch_id)
-        write_batch(fresh.where(F.col("correlation_id").isNotNull()).select("correlation_id"), f"{out}/_seen",
+        write_batch(decoded.where(F.col("correlation_id").isNotNull()).select("correlation_id"), f"{out}/_seen",
                     batch_id)
+        decoded.unpersist()
 
     for_each_batch(msgs, step, f"{out}/_checkpoint")
     return spark.read.parquet(f"{out}/events").drop(BATCH)
@@ -267,8 +272,6 @@ def address_province(spark: SparkSession, base: str, root: str | None = None, gr
 
     Null bodies are set aside. The stream's checkpoint makes a restart continue after the last committed batch.
     """
-    from millrace.plans.messages import messages as message_table, offsets_table
-
     out = _root(spark, root, "address-province")
     starts = mq.start_offsets(message_table(spark, base).select(*mq.QUEUE, "queue_offset", "born_ts"),
                               offsets_table(spark, base), group_id, topic, policy)
@@ -361,8 +364,6 @@ def count_trigger_stream(spark: SparkSession, base: str, size: str = "5 seconds"
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
-    from millrace.session import ship_package
-
     ship_package(spark)
     out = _root(spark, root, "count-trigger")
     msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
