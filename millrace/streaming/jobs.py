@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from millrace.functions.text import decode_utf8, last_token, split_tokens
 from millrace.operators import messages as mq
 from millrace.operators import windows as win
+from millrace.operators.iterate import iterate_feedback as feedback_loop
 from millrace.operators.ordering import running_aggregate
 from millrace.plans import inspection as insp
 from millrace.plans import ticks as tk
@@ -380,3 +381,34 @@ def count_trigger_stream(spark: SparkSession, base: str, size: str = "5 seconds"
     )
     run_to_completion(writer, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/firings", FIRING_SCHEMA).drop(BATCH)
+
+
+# --- feedback iteration over a stream -------------------------------------------------------------------------------
+
+FEEDBACK_SCHEMA = T.StructType([
+    T.StructField("msg_id", T.LongType()), T.StructField("round", T.IntegerType()),
+    T.StructField("value", T.LongType()),
+])
+
+
+def iterate_feedback(spark: SparkSession, base: str, max_rounds: int = 10, root: str | None = None,
+                     topic: str = "num_in") -> DataFrame:
+    """Streamed numbers stepped by one per round: values > 0 are emitted, values > 100 fed back, within
+    ``max_rounds``. Spark plans have no cycles, so each micro-batch runs the bounded loop itself."""
+    out = _root(spark, root, "feedback")
+    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
+    deduped = msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        nums = accepted(mq.with_numbers(batch)).select("msg_id", F.col("value").cast("long").alias("value"))
+        emitted = feedback_loop(
+            nums,
+            step=lambda df: df.withColumn("value", F.col("value") + 1),
+            emit=lambda df: F.col("value") > 0,
+            feed_back=lambda df: F.col("value") > 100,
+            max_rounds=max_rounds,
+        )
+        write_batch(emitted.select("msg_id", F.col("round").cast("int"), "value"), f"{out}/emitted", batch_id)
+
+    for_each_batch(deduped, step, f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/emitted", FEEDBACK_SCHEMA).drop(BATCH)

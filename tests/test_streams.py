@@ -85,3 +85,9 @@ def test_count_trigger_stream_matches_batch(spark, sf001, tmp_out):
     got = oracle.rows_of_spark(jobs.count_trigger_stream(spark, sf001, root=f"{tmp_out}/job"))
     want = oracle.rows_of_spark(numbers.count_trigger_sum(spark, sf001))
     assert oracle.diff(got, want) == ""
+
+
+def test_feedback_stream_matches_batch_loop(spark, sf001, tmp_out):
+    got = oracle.rows_of_spark(jobs.iterate_feedback(spark, sf001, root=f"{tmp_out}/job"))
+    want = oracle.rows_of_spark(numbers.iterate_feedback(spark, sf001))
+    assert oracle.diff(got, want) == ""
