@@ -91,34 +91,55 @@ def running_aggregate(
     )
 
 
-def positions_within_groups(
+def running_within_groups(
     df: DataFrame,
     groups: Sequence[str],
     order: Sequence[Column | str],
-    name: str = "pos",
+    pos: str = "pos",
+    value: Column | str | None = None,
+    total: str | None = None,
     start: int = 1,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """Attach ``name``: rank inside each group of ``groups`` by ``order``, safe for very large groups.
+    """Attach ``pos`` (rank inside each group of ``groups`` by ``order``) and optionally ``total``, the running sum
+    of ``value`` inside the group up to each row; safe for groups of any size.
 
-    Rows are sorted by (groups, order) over all partitions. Inside a partition, the rank counts the group's rows
-    before it; across partitions, a table with one row per (partition, group) carries the group's earlier counts.
-    No task ever holds a whole group.
+    Rows are sorted by (groups, order) over all partitions. Inside a partition, windows over (partition, group)
+    pieces give the local rank and sum; a table with one row per (partition, group) carries the group's counts and
+    sums from earlier partitions. No task ever holds a whole group. Null group keys form a group of their own.
     """
     keys = list(groups)
-    slots = sorted_slots(df, [*keys, *_cols(order)])
-    pieces = slots.groupBy(PID, *keys).agg(F.count(F.lit(1)).alias("_n"))
+    base = df if value is None else df.withColumn("_grp_v", F.col(value) if isinstance(value, str) else value)
+    slots = sorted_slots(base, [*keys, *_cols(order)])
+    piece_aggs = [F.count(F.lit(1)).alias("_n")] + ([F.sum("_grp_v").alias("_s")] if value is not None else [])
+    pieces = slots.groupBy(PID, *keys).agg(*piece_aggs)
     before = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(PID, *keys, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry"))
-    local = F.row_number().over(Window.partitionBy(PID, *keys).orderBy(IDX))
-    # Null group keys form a group of their own, so the join compares keys null-safely.
-    c = carried.select(F.col(PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys], "_carry")
+    carried_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry_n")]
+    if value is not None:
+        carried_cols.append(F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_carry_s"))
+    c = pieces.select(F.col(PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys], *carried_cols)
     cond = slots[PID] == c["_c_pid"]
     for k in keys:
         cond = cond & slots[k].eqNullSafe(c[f"_c_{k}"])
     joined = slots.join(c, cond).drop("_c_pid", *[f"_c_{k}" for k in keys])
-    return joined.withColumn(name, (F.col("_carry") + local - 1 + F.lit(start)).cast("long")).drop(
-        PID, IDX, "_carry"
-    )
+    w = Window.partitionBy(PID, *keys).orderBy(IDX)
+    out = joined.withColumn(pos, (F.col("_carry_n") + F.row_number().over(w) - 1 + F.lit(start)).cast("long"))
+    if value is not None:
+        frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
+        local = F.coalesce(F.sum("_grp_v").over(w.rowsBetween(*frame)), F.lit(0))
+        out = out.withColumn(total, F.col("_carry_s") + local).drop("_carry_s", "_grp_v")
+    return out.drop(PID, IDX, "_carry_n")
+
+
+def positions_within_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    name: str = "pos",
+    start: int = 1,
+) -> DataFrame:
+    """Attach ``name``: rank inside each group of ``groups`` by ``order``, safe for very large groups."""
+    return running_within_groups(df, groups, order, pos=name, start=start)
 
 
 def unique_ids(df: DataFrame, name: str = "uid") -> DataFrame:

@@ -15,10 +15,10 @@ in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import running_aggregate
+from millrace.operators.ordering import running_aggregate, running_within_groups
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -75,9 +75,9 @@ def all_windows_dropped(t: Column, wm: Column, size: int, slide: int, lateness:
 
 
 def rank_in_window(pairs: DataFrame, keys: list[str], order: list[str], name: str = "pos") -> DataFrame:
-    """1-based position inside each (key, window) group. Window groups are bounded by the event-time span."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return pairs.withColumn(name, F.row_number().over(w).cast("int"))
+    """1-based position inside each (key, window) group; a window holding a burst of rows is still split over
+    many tasks."""
+    return running_within_groups(pairs, keys, order, pos=name).withColumn(name, F.col(name).cast("int"))
 
 
 def first_crossing(rows: DataFrame, seq: str, t: str, thresholds: DataFrame, threshold: str, name: str) -> DataFrame:
@@ -119,13 +119,10 @@ def window_firings(
     crossing = first_crossing(rows, seq, t, starts.select("_x"), "_x", "_trigger")
     trig = starts.join(crossing, "_x").select("window_start_ms", "_trigger")
 
-    kept_so_far = F.count(F.when(F.col("status") != "dropped", 1)).over(
-        Window.partitionBy(*win).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    late = (
-        pairs.withColumn("_kept", kept_so_far)
-        .where(F.col("status") == "late")
-        .select(*win, F.col(seq).alias("trigger_seq"), F.col("_kept").alias("n_rows"))
+    kept = F.when(F.col("status") != "dropped", 1).otherwise(0)
+    counted = running_within_groups(pairs, win, [seq], pos="_pos", value=kept, total="_kept")
+    late = counted.where(F.col("status") == "late").select(
+        *win, F.col(seq).alias("trigger_seq"), F.col("_kept").alias("n_rows")
     )
     summary = pairs.groupBy(*win).agg(
         F.count(F.when(F.col("status") == "on_time", 1)).alias("_n_on"),
@@ -138,8 +135,8 @@ def window_firings(
         *win, F.lit(None).cast("long").alias("trigger_seq"), F.col("_n_kept").alias("n_rows")
     )
     firings = on_time.unionByName(late).unionByName(at_end)
-    order = Window.partitionBy(*win).orderBy(F.asc_nulls_last("trigger_seq"))
-    return firings.withColumn("firing_no", F.row_number().over(order).cast("int")).select(
+    numbered = running_within_groups(firings, win, [F.asc_nulls_last("trigger_seq")], pos="firing_no")
+    return numbered.withColumn("firing_no", F.col("firing_no").cast("int")).select(
         *win, "firing_no", "trigger_seq", F.col("n_rows").cast("long")
     )
 
@@ -149,12 +146,10 @@ def count_trigger(
 ) -> DataFrame:
     """Cumulative sum of ``value`` in each (key, window) after every ``every``-th row in ``order``.
 
-    State is never cleared and nothing fires at the end of a window, so a remainder is never reported.
+    State is never cleared and nothing fires at the end of a window, so a remainder is never reported. The per-window
+    counts and sums are computed without gathering a window into one task.
     """
-    w = Window.partitionBy(*keys, window_start).orderBy(*order)
-    ranked = rows.withColumn("_n", F.row_number().over(w)).withColumn(
-        "_cum", F.sum(value).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    )
+    ranked = running_within_groups(rows, [*keys, window_start], order, pos="_n", value=value, total="_cum")
     return ranked.where(F.col("_n") % every == 0).withColumn("fire_no", (F.col("_n") / every).cast("int")).withColumn(
         "n_rows", F.col("_n").cast("long")
     )

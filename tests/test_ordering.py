@@ -62,3 +62,17 @@ def test_message_maps(spark):
     rows = df.select(mq.map_field(m, "id", "").alias("id"), mq.has_field(m, "address").alias("has"),
                      mq.map_field(mq.kv_map(None, F.col("k"), "address", F.col("v")), "id").alias("none")).collect()
     assert [(r.id, r.has, r.none) for r in rows] == [("k7", True, None), ("", True, None)]
+
+
+def test_running_sum_within_a_hot_group(spark):
+    from millrace.operators.ordering import running_within_groups
+
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    df = _skewed(spark)
+    got = {r.uid: (r.pos, r.s) for r in running_within_groups(df, ["key"], ["t", "uid"], "pos", "v", "s").collect()}
+    w = Window.partitionBy("key").orderBy("t", "uid")
+    want = {r.uid: (r.p, r.s) for r in df.select("uid", F.row_number().over(w).alias("p"),
+                                                   F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
+                                                   .alias("s")).collect()}
+    assert got == want
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
