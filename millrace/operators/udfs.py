@@ -43,20 +43,14 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
-def map_partitions(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
-                   num_partitions: int, keys: Sequence[str]) -> DataFrame:
+def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
+                   schema: T.StructType | str, num_partitions: int, keys: Sequence[str]) -> DataFrame:
     """``fn`` over all rows of each hash partition (rows with equal ``keys`` share a partition).
 
-    ``fn`` receives one partition as a sequence of batches, concatenated; keep partitions sized to memory by
-    choosing ``num_partitions``.
+    ``fn`` receives the partition as an iterator of Arrow batches and yields output frames, so it can fold a
+    partition of any size without holding it in memory.
     """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = list(batches)
-        if parts:
-            yield fn(pd.concat(parts, ignore_index=True))
-
-    return df.repartition(num_partitions, *keys).mapInPandas(run, schema)
+    return df.repartition(num_partitions, *keys).mapInPandas(fn, schema)
 
 
 def visit_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

@@ -74,25 +74,28 @@ PARTITION_SCHEMA = T.StructType([
 ])
 
 
-def _partition_stats(p: pd.DataFrame) -> pd.DataFrame:
-    keys = p["msg_key"].dropna().map(bytes)
-    body = p["body"].dropna().map(len).sum()
-    return pd.DataFrame([(int(p["part_no"].iloc[0]), len(p), keys.nunique(), int(body))],
-                        columns=PARTITION_SCHEMA.fieldNames())
-
-
-def udf_partition(spark: SparkSession, base: str, n: int = 8) -> DataFrame:
-    """A user function over all rows of each hash partition of messages (by key): rows, keys and body bytes."""
+def _partition_stats(batches):
+    """Fold one partition batch by batch: rows, distinct keys and body bytes."""
+    part, rows, body, keys = None, 0, 0, set()
+    for b in batches:
+        part = int(b["part_no"].iloc[0]) if len(b) else part
+        rows += len(b)
+        body += int(b["body"].dropna().map(len).sum())
+        keys.update(bytes(k) for k in b["msg_key"].dropna())
+    if part is not None:
+        yield pd.DataFrame([(part, rows, len(keys), body)], columns=PARTITION_SCHEMA.fieldNames())
+
+
+def udf_partition(spark: SparkSession, base: str, n: int | None = None) -> DataFrame:
+    """A user function over all rows of each hash partition of messages (by key): rows, keys and body bytes.
+
+    ``n`` defaults to the session's shuffle partition count.
+    """
     ship_package(spark)
+    n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
     m = msg.messages(spark, base).select("msg_key", "body")
     placed = m.repartition(n, "msg_key").withColumn("part_no", F.spark_partition_id())
-
-    def run(batches):
-        parts = list(batches)
-        if parts:
-            yield _partition_stats(pd.concat(parts, ignore_index=True))
-
-    return placed.mapInPandas(run, PARTITION_SCHEMA)
+    return placed.mapInPandas(_partition_stats, PARTITION_SCHEMA)
 
 
 VISIT_SCHEMA = T.StructType([
