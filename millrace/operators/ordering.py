@@ -131,6 +131,36 @@ def running_within_groups(
     return out.drop(PID, IDX, "_carry_n")
 
 
+# Largest group a plain window may sort in one task; bigger groups take the split path.
+WINDOW_GROUP_MAX_ROWS = 2_000_000
+
+
+def ranked_within_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    pos: str = "pos",
+    value: Column | str | None = None,
+    total: str | None = None,
+    max_group_rows: int = WINDOW_GROUP_MAX_ROWS,
+) -> DataFrame:
+    """Same result as :func:`running_within_groups` (inclusive running sum), chosen by measured group size.
+
+    One partial aggregation finds the largest group. When it is within ``max_group_rows`` a plain window
+    partitioned by the groups does the work in one shuffle; otherwise the split path keeps every task small.
+    """
+    keys = list(groups)
+    biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()["m"]
+    if biggest is not None and biggest > max_group_rows:
+        return running_within_groups(df, keys, order, pos=pos, value=value, total=total)
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    out = df.withColumn(pos, F.row_number().over(w).cast("long"))
+    if value is not None:
+        v = F.col(value) if isinstance(value, str) else value
+        out = out.withColumn(total, F.coalesce(F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
+    return out
+
+
 def positions_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -138,8 +168,12 @@ def positions_within_groups(
     name: str = "pos",
     start: int = 1,
 ) -> DataFrame:
-    """Attach ``name``: rank inside each group of ``groups`` by ``order``, safe for very large groups."""
-    return running_within_groups(df, groups, order, pos=name, start=start)
+    """Attach ``name``: rank inside each group of ``groups`` by ``order``, safe for very large groups.
+
+    The path is chosen by measured group size (see :func:`ranked_within_groups`).
+    """
+    ranked = ranked_within_groups(df, groups, order, pos=name)
+    return ranked if start == 1 else ranked.withColumn(name, F.col(name) + F.lit(start - 1))
 
 
 def unique_ids(df: DataFrame, name: str = "uid") -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import running_aggregate, running_within_groups
+from millrace.operators.ordering import ranked_within_groups, running_aggregate
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -75,9 +75,9 @@ def all_windows_dropped(t: Column, wm: Column, size: int, slide: int, lateness:
 
 
 def rank_in_window(pairs: DataFrame, keys: list[str], order: list[str], name: str = "pos") -> DataFrame:
-    """1-based position inside each (key, window) group; a window holding a burst of rows is still split over
-    many tasks."""
-    return running_within_groups(pairs, keys, order, pos=name).withColumn(name, F.col(name).cast("int"))
+    """1-based position inside each (key, window) group; a window holding a burst of rows is split over many
+    tasks (see ``ranked_within_groups``)."""
+    return ranked_within_groups(pairs, keys, order, pos=name).withColumn(name, F.col(name).cast("int"))
 
 
 def first_crossing(rows: DataFrame, seq: str, t: str, thresholds: DataFrame, threshold: str, name: str) -> DataFrame:
@@ -120,7 +120,7 @@ def window_firings(
     trig = starts.join(crossing, "_x").select("window_start_ms", "_trigger")
 
     kept = F.when(F.col("status") != "dropped", 1).otherwise(0)
-    counted = running_within_groups(pairs, win, [seq], pos="_pos", value=kept, total="_kept")
+    counted = ranked_within_groups(pairs, win, [seq], pos="_pos", value=kept, total="_kept")
     late = counted.where(F.col("status") == "late").select(
         *win, F.col(seq).alias("trigger_seq"), F.col("_kept").alias("n_rows")
     )
@@ -135,7 +135,7 @@ def window_firings(
         *win, F.lit(None).cast("long").alias("trigger_seq"), F.col("_n_kept").alias("n_rows")
     )
     firings = on_time.unionByName(late).unionByName(at_end)
-    numbered = running_within_groups(firings, win, [F.asc_nulls_last("trigger_seq")], pos="firing_no")
+    numbered = ranked_within_groups(firings, win, [F.asc_nulls_last("trigger_seq")], pos="firing_no")
     return numbered.withColumn("firing_no", F.col("firing_no").cast("int")).select(
         *win, "firing_no", "trigger_seq", F.col("n_rows").cast("long")
     )
@@ -149,7 +149,7 @@ def count_trigger(
     State is never cleared and nothing fires at the end of a window, so a remainder is never reported. The per-window
     counts and sums are computed without gathering a window into one task.
     """
-    ranked = running_within_groups(rows, [*keys, window_start], order, pos="_n", value=value, total="_cum")
+    ranked = ranked_within_groups(rows, [*keys, window_start], order, pos="_n", value=value, total="_cum")
     return ranked.where(F.col("_n") % every == 0).withColumn("fire_no", (F.col("_n") / every).cast("int")).withColumn(
         "n_rows", F.col("_n").cast("long")
     )

@@ -76,3 +76,16 @@ def test_running_sum_within_a_hot_group(spark):
                                                    .alias("s")).collect()}
     assert got == want
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_size_checked_ranking_takes_either_path(spark):
+    from millrace.operators.ordering import ranked_within_groups
+
+    df = _skewed(spark, 4000)
+    w = Window.partitionBy("key").orderBy("t", "uid")
+    want = {r.uid: (r.p, r.s) for r in df.select("uid", F.row_number().over(w).alias("p"),
+                                                   F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
+                                                   .alias("s")).collect()}
+    for bound in (10, 10_000_000):
+        out = ranked_within_groups(df, ["key"], ["t", "uid"], "pos", "v", "s", max_group_rows=bound)
+        assert {r.uid: (r.pos, r.s) for r in out.collect()} == want
