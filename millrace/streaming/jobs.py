@@ -45,14 +45,14 @@ WORD_WINDOW_SCHEMA = T.StructType([
 
 
 def window_word_count(spark: SparkSession, base: str, size: str = "5 seconds", root: str | None = None,
-                      topic: str = "text_in") -> DataFrame:
+                      topic: str = "text_in", max_files: int | None = None) -> DataFrame:
     """Word counts per tumbling window of arrival time over the streamed text topic.
 
     Every message counts however late it is, so the aggregate keeps all windows (complete mode) and each batch
     replaces the published result.
     """
     out = _root(spark, root, "window-word-count")
-    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
+    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
     words = (
         msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])
         .select(F.window("store_ts", size).alias("w"), F.explode(split_tokens(decode_utf8("body"))).alias("word"))
@@ -77,13 +77,15 @@ EDIT_SUMMARY_SCHEMA = T.StructType([
 ])
 
 
-def edit_window_summary(spark: SparkSession, base: str, size: str = "5 seconds", root: str | None = None) -> DataFrame:
+def edit_window_summary(spark: SparkSession, base: str, size: str = "5 seconds", root: str | None = None,
+                        max_files: int | None = None) -> DataFrame:
     """Per editor and tumbling window of edit time: last title, channel and summary, edit count, summed bytes.
 
     "Last" is the edit with the largest feed position. The aggregates combine incrementally in the state store.
     """
     out = _root(spark, root, "edit-window-summary")
-    edits = table_stream(spark, base, "page_edits").dropDuplicates(["edit_seq"]).where(F.col("user").isNotNull())
+    edits = table_stream(spark, base, "page_edits", max_files).dropDuplicates(["edit_seq"]).where(
+        F.col("user").isNotNull())
     agg = edits.groupBy("user", F.window("ts", size).alias("w")).agg(
         F.max_by(F.struct("title", "channel", "summary"), F.col("edit_seq")).alias("last"),
         F.count(F.lit(1)).alias("n_edits"),
@@ -109,14 +111,15 @@ RUNNING_SCHEMA = T.StructType([
 TOTAL_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
 
 
-def running_sum(spark: SparkSession, base: str, root: str | None = None, topic: str = "num_in") -> DataFrame:
+def running_sum(spark: SparkSession, base: str, root: str | None = None, topic: str = "num_in",
+                max_files: int | None = None) -> DataFrame:
     """Running total of valid numbers in arrival order, one output per input, as a resumable stream.
 
     Each micro-batch adds its own prefix sums to the total carried from the batch before (saved per batch id, so a
     retried batch sees the same carry). Batches must arrive in arrival order, as files of a replayed log do.
     """
     out = _root(spark, root, "running-sum")
-    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
+    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
     deduped = msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -147,7 +150,8 @@ MAX_SCHEMA = T.StructType([T.StructField("max_event_ms", T.LongType())])
 
 
 def tick_windows(spark: SparkSession, base: str, root: str | None = None, size: int = tk.SIZE,
-                 slide: int = tk.SLIDE, delay: int = tk.DELAY, lateness: int = tk.LATENESS) -> str:
+                 slide: int = tk.SLIDE, delay: int = tk.DELAY, lateness: int = tk.LATENESS,
+                 max_files: int | None = None) -> str:
     """Stream timed lines through the event-time window rules; returns the output folder.
 
     Outputs: ``pairs`` (every kept (row, window) pair), ``late`` (rows too late for all their windows) and
@@ -155,7 +159,7 @@ def tick_windows(spark: SparkSession, base: str, root: str | None = None, size:
     the same as in one batch over all lines.
     """
     out = _root(spark, root, "tick-windows")
-    lines = table_stream(spark, base, "tick_lines")
+    lines = table_stream(spark, base, "tick_lines", max_files)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         state = last_state(spark, f"{out}/_max", MAX_SCHEMA, batch_id)
@@ -178,9 +182,10 @@ def tick_windows(spark: SparkSession, base: str, root: str | None = None, size:
     return out
 
 
-def tick_sliding_listing(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def tick_sliding_listing(spark: SparkSession, base: str, root: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Final members of each sliding window per topic, in event-time order, computed by the resumable stream."""
-    out = tick_windows(spark, base, root)
+    out = tick_windows(spark, base, root, max_files=max_files)
     return tk.window_listing(read_batches(spark, f"{out}/pairs", PAIR_SCHEMA).drop(BATCH))
 
 
@@ -219,7 +224,8 @@ def tick_time_buckets(spark: SparkSession, base: str, root: str | None = None) -
 SEEN_SCHEMA = T.StructType([T.StructField("correlation_id", T.StringType())])
 
 
-def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Drop redeliveries by correlation id, parse each JSON array into typed wafer events and append them to the
     wafer event table; non-array bodies are set aside.
 
@@ -227,7 +233,7 @@ def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None)
     ingested by earlier batches are skipped, so later redeliveries never add rows.
     """
     out = _root(spark, root, "wafer-events")
-    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == "wafer_evt").select(
+    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == "wafer_evt").select(
         "msg_id", "correlation_id", "body", "store_ts"
     )
 
@@ -356,7 +362,8 @@ def _count_trigger_state(every: int):
 
 
 def count_trigger_stream(spark: SparkSession, base: str, size: str = "5 seconds", every: int = 3,
-                         delay: str = "1 minute", root: str | None = None, topic: str = "num_in") -> DataFrame:
+                         delay: str = "1 minute", root: str | None = None, topic: str = "num_in",
+                         max_files: int | None = None) -> DataFrame:
     """Count trigger as a stateful stream: per tumbling window of arrival time, the window's cumulative sum after
     every ``every``-th number, with (count, sum) kept in keyed state.
 
@@ -367,7 +374,7 @@ def count_trigger_stream(spark: SparkSession, base: str, size: str = "5 seconds"
 
     ship_package(spark)
     out = _root(spark, root, "count-trigger")
-    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
+    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
     nums = accepted(mq.with_numbers(msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])))
     windowed = nums.withWatermark("store_ts", delay).select(
         "msg_id", "store_ts", F.col("value").cast("long").alias("value"),
@@ -392,11 +399,11 @@ FEEDBACK_SCHEMA = T.StructType([
 
 
 def iterate_feedback(spark: SparkSession, base: str, max_rounds: int = 10, root: str | None = None,
-                     topic: str = "num_in") -> DataFrame:
+                     topic: str = "num_in", max_files: int | None = None) -> DataFrame:
     """Streamed numbers stepped by one per round: values > 0 are emitted, values > 100 fed back, within
     ``max_rounds``. Spark plans have no cycles, so each micro-batch runs the bounded loop itself."""
     out = _root(spark, root, "feedback")
-    msgs = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
+    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
     deduped = msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])
 
     def step(batch: DataFrame, batch_id: int) -> None:

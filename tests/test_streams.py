@@ -3,6 +3,7 @@
 import glob
 import os
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -49,10 +50,13 @@ def _split_table(src_base: str, name: str, dst_base: str, parts: int) -> list[st
 
 
 def _deliver(paths: list[str], base: str, name: str) -> None:
+    """Drop files into the table folder with rising modification times, as a feed delivers them."""
     target = f"{base}/{name}.parquet"
     os.makedirs(target, exist_ok=True)
     for p in paths:
-        shutil.copy(p, target)
+        dst = shutil.copy(p, target)
+        stamp = 1_700_000_000 + int(os.path.basename(p).split("-")[1].split(".")[0]) * 60
+        os.utime(dst, (time.time(), stamp))
 
 
 @pytest.mark.parametrize("job,name,sql", [
@@ -65,11 +69,11 @@ def test_restart_resumes_from_checkpoint(spark, sf001, con, tmp_out, job, name,
     os.makedirs(base)
     parts = _split_table(sf001, name, tmp_out, 4)
     _deliver(parts[:2], base, name)
-    job(spark, base, root=f"{tmp_out}/job")
+    job(spark, base, root=f"{tmp_out}/job", max_files=1)
     _deliver(parts[2:], base, name)
-    got = oracle.rows_of_spark(job(spark, base, root=f"{tmp_out}/job"))
+    got = oracle.rows_of_spark(job(spark, base, root=f"{tmp_out}/job", max_files=1))
     assert oracle.diff(got, oracle.rows_of_sql(con, sql)) == ""
-    assert len(glob.glob(f"{tmp_out}/job/_checkpoint/commits/*")) >= 2
+    assert len(glob.glob(f"{tmp_out}/job/_checkpoint/commits/*")) == 4
 
 
 def test_time_buckets_hold_each_line_once(spark, sf001, tmp_out):
