@@ -135,6 +135,13 @@ def running_within_groups(
 WINDOW_GROUP_MAX_ROWS = 2_000_000
 
 
+def needs_split(df: DataFrame, groups: Sequence[str], max_group_rows: int = WINDOW_GROUP_MAX_ROWS) -> bool:
+    """True when some group of ``groups`` holds more than ``max_group_rows`` rows (one partial aggregation)."""
+    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+    biggest = counts.agg(F.max("_n").alias("m")).first()["m"]
+    return biggest is not None and biggest > max_group_rows
+
+
 def ranked_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -143,15 +150,18 @@ def ranked_within_groups(
     value: Column | str | None = None,
     total: str | None = None,
     max_group_rows: int = WINDOW_GROUP_MAX_ROWS,
+    split: bool | None = None,
 ) -> DataFrame:
     """Same result as :func:`running_within_groups` (inclusive running sum), chosen by measured group size.
 
     One partial aggregation finds the largest group. When it is within ``max_group_rows`` a plain window
     partitioned by the groups does the work in one shuffle; otherwise the split path keeps every task small.
+    ``split`` skips the measurement when the caller already knows (see :func:`needs_split`).
     """
     keys = list(groups)
-    biggest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n").alias("m")).first()["m"]
-    if biggest is not None and biggest > max_group_rows:
+    if split is None:
+        split = needs_split(df, keys, max_group_rows)
+    if split:
         return running_within_groups(df, keys, order, pos=pos, value=value, total=total)
     w = Window.partitionBy(*keys).orderBy(*_cols(order))
     out = df.withColumn(pos, F.row_number().over(w).cast("long"))
