@@ -56,43 +56,36 @@ def parse_timed_lines(df: DataFrame, line: str = "line") -> DataFrame:
 
 # --- inspection CSV: id,waferId,path,state ---------------------------------------------------------------------------
 
-# One CSV field: a double-quoted run (quotes doubled inside) or a run without commas.
-_FIELD = '("(?:[^"]|"")*"|[^,]*)'
-_CSV4 = f"^{_FIELD},{_FIELD},{_FIELD},{_FIELD}(?:,.*)?$"
-
-
-def _unquote(c: Column) -> Column:
-    """Strip the surrounding double quotes of a quoted field and undouble inner quotes."""
-    quoted = c.startswith('"') & c.endswith('"') & (F.length(c) >= 2)
-    return F.when(quoted, F.regexp_replace(F.regexp_extract(c, '^"(.*)"$', 1), '""', '"')).otherwise(c)
+# The four fields plus a catch-all for a fifth, so a line's field count is known. Quotes follow RFC 4180 (a doubled
+# quote inside a quoted field); "\u0000" as the null marker keeps empty fields as empty strings.
+_CSV_FIELDS = "f1 STRING, f2 STRING, f3 STRING, f4 STRING, f5 STRING"
+_CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
+                "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def parse_inspection_lines(df: DataFrame, line: str = "line") -> DataFrame:
     """Headerless CSV ``id,waferId,path,state`` to ``id int, wafer_id, path, state``.
 
-    Double quotes are honoured (a quoted field may hold commas and loses its quotes), a trailing carriage return is
-    not data and fields after the fourth are ignored, so an unquoted state ends at its first comma. A line is
-    malformed when empty, when it has fewer than four fields, or when its id, with surrounding spaces removed, is not
-    a decimal int (so header lines are malformed).
+    Parsed by Spark's CSV reader: double quotes are honoured (a quoted field may hold commas and loses its
+    quotes), a trailing carriage return is not data and fields after the fourth are ignored, so an unquoted state
+    ends at its first comma. A line is malformed when empty, when it has fewer than four fields, or when its id,
+    with surrounding spaces removed, is not a decimal int (so header lines are malformed).
     """
     text = F.regexp_replace(F.col(line), "\r$", "")
-    fields = [F.regexp_extract(text, _CSV4, i) for i in range(1, 5)]
-    matched = text.rlike(_CSV4)
-    unq = [_unquote(f) for f in fields]
-    id_text = F.trim(unq[0])
-    id_value = parse_int32(id_text)
+    fields = F.from_csv(text, _CSV_FIELDS, _CSV_OPTIONS)
+    id_value = parse_int32(F.trim(fields.getField("f1")))
     reason = (
         F.when(text == "", F.lit("empty"))
-        .when(~matched, F.lit("too_few_fields"))
+        .when(fields.getField("f4").isNull(), F.lit("too_few_fields"))
         .when(id_value.isNull(), F.lit("bad_id"))
     )
     good = reason.isNull()
     return df.select(
         "*",
         F.when(good, id_value).alias("id"),
-        F.when(good, unq[1]).alias("wafer_id"),
-        F.when(good, unq[2]).alias("path"),
-        F.when(good, unq[3]).alias("state"),
+        F.when(good, fields.getField("f2")).alias("wafer_id"),
+        F.when(good, fields.getField("f3")).alias("path"),
+        F.when(good, fields.getField("f4")).alias("state"),
         reason.alias(REJECT),
     )
 
