@@ -167,7 +167,7 @@ def tick_windows(spark: SparkSession, base: str, root: str | None = None, size:
         parsed = parse_timed_lines(batch).persist()
         write_batch(rejected(parsed, "arrival_seq"), f"{out}/rejects", batch_id)
         valid = accepted(parsed).select("arrival_seq", "event_ms", "msg", "topic")
-        rows = win.with_watermark_column(valid, "arrival_seq", "event_ms", delay, carried_max=carried)
+        rows = win.with_watermark_column(valid, "arrival_seq", "event_ms", delay, carried_max=carried).persist()
         pairs = win.classify_pairs(rows, "event_ms", size, slide, lateness)
         write_batch(pairs.where(F.col("status") != win.DROPPED).select(*PAIR_SCHEMA.fieldNames()),
                     f"{out}/pairs", batch_id)
@@ -176,6 +176,7 @@ def tick_windows(spark: SparkSession, base: str, root: str | None = None, size:
         known = [x for x in (carried, top) if x is not None]
         new_max = max(known) if known else None
         write_batch(spark.createDataFrame([(new_max,)], MAX_SCHEMA), f"{out}/_max", batch_id)
+        rows.unpersist()
         parsed.unpersist()
 
     for_each_batch(lines, step, f"{out}/_checkpoint")

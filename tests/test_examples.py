@@ -336,3 +336,16 @@ def test_delta_iteration_with_a_step_that_matches_nothing(spark):
 
     out = iterate_delta(solution, workset, "k", step, max_rounds=10)
     assert sorted(tuple(r) for r in out.collect()) == [(k, k * 10) for k in range(1, 5)]
+
+
+def test_offset_gaps(spark, tmp_path):
+    offsets = {0: [10, 11, 13, 17, 18, 18, 20], 1: [5, 6, 7], 2: [9]}
+    rows, mid = [], 0
+    for q, offs in offsets.items():
+        for o in offs:
+            mid += 1
+            rows.append(message(mid, "t", "x", float(mid), queue_id=q, offset=o))
+    base = write_tables(spark, str(tmp_path), {"mq_messages": rows})
+    got = sorted((r.queue_id, r.gap_start, r.gap_end, r.n_missing) for r in
+                 messages.queue_offset_gaps(spark, base).collect())
+    assert got == [(0, 12, 12, 1), (0, 14, 16, 3), (0, 19, 19, 1)]
