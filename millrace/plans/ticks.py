@@ -77,22 +77,20 @@ def tick_late_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tick_lateness_report(spark: SparkSession, base: str) -> DataFrame:
-    """Per topic: valid rows, pairs by status, rows sent to the late output and the largest lateness."""
-    rows = ticks_with_watermark(spark, base)
+    """Per topic: valid rows, pairs by status, rows sent to the late output and the largest lateness.
+
+    One aggregation over the pairs: each row is counted once, on the pair of its latest window.
+    """
+    pairs = tick_pairs(spark, base)
+    latest = F.col("window_start_ms") == win.floor_div(F.col("event_ms"), SLIDE) * F.lit(SLIDE)
     dropped_all = win.all_windows_dropped(F.col("event_ms"), F.col("watermark_ms"), SIZE, SLIDE, LATENESS)
     behind = F.col("watermark_ms") - F.col("event_ms")
-    per_row = rows.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(dropped_all, 1)).alias("n_side_output"),
+    return pairs.groupBy("topic").agg(
+        F.count(F.when(latest, 1)).alias("n_rows"),
+        *[F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}") for s in ("on_time", "late", "dropped")],
+        F.count(F.when(latest & dropped_all, 1)).alias("n_side_output"),
         F.max(F.when(behind > 0, behind)).alias("max_lateness_ms"),
     )
-    pairs = win.classify_pairs(rows, "event_ms", SIZE, SLIDE, LATENESS)
-    per_pair = pairs.groupBy("topic").agg(
-        *[F.count(F.when(F.col("status") == s, 1)).alias(f"n_{s}") for s in ("on_time", "late", "dropped")]
-    )
-    return per_row.join(per_pair, "topic", "left").select(
-        "topic", "n_rows", "n_on_time", "n_late", "n_dropped", "n_side_output", "max_lateness_ms"
-    )
 
 
 LISTING_COLUMNS = ["topic", "window_start_ms", "window_end_ms", "pos", "arrival_seq", "event_ms", "msg"]
