@@ -7,9 +7,33 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "millrace") -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE with skew handling, no UI."""
-    return (
+# Settings for a large cluster (about 100 TB of input on ~1000 executors). Shuffle partitions start high and
+# adaptive execution coalesces them to ~256 MB each and splits skewed join partitions; scan splits are 256 MB;
+# checkpoint files are removed once their data is no longer referenced; streaming state (the per-id dedup state
+# grows with the ids seen) lives in RocksDB rather than on the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "millrace",
+                  extra: dict[str, str] | None = None) -> SparkSession:
+    """A session configured the way the jobs expect: UTC, AQE with skew handling, no UI.
+
+    Pass ``extra=CLUSTER_CONF`` (minus ``master``) when building a session for a cluster.
+    """
+    builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -17,9 +41,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def use_utc(spark: SparkSession) -> None:
