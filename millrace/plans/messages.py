@@ -9,7 +9,7 @@ from millrace.functions.text import decode_utf8, split_tokens
 from millrace.operators import messages as mq
 from millrace.operators.ordering import ranked_within_groups
 from millrace.operators.relational import cross_product, whole_row_max_by
-from millrace.session import frozen, table
+from millrace.session import frozen, scratch_path, table
 from millrace.sources.lines import REJECT, accepted
 
 MESSAGE_COLUMNS = [
@@ -114,13 +114,25 @@ def republish_rows(spark: SparkSession, base: str, source: str, target: str) ->
     return mq.to_outgoing(msgs, F.lit(target), F.col("tag"), F.col("msg_key"), F.col("body"))
 
 
-def republish_topic(spark: SparkSession, base: str, source: str = "addr_in", target: str = "addr_out") -> DataFrame:
-    """Outgoing messages for ``target`` built from ``source``: empty tag/key defaults, null bodies rejected."""
-    out = accepted(republish_rows(spark, base, source, target))
-    return out.select(
+def republish_topic(spark: SparkSession, base: str, source: str = "addr_in", target: str = "addr_out",
+                    publish_root: str | None = None) -> DataFrame:
+    """Outgoing messages for ``target`` built from ``source``: empty tag/key defaults, null bodies rejected.
+
+    The messages are published under ``publish_root`` (one folder per topic, a fresh root by default) and the
+    published rows are returned; rejected messages are written beside them under ``_rejects``.
+    """
+    rows = republish_rows(spark, base, source, target).persist()
+    root = (publish_root or scratch_path(spark, "published")).rstrip("/")
+    rows.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT).write.mode("errorifexists").parquet(
+        f"{root}/_rejects")
+    out = accepted(rows).select(
         "msg_id", F.col("out_topic").alias("topic"), F.col("out_tag").alias("tag"),
         F.col("out_key").alias("key"), F.col("out_body").alias("body"),
     )
+    out.write.mode("append").partitionBy("topic").parquet(f"{root}/topics")
+    rows.unpersist()
+    published = spark.read.parquet(f"{root}/topics").where(F.col("topic") == target)
+    return published.select("msg_id", "topic", "tag", "key", "body")
 
 
 def republish_rejects(spark: SparkSession, base: str, source: str = "addr_in", target: str = "addr_out") -> DataFrame:
@@ -142,9 +154,23 @@ def delivery_schedule(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def delayed_delivery(spark: SparkSession, base: str, after=None, as_of=None) -> DataFrame:
-    """Messages that fall due in ``(after, as_of]``; open bounds when None."""
-    return mq.due_between(delivery_schedule(spark, base), after, as_of).select(*DELAY_COLUMNS)
+def delayed_delivery(spark: SparkSession, base: str, after=None, as_of=None,
+                     schedule_path: str | None = None) -> DataFrame:
+    """Messages that fall due in ``(after, as_of]`` (open bounds when None).
+
+    Every message is first persisted with its delivery time (``schedule_path``, written when absent), so a message
+    not yet due is kept for a later range instead of being filtered away; successive ranges then return each
+    message exactly once.
+    """
+    path = schedule_path or scratch_path(spark, "delivery-schedule")
+    if not _exists(spark, path):
+        delivery_schedule(spark, base).write.parquet(path)
+    return mq.due_between(spark.read.parquet(path), after, as_of).select(*DELAY_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
 
 
 # --- consumer offsets -----------------------------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.timefmt import format_millis
 from millrace.operators import windows as win
-from millrace.session import scratch_path, table
+from millrace.session import frozen, scratch_path, table
 from millrace.sinks.files import write_text
 from millrace.sources.lines import accepted, parse_timed_lines, rejected
 
@@ -108,9 +108,13 @@ def tick_sliding_listing(spark: SparkSession, base: str) -> DataFrame:
     return window_listing(tick_pairs(spark, base))
 
 
-def tick_tumbling_listing(spark: SparkSession, base: str) -> DataFrame:
-    """Members of each 3 s tumbling window, per topic, in event-time order (late rows excluded)."""
-    return window_listing(tick_pairs(spark, base, slide=SIZE))
+def tick_tumbling_listing(spark: SparkSession, base: str, late_target: str | None = None) -> DataFrame:
+    """Members of each 3 s tumbling window, per topic, in event-time order; rows too late for their window are
+    written to a second output (``late_target``, a fresh folder by default) and malformed lines are set aside."""
+    rows = frozen(ticks_with_watermark(spark, base))
+    late_rows(rows, SIZE, SIZE, LATENESS).write.mode("errorifexists").parquet(
+        late_target or scratch_path(spark, "tumbling-late"))
+    return window_listing(win.classify_pairs(rows, "event_ms", SIZE, SIZE, LATENESS))
 
 
 def _tumbling_kept(spark: SparkSession, base: str) -> DataFrame:

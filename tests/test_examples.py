@@ -349,3 +349,22 @@ def test_offset_gaps(spark, tmp_path):
     got = sorted((r.queue_id, r.gap_start, r.gap_end, r.n_missing) for r in
                  messages.queue_offset_gaps(spark, base).collect())
     assert got == [(0, 12, 12, 1), (0, 14, 16, 3), (0, 19, 19, 1)]
+
+
+def test_due_ranges_from_one_persisted_schedule(spark, tmp_path):
+    rows = [message(i, "t", "x", float(i), delay_level=lvl) for i, lvl in [(1, 0), (2, 5), (3, 18), (4, 3)]]
+    base = write_tables(spark, str(tmp_path / "t"), {"mq_messages": rows})
+    path = str(tmp_path / "schedule")
+    cuts = [None, ts(5), ts(100), ts(10000)]
+    seen = []
+    for lo, hi in zip(cuts, cuts[1:]):
+        seen += [r.msg_id for r in messages.delayed_delivery(spark, base, after=lo, as_of=hi, schedule_path=path).collect()]
+    assert sorted(seen) == [1, 2, 3, 4]
+
+
+def test_republish_writes_the_topic_and_rejects(spark, tmp_path):
+    rows = [message(1, "addr_in", "a b", key="k"), message(2, "addr_in", None), message(3, "other", "c")]
+    base = write_tables(spark, str(tmp_path / "t"), {"mq_messages": rows})
+    out = messages.republish_topic(spark, base, publish_root=str(tmp_path / "pub"))
+    assert [r.msg_id for r in out.collect()] == [1]
+    assert [r.msg_id for r in spark.read.parquet(str(tmp_path / "pub" / "_rejects")).collect()] == [2]
