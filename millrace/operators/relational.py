@@ -24,7 +24,8 @@ def cross_product(left: DataFrame, right: DataFrame, max_rows: int = BROADCAST_M
     return left.crossJoin(checked_broadcast(right, max_rows))
 
 
-def whole_row_max_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], smallest: bool = False) -> DataFrame:
+def whole_row_max_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                     smallest: bool = False) -> DataFrame:
     """Per key, the whole row with the largest (or smallest) ``order`` value.
 
     Uses ``max_by``/``min_by`` aggregates, which combine partially before the shuffle, so a hot key costs one row

@@ -44,7 +44,9 @@ def with_watermark_column(
     ``carried_max`` is the largest ``t`` of rows that arrived before ``df`` (earlier stream batches).
     """
     out = running_aggregate(df, [seq], t, "max", "_wm_max", inclusive=False)
-    seen = F.greatest(F.col("_wm_max"), F.lit(carried_max).cast("long")) if carried_max is not None else F.col("_wm_max")
+    seen = F.col("_wm_max")
+    if carried_max is not None:
+        seen = F.greatest(seen, F.lit(carried_max).cast("long"))
     return out.withColumn(name, seen - F.lit(delay)).drop("_wm_max")
 
 

@@ -110,7 +110,8 @@ def edit_graph_components(spark: SparkSession, base: str, max_rounds: int = 100)
     lone = (
         e.select("title").distinct()
         .join(links.select("title").distinct(), "title", "left_anti")
-        .select(F.lit("title").alias("node_kind"), F.col("title").alias("node"), F.col("title").alias("component_title"))
+        .select(F.lit("title").alias("node_kind"), F.col("title").alias("node"),
+                F.col("title").alias("component_title"))
     )
     return titled.unionByName(lone)
 

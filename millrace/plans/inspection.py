@@ -234,7 +234,9 @@ INSPECTION_CSV_SQL_SQL = f"""
 SELECT line_id, file_name, id, wafer_id, path, state FROM ({_PARSED}) WHERE ok AND id IN (1, 2)
 """
 
-INSPECTION_PREFIX_COUNT_SQL = "SELECT '5' AS prefix, count(*) FILTER (WHERE starts_with(line, '5')) AS n_lines FROM aoi_lines"
+INSPECTION_PREFIX_COUNT_SQL = """
+SELECT '5' AS prefix, count(*) FILTER (WHERE starts_with(line, '5')) AS n_lines FROM aoi_lines
+"""
 
 INSPECTION_FILE_REPORT_SQL = f"""
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_rows,

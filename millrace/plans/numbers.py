@@ -135,12 +135,14 @@ FROM ({_VALID_NUMBERS})
 """
 
 RUNNING_SUM_SQL = f"""
-SELECT msg_id, value, CAST(sum(value) OVER (ORDER BY store_ts, msg_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_sum
+SELECT msg_id, value,
+       CAST(sum(value) OVER (ORDER BY store_ts, msg_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS running_sum
 FROM ({_VALID_NUMBERS})
 """
 
 RUNNING_SUM_BY_VALUE_SQL = f"""
-SELECT msg_id, value, CAST(value AS BIGINT) * row_number() OVER (PARTITION BY value ORDER BY store_ts, msg_id) AS running_sum
+SELECT msg_id, value,
+       CAST(value AS BIGINT) * row_number() OVER (PARTITION BY value ORDER BY store_ts, msg_id) AS running_sum
 FROM ({_VALID_NUMBERS})
 """
 

@@ -107,7 +107,8 @@ def parse_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
     return df.select("*", *cols, reason.alias(REJECT))
 
 
-def split_delimited(df: DataFrame, line: str = "line", delimiter: str = "  ", names: list[str] = LOG_FIELDS) -> DataFrame:
+def split_delimited(df: DataFrame, line: str = "line", delimiter: str = "  ",
+                    names: list[str] = LOG_FIELDS) -> DataFrame:
     """Cut lines literally at every ``delimiter`` (left to right, no overlap) into ``names``.
 
     Extra pieces are dropped; a line with fewer pieces than names is rejected. Nothing is trimmed.

@@ -107,7 +107,8 @@ def test_address_province(spark, base, tmp_out):
         if r["queue_offset"] < start[(r["broker"], r["queue_id"])] or r["body"] is None:
             continue
         key = models.decode(r["msg_key"])
-        want.add((r["msg_id"], "addr_out", "", (key or "").encode(), models.last_token(models.decode(r["body"])).encode()))
+        province = models.last_token(models.decode(r["body"])).encode()
+        want.add((r["msg_id"], "addr_out", "", (key or "").encode(), province))
     got = {(r.msg_id, r.out_topic, r.out_tag, bytes(r.out_key), bytes(r.out_body))
            for r in jobs.address_province(spark, base, root=f"{tmp_out}/job").collect()}
     assert got == want

@@ -141,7 +141,8 @@ def test_keyed_merge_keeps_old_values_and_deletes(spark, tmp_path):
     merged = {r.row_key: (r.name, r.sex, r.age) for r in
               profiles.profile_table_merge(spark, base, target=str(tmp_path / "out")).collect()}
     assert merged == {"1": ("n", "x", "26"), "2": (None, "M", None), "10": ("", None, " 42"), "9": ("nine", None, None)}
-    assert [r.row_key for r in profiles.profile_keyed_scan(spark, base).orderBy("pos").collect()] == ["1", "10", "2", "9"]
+    scanned = profiles.profile_keyed_scan(spark, base).orderBy("pos").collect()
+    assert [r.row_key for r in scanned] == ["1", "10", "2", "9"]
     early = {r.row_key for r in profiles.profile_as_of(spark, base, as_of=ts(3.5)).collect()}
     assert early == {"1", "2"}
     assert {r.write_id for r in profiles.profile_write_rejects(spark, base).collect()} == {7}
@@ -358,7 +359,8 @@ def test_due_ranges_from_one_persisted_schedule(spark, tmp_path):
     cuts = [None, ts(5), ts(100), ts(10000)]
     seen = []
     for lo, hi in zip(cuts, cuts[1:]):
-        seen += [r.msg_id for r in messages.delayed_delivery(spark, base, after=lo, as_of=hi, schedule_path=path).collect()]
+        due = messages.delayed_delivery(spark, base, after=lo, as_of=hi, schedule_path=path)
+        seen += [r.msg_id for r in due.collect()]
     assert sorted(seen) == [1, 2, 3, 4]
 
 
