@@ -245,3 +245,72 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_rows,
        count(*) FILTER (WHERE NOT ok) AS n_malformed, count(*) - count(DISTINCT line) AS n_repeated
 FROM ({_PARSED}) GROUP BY file_name
 """
+
+_FIRST_DELIVERIES = """
+SELECT correlation_id, msg_id, try(decode(body)) AS text FROM mq_messages WHERE topic = 'wafer_evt'
+QUALIFY row_number() OVER (PARTITION BY coalesce(correlation_id, 'msg:' || msg_id) ORDER BY store_ts, msg_id) = 1
+"""
+
+
+def _json_text(field: str) -> str:
+    return (f"CASE WHEN json_type(e, '$.{field}') = 'VARCHAR' THEN json_extract_string(e, '$.{field}') END")
+
+
+def _json_time(field: str) -> str:
+    return f"try_strptime({_json_text(field)}, '%b %d, %Y %I:%M:%S %p')"
+
+
+WAFER_EVENT_INGEST_SQL = f"""
+WITH d AS ({_FIRST_DELIVERIES}),
+ok AS (SELECT * FROM d
+       WHERE text IS NOT NULL AND json_valid(text) AND json_type(text) = 'ARRAY'
+         AND coalesce(list_bool_and(list_transform(json_extract(text, '$[*]'), lambda x: json_type(x) = 'OBJECT')), TRUE)),
+el AS (SELECT correlation_id, msg_id, CAST(p AS INTEGER) AS elem_pos, json_extract(text, '$[' || p || ']') AS e
+       FROM (SELECT *, unnest(range(CAST(json_array_length(text) AS BIGINT))) AS p FROM ok))
+SELECT correlation_id, msg_id, elem_pos,
+       CASE WHEN json_type(e, '$.fWaferID') IN ('BIGINT', 'UBIGINT')
+            THEN try_cast(json_extract(e, '$.fWaferID') AS BIGINT) END AS f_wafer_id,
+       {_json_text('moduleName')} AS module_name, {_json_text('deviceName')} AS device_name,
+       {_json_text('lotId')} AS lot_id, {_json_text('recipe')} AS recipe, {_json_text('waferId')} AS wafer_id,
+       {_json_time('startTime')} AS start_time, {_json_time('endTime')} AS end_time
+FROM el
+"""
+
+WAFER_EVENT_ROUTING_SQL = f"""
+SELECT msg_id, elem_pos, coalesce(lot_id, 'wafer_unrouted') AS out_topic, coalesce(device_name, '') AS out_tag
+FROM ({WAFER_EVENT_INGEST_SQL})
+"""
+
+_LEFT = f"SELECT line_id, wafer_id, id, state FROM ({_PARSED}) WHERE ok"
+_RIGHT = f"SELECT wafer_id, msg_id, elem_pos, device_name, start_time FROM ({WAFER_EVENT_INGEST_SQL})"
+
+INSPECTION_EVENT_JOIN_SQL = f"""
+SELECT l.wafer_id, l.line_id, l.id, l.state, r.msg_id, r.elem_pos, r.device_name, r.start_time
+FROM ({_LEFT}) l JOIN ({_RIGHT}) r ON l.wafer_id = r.wafer_id
+"""
+
+INSPECTION_EVENT_LEFT_SQL = f"""
+SELECT l.line_id, l.wafer_id, r.msg_id, r.elem_pos, CASE WHEN r.msg_id IS NULL THEN 'null' ELSE r.device_name END
+       AS device
+FROM ({_LEFT}) l LEFT JOIN ({_RIGHT}) r ON l.wafer_id = r.wafer_id
+"""
+
+INSPECTION_EVENT_RIGHT_SQL = f"""
+SELECT r.msg_id, r.elem_pos, r.wafer_id, l.line_id, l.state
+FROM ({_LEFT}) l RIGHT JOIN ({_RIGHT}) r ON l.wafer_id = r.wafer_id
+"""
+
+INSPECTION_EVENT_FULL_SQL = f"""
+SELECT coalesce(l.wafer_id, r.wafer_id) AS wafer_id, l.line_id, r.msg_id, r.elem_pos
+FROM ({_LEFT}) l FULL JOIN ({_RIGHT}) r ON l.wafer_id = r.wafer_id
+"""
+
+INSPECTION_EVENT_COGROUP_SQL = f"""
+WITH l AS (SELECT wafer_id, count(*) AS n, list_sort(list(line_id)) AS ids FROM ({_LEFT})
+           WHERE wafer_id IS NOT NULL GROUP BY wafer_id),
+r AS (SELECT wafer_id, count(*) AS n, list_sort(list(msg_id * 100 + elem_pos)) AS ks FROM ({_RIGHT})
+      WHERE wafer_id IS NOT NULL GROUP BY wafer_id)
+SELECT coalesce(l.wafer_id, r.wafer_id) AS wafer_id, coalesce(l.n, 0) AS n_inspections, coalesce(r.n, 0) AS n_events,
+       coalesce(l.ids, []) AS line_ids, coalesce(r.ks, []) AS event_keys
+FROM l FULL JOIN r ON l.wafer_id = r.wafer_id
+"""

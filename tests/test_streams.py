@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
-from millrace.plans import edits, numbers, ticks
+from millrace.plans import edits, inspection, numbers, ticks
 from millrace.streaming import jobs
 
 
@@ -95,3 +95,8 @@ def test_feedback_stream_matches_batch_loop(spark, sf001, tmp_out):
     got = oracle.rows_of_spark(jobs.iterate_feedback(spark, sf001, root=f"{tmp_out}/job"))
     want = oracle.rows_of_spark(numbers.iterate_feedback(spark, sf001))
     assert oracle.diff(got, want) == ""
+
+
+def test_wafer_event_ingest_stream_matches_sql(spark, sf001, con, tmp_out):
+    got = oracle.rows_of_spark(jobs.wafer_event_ingest(spark, sf001, root=f"{tmp_out}/job"))
+    assert oracle.diff(got, oracle.rows_of_sql(con, inspection.WAFER_EVENT_INGEST_SQL)) == ""
