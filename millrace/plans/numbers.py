@@ -181,3 +181,10 @@ FROM w GROUP BY window_start
 """
 
 ITERATE_BULK_SQL = f"SELECT msg_id, value, CAST(value AS BIGINT) + 2 AS result FROM ({_VALID_NUMBERS})"
+
+# A value above 100 stays above 100, so it is fed back through every round; any other value runs round 1 only.
+ITERATE_FEEDBACK_SQL = f"""
+SELECT msg_id, CAST(r AS INTEGER) AS round, CAST(value AS BIGINT) + r AS value
+FROM ({_VALID_NUMBERS}), range(1, 11) t(r)
+WHERE (r = 1 OR CAST(value AS BIGINT) + 1 > 100) AND CAST(value AS BIGINT) + r > 0
+"""

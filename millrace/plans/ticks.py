@@ -290,3 +290,7 @@ FROM w
 
 TICK_ARRIVAL_TUMBLING_SQL = _arrival_sql(3, 3)
 TICK_ARRIVAL_SLIDING_SQL = _arrival_sql(3, 2)
+
+SEQUENCE_TO_TEXT_SQL = "SELECT range AS value FROM range(0, (SELECT count(*) FROM tick_lines) + 1)"
+
+TICK_TIME_BUCKETS_SQL = "SELECT arrival_seq, strftime(arrival_ts, '%Y-%m-%d--%H') AS bucket, line FROM tick_lines"

@@ -100,3 +100,10 @@ def test_feedback_stream_matches_batch_loop(spark, sf001, tmp_out):
 def test_wafer_event_ingest_stream_matches_sql(spark, sf001, con, tmp_out):
     got = oracle.rows_of_spark(jobs.wafer_event_ingest(spark, sf001, root=f"{tmp_out}/job"))
     assert oracle.diff(got, oracle.rows_of_sql(con, inspection.WAFER_EVENT_INGEST_SQL)) == ""
+
+
+def test_time_buckets_and_feedback_streams_match_sql(spark, sf001, con, tmp_out):
+    got = oracle.rows_of_spark(jobs.tick_time_buckets(spark, sf001, root=f"{tmp_out}/a"))
+    assert oracle.diff(got, oracle.rows_of_sql(con, ticks.TICK_TIME_BUCKETS_SQL)) == ""
+    got = oracle.rows_of_spark(jobs.iterate_feedback(spark, sf001, root=f"{tmp_out}/b"))
+    assert oracle.diff(got, oracle.rows_of_sql(con, numbers.ITERATE_FEEDBACK_SQL)) == ""
