@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.session import frozen
+from millrace.session import materialized
 
 _LOCAL_BITS = 33
 PID, IDX = "_slot_pid", "_slot_idx"
@@ -28,7 +28,8 @@ def sorted_slots(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Rows sorted by ``order`` with their partition number and 0-based position inside it.
 
     ``order`` must be a total order (end it with a unique column) so that the result is deterministic. The sorted
-    rows are checkpointed, so the summaries computed from them and the rows they are joined back to agree.
+    rows are written to the shared folder, so the summaries computed from them and the rows they are joined back to
+    agree, and the summaries read only the slot columns.
     """
     mid = F.monotonically_increasing_id()
     slotted = (
@@ -38,7 +39,7 @@ def sorted_slots(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .withColumn(IDX, F.col("_slot_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
         .drop("_slot_mid")
     )
-    return frozen(slotted)
+    return materialized(slotted, "sorted-slots")
 
 
 def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "pos", start: int = 1) -> DataFrame:
