@@ -85,17 +85,6 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialized(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet to a fresh folder under the shared checkpoint root and read it back.
-
-    Like :func:`frozen` it cuts lineage and fixes the rows, but later passes read only the columns they need, which
-    matters for large intermediate tables that are summarised before they are joined back.
-    """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def frozen(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
