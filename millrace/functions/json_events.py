@@ -1,45 +1,53 @@
-"""Wafer event batches: one JSON array of event objects per message body."""
+"""Wafer event batches: one JSON array of event objects per message body.
+
+Bodies are parsed once into Spark's ``VARIANT`` type, which keeps each value's JSON type, so a field holding a
+number where text is expected (or a decimal where an integer is expected) reads as null instead of being converted.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Element fields as they appear in the JSON, with their output names.
+# Element fields as they appear in the JSON, with their output names and JSON kinds.
 WAFER_FIELDS = [
-    ("fWaferID", "f_wafer_id", T.LongType()),
-    ("moduleName", "module_name", T.StringType()),
-    ("deviceName", "device_name", T.StringType()),
-    ("lotId", "lot_id", T.StringType()),
-    ("recipe", "recipe", T.StringType()),
-    ("waferId", "wafer_id", T.StringType()),
-    ("startTime", "start_time", T.StringType()),
-    ("endTime", "end_time", T.StringType()),
+    ("fWaferID", "f_wafer_id", "integer"),
+    ("moduleName", "module_name", "text"),
+    ("deviceName", "device_name", "text"),
+    ("lotId", "lot_id", "text"),
+    ("recipe", "recipe", "text"),
+    ("waferId", "wafer_id", "text"),
+    ("startTime", "start_time", "time"),
+    ("endTime", "end_time", "time"),
 ]
-WAFER_ELEMENT = T.StructType([T.StructField(src, typ) for src, _, typ in WAFER_FIELDS])
 # Event times look like "Mar 5, 2024 8:05:06 PM": English month, 12-hour clock, read as UTC.
 EVENT_TIME_FORMAT = "MMM d, yyyy h:mm:ss a"
+# JSON integers that fit a signed 64-bit long come back as one of these variant types.
+_INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
 def parse_event_array(text: Column) -> Column:
-    """The array of event structs, or null unless the text is a JSON array whose elements are all objects.
+    """The array of event objects (as variants), or null unless the text is a JSON array of objects."""
+    parsed = F.try_parse_json(text)
+    elements = F.try_variant_get(parsed, "$", "array<variant>")
+    is_array = F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
+    all_objects = F.coalesce(F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT")), F.lit(False))
+    return F.when(is_array & all_objects, elements)
+
 
-    Spark's JSON reader wraps a lone object into an array, so the text must start with ``[``. Missing, null and
-    mistyped fields read as null; unknown fields are ignored; names match exactly.
-    """
-    parsed = F.from_json(text, T.ArrayType(WAFER_ELEMENT))
-    is_array = text.rlike(r"^[ \t\r\n]*\[")
-    all_objects = F.coalesce(F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
-    return F.when(is_array & all_objects, parsed)
+def _kind(elem: Column, name: str) -> Column:
+    return F.schema_of_variant(F.variant_get(elem, f"$.{name}", "variant"))
 
 
 def event_columns(elem: Column) -> list[Column]:
-    """Typed output columns of one event struct."""
+    """Typed output columns of one event object; a missing, null or differently typed field gives null."""
     out = []
-    for src, name, _ in WAFER_FIELDS:
-        v = elem.getField(src)
-        if name in ("start_time", "end_time"):
-            v = F.try_to_timestamp(v, F.lit(EVENT_TIME_FORMAT))
-        out.append(v.alias(name))
+    for src, name, kind in WAFER_FIELDS:
+        if kind == "integer":
+            value = F.when(_kind(elem, src).isin(_INTEGER_TYPES), F.variant_get(elem, f"$.{src}", "long"))
+        else:
+            value = F.when(_kind(elem, src) == "STRING", F.variant_get(elem, f"$.{src}", "string"))
+            if kind == "time":
+                value = F.try_to_timestamp(value, F.lit(EVENT_TIME_FORMAT))
+        out.append(value.alias(name))
     return out

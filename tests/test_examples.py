@@ -370,3 +370,19 @@ def test_republish_writes_the_topic_and_rejects(spark, tmp_path):
     out = messages.republish_topic(spark, base, publish_root=str(tmp_path / "pub"))
     assert [r.msg_id for r in out.collect()] == [1]
     assert [r.msg_id for r in spark.read.parquet(str(tmp_path / "pub" / "_rejects")).collect()] == [2]
+
+
+def test_wafer_fields_of_another_json_type_read_as_null(spark, tmp_path):
+    body = ('[{"fWaferID": "12", "moduleName": 5, "deviceName": true, "lotId": 1.5, "recipe": null, '
+            '"waferId": "W1", "startTime": 3, "endTime": "Mar 5, 2024 8:05:06 PM"}, '
+            '{"fWaferID": 1.0, "waferId": {"x": 1}}, {"fWaferID": 99999999999999999999}, {"fWaferID": -7}]')
+    base = write_tables(spark, str(tmp_path), {"mq_messages": [
+        message(1, "wafer_evt", body, 1.0), message(2, "wafer_evt", "[null]", 2.0),
+        message(3, "wafer_evt", '[1, {"fWaferID": 2}]', 3.0)]})
+    ev = inspection.wafer_events(spark, base).orderBy("elem_pos").collect()
+    first = ev[0]
+    assert (first.f_wafer_id, first.module_name, first.device_name, first.lot_id, first.recipe) == (
+        None, None, None, None, None)
+    assert first.wafer_id == "W1" and first.start_time is None and first.end_time is not None
+    assert [(r.f_wafer_id, r.wafer_id) for r in ev[1:]] == [(None, None), (None, None), (-7, None)]
+    assert {r.msg_id for r in inspection.wafer_event_rejects(spark, base).collect()} == {2, 3}
