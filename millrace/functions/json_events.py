@@ -24,29 +24,35 @@ WAFER_FIELDS = [
 EVENT_TIME_FORMAT = "MMM d, yyyy h:mm:ss a"
 # JSON integers that fit a signed 64-bit long come back as one of these variant types.
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
+# Each element is read with every known field as a VARIANT, which keeps the value's JSON type; unknown fields are
+# ignored and a non-object element makes the whole array unreadable.
+_ELEMENT = "array<struct<" + ", ".join(f"`{src}`: variant" for src, _, _ in WAFER_FIELDS) + ">>"
 
 
 def parse_event_array(text: Column) -> Column:
-    """The array of event objects (as variants), or null unless the text is a JSON array of objects."""
-    parsed = F.try_parse_json(text)
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    is_array = F.coalesce(F.schema_of_variant(parsed).startswith("ARRAY"), F.lit(False))
-    all_objects = F.coalesce(F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT")), F.lit(False))
-    return F.when(is_array & all_objects, elements)
+    """The array of event objects, or null unless the text is a JSON array whose elements are all objects.
 
-
-def _kind(elem: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(elem, f"$.{name}", "variant"))
+    Spark's JSON reader wraps a lone object into an array, so the text must start with ``[``.
+    """
+    parsed = F.from_json(text, _ELEMENT)
+    is_array = text.rlike(r"^[ \t\r\n]*\[")
+    all_objects = F.coalesce(F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
+    return F.when(is_array & all_objects, parsed)
 
 
 def event_columns(elem: Column) -> list[Column]:
-    """Typed output columns of one event object; a missing, null or differently typed field gives null."""
+    """Typed output columns of one event object; a missing, null or differently typed field gives null.
+
+    A text value's JSON form starts with a quote; an integer's variant type is one of the integer types.
+    """
     out = []
     for src, name, kind in WAFER_FIELDS:
+        v = elem.getField(src)
+        raw = F.to_json(v)
         if kind == "integer":
-            value = F.when(_kind(elem, src).isin(_INTEGER_TYPES), F.variant_get(elem, f"$.{src}", "long"))
+            value = F.when(F.schema_of_variant(v).isin(_INTEGER_TYPES), F.variant_get(v, "$", "long"))
         else:
-            value = F.when(_kind(elem, src) == "STRING", F.variant_get(elem, f"$.{src}", "string"))
+            value = F.when(raw.startswith('"'), F.variant_get(v, "$", "string"))
             if kind == "time":
                 value = F.try_to_timestamp(value, F.lit(EVENT_TIME_FORMAT))
         out.append(value.alias(name))
