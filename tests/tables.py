@@ -1,4 +1,7 @@
-"""Small hand-built tables written as Parquet so jobs can run on them exactly as on the plant's tables."""
+"""Small hand-built tables written as Parquet so jobs can run on them exactly as on the plant's tables.
+
+The rows passed in by the tests are made up.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Small worked examples with results known by hand, including odd rows (nulls, repeats, bad text)."""
+"""Small worked examples with results known by hand, including odd rows (nulls, repeats, bad text).
+
+All rows are made up for the tests; some are deliberately malformed or carry invalid UTF-8 bytes.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,7 @@
-"""File readers and writers, and stream sources and sinks, on small files the tests write."""
+"""File readers and writers, and stream sources and sinks, on small files the tests write.
+
+The CSV, log and message lines are made up for the tests.
+"""
 
 import base64
 import os

@@ -1,4 +1,7 @@
-"""Property tests: operators against short Python models on generated inputs (each example is one small table)."""
+"""Property tests: operators against short Python models on generated inputs (each example is one small table).
+
+All inputs are generated for the tests.
+"""
 
 from collections import defaultdict
 
