@@ -318,8 +318,14 @@ def address_fan_out(spark: SparkSession, base: str, root: str | None = None, top
         batch.unpersist()
 
     for_each_batch(stream, step, f"{out}/_checkpoint")
-    counts = [spark.read.parquet(f"{out}/{s}").select(F.lit(s).alias("sink")) for s in
-              ("printed", "province", "republished")]
+    schemas = {
+        "printed": T.StructType([T.StructField("line", T.StringType())]),
+        "province": T.StructType([T.StructField("msg_id", T.LongType()), T.StructField("id", T.StringType()),
+                                  T.StructField("province", T.StringType())]),
+        "republished": OUT_MESSAGE_SCHEMA,
+    }
+    counts = [read_batches(spark, f"{out}/{s}", schema).select(F.lit(s).alias("sink")) for s, schema in
+              schemas.items()]
     return counts[0].unionByName(counts[1]).unionByName(counts[2]).groupBy("sink").agg(
         F.count(F.lit(1)).alias("n_rows"))
 

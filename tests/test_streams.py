@@ -107,3 +107,16 @@ def test_time_buckets_and_feedback_streams_match_sql(spark, sf001, con, tmp_out)
     assert oracle.diff(got, oracle.rows_of_sql(con, ticks.TICK_TIME_BUCKETS_SQL)) == ""
     got = oracle.rows_of_spark(jobs.iterate_feedback(spark, sf001, root=f"{tmp_out}/b"))
     assert oracle.diff(got, oracle.rows_of_sql(con, numbers.ITERATE_FEEDBACK_SQL)) == ""
+
+
+def test_fan_out_feeds_three_sinks(spark, tmp_out):
+    from tables import message, write_tables
+
+    # made-up address messages, one with a null body
+    rows = [message(1, "addr_in", "north district_7", key="k7"), message(2, "addr_in", None, key="k8"),
+            message(3, "text_in", "not an address")]
+    base = write_tables(spark, f"{tmp_out}/t", {"mq_messages": rows})
+    got = {r.sink: r.n_rows for r in jobs.address_fan_out(spark, base, root=f"{tmp_out}/job").collect()}
+    assert got == {"printed": 2, "province": 1, "republished": 1}
+    empty = write_tables(spark, f"{tmp_out}/e", {"mq_messages": [message(3, "text_in", "x")]})
+    assert jobs.address_fan_out(spark, empty, root=f"{tmp_out}/job2").count() == 0
