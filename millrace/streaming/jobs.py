@@ -223,6 +223,12 @@ def tick_time_buckets(spark: SparkSession, base: str, root: str | None = None) -
 # --- wafer event ingest ---------------------------------------------------------------------------------------------
 
 SEEN_SCHEMA = T.StructType([T.StructField("correlation_id", T.StringType())])
+WAFER_EVENT_SCHEMA = T.StructType(
+    [T.StructField("correlation_id", T.StringType()), T.StructField("msg_id", T.LongType()),
+     T.StructField("elem_pos", T.IntegerType()), T.StructField("f_wafer_id", T.LongType())]
+    + [T.StructField(n, T.StringType()) for n in ("module_name", "device_name", "lot_id", "recipe", "wafer_id")]
+    + [T.StructField(n, T.TimestampType()) for n in ("start_time", "end_time")]
+)
 
 
 def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None,
@@ -252,7 +258,7 @@ def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None,
         decoded.unpersist()
 
     for_each_batch(msgs, step, f"{out}/_checkpoint")
-    return spark.read.parquet(f"{out}/events").drop(BATCH)
+    return read_batches(spark, f"{out}/events", WAFER_EVENT_SCHEMA).drop(BATCH)
 
 
 # --- address pipeline -----------------------------------------------------------------------------------------------

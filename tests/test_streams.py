@@ -120,3 +120,13 @@ def test_fan_out_feeds_three_sinks(spark, tmp_out):
     assert got == {"printed": 2, "province": 1, "republished": 1}
     empty = write_tables(spark, f"{tmp_out}/e", {"mq_messages": [message(3, "text_in", "x")]})
     assert jobs.address_fan_out(spark, empty, root=f"{tmp_out}/job2").count() == 0
+
+
+def test_wafer_ingest_with_no_events(spark, tmp_out):
+    from tables import message, write_tables
+
+    # made-up deliveries: an empty array and a body that is not JSON
+    rows = [message(1, "wafer_evt", "[]", correlation_id="c1"), message(2, "wafer_evt", "not json")]
+    base = write_tables(spark, f"{tmp_out}/t", {"mq_messages": rows})
+    out = jobs.wafer_event_ingest(spark, base, root=f"{tmp_out}/job")
+    assert out.count() == 0 and out.columns == list(jobs.WAFER_EVENT_SCHEMA.fieldNames())
