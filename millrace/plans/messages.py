@@ -131,7 +131,7 @@ def republish_topic(spark: SparkSession, base: str, source: str = "addr_in", tar
     )
     out.write.mode("append").partitionBy("topic").parquet(f"{root}/topics")
     rows.unpersist()
-    published = spark.read.parquet(f"{root}/topics").where(F.col("topic") == target)
+    published = spark.read.schema(out.schema).parquet(f"{root}/topics").where(F.col("topic") == target)
     return published.select("msg_id", "topic", "tag", "key", "body")
 
 

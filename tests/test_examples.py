@@ -389,3 +389,9 @@ def test_wafer_fields_of_another_json_type_read_as_null(spark, tmp_path):
     assert first.wafer_id == "W1" and first.start_time is None and first.end_time is not None
     assert [(r.f_wafer_id, r.wafer_id) for r in ev[1:]] == [(None, None), (None, None), (-7, None)]
     assert {r.msg_id for r in inspection.wafer_event_rejects(spark, base).collect()} == {2, 3}
+
+
+def test_republish_with_nothing_publishable(spark, tmp_path):
+    base = write_tables(spark, str(tmp_path / "t"), {"mq_messages": [message(1, "addr_in", None)]})
+    out = messages.republish_topic(spark, base, publish_root=str(tmp_path / "pub"))
+    assert out.count() == 0 and out.columns == ["msg_id", "topic", "tag", "key", "body"]
