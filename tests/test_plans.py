@@ -37,3 +37,14 @@ def test_topic_filter_and_projection_reach_the_scan(spark, sf001):
 def test_replay_removal_is_a_hash_aggregate(spark, sf001):
     plan = _plan(messages.topic_hourly_stats(spark, sf001))
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_only_the_product_jobs_plan_a_product(spark, sf001):
+    from millrace.plans import edits as ed, messages as ms
+
+    products = {ed.edit_cross_weighted, ms.group_topic_grid}
+    for job in [*JVM_JOBS, ed.edit_cross_weighted, ms.group_topic_grid, inspection.inspection_event_full,
+                inspection.inspection_event_cogroup, messages.consumer_start_offsets, profiles.profile_keyed_get]:
+        plan = _plan(job(spark, sf001))
+        has_product = "CartesianProduct" in plan or "NestedLoopJoin" in plan
+        assert has_product == (job in products), job.__name__
