@@ -112,3 +112,19 @@ def test_address_province(spark, base, tmp_out):
     got = {(r.msg_id, r.out_topic, r.out_tag, bytes(r.out_key), bytes(r.out_body))
            for r in jobs.address_province(spark, base, root=f"{tmp_out}/job").collect()}
     assert got == want
+
+
+def test_sorted_export_round_trips(spark, base, tmp_out):
+    from millrace.sources.files import INSPECTION_SCHEMA
+
+    target = f"{tmp_out}/export"
+    placed = inspection.inspection_sorted_export(spark, base, target=target)
+    back = (spark.read.schema(INSPECTION_SCHEMA).option("quote", '"').option("escape", '"')
+            .option("nullValue", "\u0000").option("emptyValue", "").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(target))
+    parsed = inspection.inspections(spark, base).select("id", "wafer_id", "path", "state")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, parsed.collect()))
+    ids = [r.id for r in placed.orderBy("pos").collect()]
+    assert ids == sorted(ids, reverse=True)
+    import glob
+    assert len(glob.glob(f"{target}/*.csv")) == 1

@@ -59,12 +59,12 @@ def test_read_blobs_takes_one_extension_without_recursion(spark, tmp_out):
 
 
 def test_writers_round_trip(spark, tmp_out):
-    rows = spark.createDataFrame([(1, 'say "hi", then go', None), (2, "plain", "v")], "id int, a string, b string")
+    rows = spark.createDataFrame([(1, 'say "hi", then go', None), (2, "plain", " v ")], "id int, a string, b string")
     write_csv(rows.orderBy("id"), f"{tmp_out}/csv", single_file=True)
     files = [f for f in os.listdir(f"{tmp_out}/csv") if f.endswith(".csv")]
     assert len(files) == 1
     with open(f"{tmp_out}/csv/{files[0]}") as f:
-        assert f.read().splitlines() == ['1,"say ""hi"", then go",', "2,plain,v"]
+        assert f.read().splitlines() == ['1,"say ""hi"", then go",', "2,plain, v "]
     write_kv_text(rows, "a", "id", f"{tmp_out}/kv")
     assert sorted(r.value for r in spark.read.text(f"{tmp_out}/kv").collect()) == ['plain\t2', 'say "hi", then go\t1']
     write_text(rows.select(F.col("id").cast("string")), f"{tmp_out}/txt")
