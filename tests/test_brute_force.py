@@ -128,3 +128,18 @@ def test_sorted_export_round_trips(spark, base, tmp_out):
     assert ids == sorted(ids, reverse=True)
     import glob
     assert len(glob.glob(f"{target}/*.csv")) == 1
+
+
+def test_text_outputs_round_trip(spark, base, tmp_out):
+    from millrace.plans import logs, ticks
+
+    seq = ticks.sequence_to_text(spark, base, target=f"{tmp_out}/seq")
+    written = sorted(int(r.value) for r in spark.read.text(f"{tmp_out}/seq").collect())
+    assert written == list(range(0, _count(base, "tick_lines") + 1)) == sorted(r.value for r in seq.collect())
+    pairs = logs.log_line_constant_count(spark, base, target=f"{tmp_out}/kv")
+    text = spark.read.option("lineSep", "\n").text(f"{tmp_out}/kv").collect()
+    assert sorted(r.value for r in text) == sorted(f"{r.line}\t100" for r in pairs.collect())
+
+
+def _count(base, name):
+    return pq.read_table(f"{base}/{name}.parquet").num_rows
