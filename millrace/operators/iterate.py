@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import frozen
+from millrace.session import frozen, stored
 
 
 class RoundLimitReached(RuntimeError):
@@ -83,31 +83,32 @@ def iterate_delta(
     return sol
 
 
-def min_label_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
-    """Connected components of a bipartite graph by min-label propagation over ``dst`` labels.
+def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 60) -> DataFrame:
+    """Connected components by alternating star contraction; returns ``(node, component)``, the smallest node.
 
-    Every ``dst`` node starts labelled with itself; each round a ``src`` node takes the smallest label of its
-    ``dst`` neighbours and each ``dst`` node the smallest label of its ``src`` neighbours. Only nodes whose label
-    changed are propagated further (a workset), and the loop ends when a round changes nothing. Reaching
-    ``max_rounds`` first raises :class:`RoundLimitReached`. Returns ``(side, node, label)`` for both sides.
+    Every round links each node's larger neighbours to its smallest neighbour, then does the same with the smaller
+    ones, until every component is one star around its smallest node. Rounds grow with the logarithm of the longest
+    path, not with its length. A hub's neighbours are never gathered: its smallest one comes from a partial
+    aggregation and is joined back, and adaptive execution splits a hub's rows in that join. Self-links keep a lone
+    node in the result; links with a null end are ignored. :class:`RoundLimitReached` is raised if ``max_rounds`` do
+    not suffice.
     """
-    e = frozen(edges.select(F.col(src).alias("s"), F.col(dst).alias("d")).distinct())
-    labels = frozen(e.select("d").distinct().withColumn("label", F.col("d")))
-    changed = labels
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    alone = links.where("a = b").select("a")
+    stars, seen = links.where("a > b"), None
     for _ in range(max_rounds):
-        # Sources touched by a changed label take the smallest label among their changed neighbours.
-        src_best = e.join(changed, "d").groupBy("s").agg(F.min("label").alias("label"))
-        # Those labels flow to every neighbour of the touched sources.
-        offers = e.join(src_best, "s").groupBy("d").agg(F.min("label").alias("offer"))
-        improved = frozen(
-            labels.join(offers, "d").where(F.col("offer") < F.col("label")).select("d", F.col("offer").alias("label"))
-        )
-        if improved.isEmpty():
-            src_labels = e.join(labels, "d").groupBy("s").agg(F.min("label").alias("label"))
-            return src_labels.select(F.lit("src").alias("side"), F.col("s").alias("node"), "label").unionByName(
-                labels.select(F.lit("dst").alias("side"), F.col("d").alias("node"), "label")
-            )
-        labels = frozen(labels.join(improved.withColumnRenamed("label", "new"), "d", "left").select(
-            "d", F.coalesce("new", "label").alias("label")))
-        changed = improved
-    raise RoundLimitReached(f"labels still changing after {max_rounds} rounds")
+        both = stars.union(stars.select("b", "a"))
+        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
+        stars = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
+        stars = stars.distinct()
+        lowest = stars.groupBy("a").agg(F.min("b").alias("low"))
+        stars = stored(
+            stars.join(lowest, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+            .union(lowest).distinct(), "stars")
+        now = stars.agg(F.count("*"), F.expr("sum(cast(xxhash64(a, b) AS decimal(38, 0)))")).first()
+        if now == seen:
+            rest = alone.join(stars.select("a").union(stars.select("b")), "a", "left_anti")
+            return stars.union(stars.select("b", "b").distinct()).union(rest.select("a", "a")).toDF("node", "component")
+        seen = now
+    raise RoundLimitReached(f"components still changing after {max_rounds} rounds")

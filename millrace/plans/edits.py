@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.text import format_record
-from millrace.operators.iterate import min_label_components
+from millrace.operators.iterate import connected_components
 from millrace.operators.ordering import global_positions, positions_within_groups, unique_ids
 from millrace.operators.relational import checked_broadcast, cross_product
 from millrace.session import table
@@ -98,22 +98,20 @@ def stamp_processing_time(spark: SparkSession, base: str) -> DataFrame:
     return edits_raw(spark, base).select("edit_seq", F.current_timestamp().alias("stamped_at"))
 
 
-def edit_graph_components(spark: SparkSession, base: str, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the editor-title graph, each labelled by its smallest title."""
-    e = edits_raw(spark, base).select("user", "title")
-    links = e.where(F.col("user").isNotNull())
-    comps = min_label_components(links, "user", "title", max_rounds)
-    titled = comps.select(
-        F.when(F.col("side") == "src", F.lit("user")).otherwise(F.lit("title")).alias("node_kind"),
-        "node", F.col("label").alias("component_title"),
-    )
-    lone = (
-        e.select("title").distinct()
-        .join(links.select("title").distinct(), "title", "left_anti")
-        .select(F.lit("title").alias("node_kind"), F.col("title").alias("node"),
-                F.col("title").alias("component_title"))
+def edit_graph_components(spark: SparkSession, base: str, max_rounds: int = 60) -> DataFrame:
+    """Connected components of the editor-title graph, each labelled by its smallest title.
+
+    Nodes are texts with their kind in front: ``0`` for titles and ``1`` for editors, so a title is always the
+    smallest node of its component. A title links to itself, which keeps titles that only unnamed editors touched.
+    """
+    e = edits_raw(spark, base).select("user", "title").where(F.col("title").isNotNull())
+    title = F.concat(F.lit("0"), "title")
+    links = e.select(F.coalesce(F.concat(F.lit("1"), "user"), title).alias("node"), title.alias("other"))
+    found = connected_components(links, "node", "other", max_rounds)
+    return found.select(
+        F.when(F.col("node").startswith("1"), "user").otherwise("title").alias("node_kind"),
+        F.expr("substring(node, 2)").alias("node"), F.expr("substring(component, 2)").alias("component_title"),
     )
-    return titled.unionByName(lone)
 
 
 RATING_SCHEMA = T.StructType([

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's checkpoint folder). When neither is set, a
-    folder under the warehouse directory is used, which on a cluster is shared storage, never a machine-local
-    temporary folder.
+    folder under the warehouse directory is used. On a cluster that folder must be shared storage too: a warehouse on
+    the local disk is refused there, because other machines could not read what one of them wrote.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -75,6 +76,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", sc.master) and re.match(r"file:|/|(?![a-z0-9+.-]+:)", warehouse):
+            raise ValueError(f"set spark.checkpoint.dir to a shared folder: {warehouse} is local to one machine")
         configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
@@ -95,6 +98,17 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint, but keeps the columnar layout, so later steps read only what they use, and
+    computes ``df`` once.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session) for functions that run in them.
 
