@@ -123,7 +123,7 @@ def fences(groups: DataFrame) -> DataFrame:
 
 def judged(rows: DataFrame) -> DataFrame:
     """``rows`` of :func:`measured` with ``kept``: whether the base rules and the fences of the group are met."""
-    limits = fences(sketches(rows))
+    limits = stored(fences(sketches(rows)), "fences")  # its size is known then, so Spark needn't shuffle the documents
     inside = reduce(Column.__and__, [F.col(f"ratios.{name}") <= F.col(f"fence.{name}") for name in LEAST_SPREAD])
     same = rows["lang"].eqNullSafe(limits["group.lang"]) & rows["source"].eqNullSafe(limits["group.source"])
     return rows.join(limits, same, "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
