@@ -153,7 +153,7 @@ def mix(rows: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: int =
         "id", "source", (F.col("base") + F.col("own")).alias("block"),
         F.greatest(F.lit(0), F.col("own") * block_words - F.col("at")).alias("start"),
         F.least("size", (F.col("own") + 1) * block_words - F.col("at")).alias("end"))
-    drawn = uses(spark, sources, seed, most_passes, shard_slots)
+    drawn = uses(spark, sources, seed, most_passes, shard_slots).hint("merge")  # grows with the corpus: never broadcast
     pieces = pieces.join(drawn, ["source", "block"], "left").groupBy("id").agg(F.sort_array(F.collect_list(F.struct(
         "start", (F.col("end") - F.col("start")).alias("n"), F.coalesce("uses", F.lit(0)).alias("uses")))).alias("pieces"))
     return pieces, sources
