@@ -174,7 +174,7 @@ def read_ids(files: DataFrame, key_type: str = "long", with_ids: bool = True) ->
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c) for c in zip(*rows)], [c.split()[0] for c in schema.split(", ")])
 
-    return placed.repartition("file").mapInArrow(task, schema)
+    return placed.repartition(files.count() or 1, "file").mapInArrow(task, schema)
 
 
 def encoded_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -111,7 +111,7 @@ def uses(spark: SparkSession, sources: list[Source], seed: int, most_passes: int
     before = Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     drawn = spark.range(math.ceil(total / shard_slots)).mapInArrow(draw, "shard long, source int, slots long")
     placed = drawn.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0))).where("slots > 0")
-    taken = placed.repartition("shard", "source").mapInArrow(take, "source int, block long")
+    taken = placed.repartition(min(10_000, math.ceil(total / shard_slots)), "shard").mapInArrow(take, "source int, block long")
     return taken.groupBy("source", "block").agg(F.count("*").alias("uses"))
 
 

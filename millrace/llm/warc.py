@@ -147,7 +147,7 @@ def read_archives(files: DataFrame, payloads: bool = True) -> DataFrame:
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=pa.schema(fields))
 
-    return files.select("file").repartition("file").mapInArrow(task, schema)
+    return files.select("file").repartition(files.count() or 1, "file").mapInArrow(task, schema)
 
 
 def number(value: str | None) -> int | None:
