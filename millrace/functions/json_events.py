@@ -32,12 +32,15 @@ _ELEMENT = "array<struct<" + ", ".join(f"`{src}`: variant" for src, _, _ in WAFE
 def parse_event_array(text: Column) -> Column:
     """The array of event objects, or null unless the text is a JSON array whose elements are all objects.
 
-    Spark's JSON reader wraps a lone object into an array, so the text must start with ``[``.
+    Spark's JSON reader wraps a lone object into an array, so the text must start with ``[``. It also stops at the end
+    of the array and ignores what follows; put into an array with a zero behind it, only sound text gives two elements.
     """
     parsed = F.from_json(text, _ELEMENT)
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    outer = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", strict)
     is_array = text.rlike(r"^[ \t\r\n]*\[")
     all_objects = F.coalesce(F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
-    return F.when(is_array & all_objects, parsed)
+    return F.when(is_array & all_objects & F.coalesce(F.size(outer) == 2, F.lit(False)), parsed)
 
 
 def event_columns(elem: Column) -> list[Column]:

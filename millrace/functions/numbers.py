@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def strict_integer_text(c: Column, signs: str = "+-") -> Column:
     """True when ``c`` is an optional sign from ``signs`` followed only by ASCII digits (no spaces)."""
     sign = f"[{signs}]?" if signs else ""
-    return F.coalesce(c.rlike(f"^{sign}[0-9]+$"), F.lit(False))
+    return F.coalesce(c.rlike(f"^{sign}[0-9]+\\z"), F.lit(False))
 
 
 def parse_int32(c: Column, signs: str = "+-") -> Column:

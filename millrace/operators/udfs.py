@@ -7,8 +7,6 @@ Column expressions come first; these forms are for logic that expressions cannot
 - :func:`map_partitions`  a function over each hash partition's rows.
 - :func:`visit_groups`    each group's rows in a sort order, in contiguous chunks with their position, so a group of
                           any size is never held by one task.
-- :func:`map_groups`      a whole group at once, for groups with a checked size bound.
-- :func:`map_cogroups`    two groups sharing a key, with the same bound check.
 - :func:`aggregate`       create / add / merge / result aggregates, combined per partition before the shuffle.
 """
 
@@ -24,10 +22,6 @@ from pyspark.sql import types as T
 from millrace.operators.ordering import positions_within_groups
 
 
-class GroupTooLarge(RuntimeError):
-    """Raised when a whole-group function would receive a group above its size bound."""
-
-
 def map_values(fn: Callable[..., pd.Series], return_type: T.DataType | str, *cols: Column | str) -> Column:
     """A column computed by ``fn`` from pandas Series of ``cols`` (batch at a time)."""
     return F.pandas_udf(fn, return_type)(*cols)
@@ -66,59 +60,6 @@ def visit_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return flat_map(ranked.orderBy(*keys, pos), fn, schema)
 
 
-def check_group_bound(df: DataFrame, keys: Sequence[str], max_rows: int) -> None:
-    """Raise :class:`GroupTooLarge` if any group of ``keys`` has more than ``max_rows`` rows."""
-    biggest = df.groupBy(*keys).count().agg(F.max("count").alias("m")).first()["m"]
-    if biggest is not None and biggest > max_rows:
-        raise GroupTooLarge(f"a group of {keys} has {biggest} rows, above the bound of {max_rows}")
-
-
-def _group_ids(frame: pd.DataFrame, keys: Sequence[str]) -> pd.Series:
-    """Consecutive-run ids of ``keys`` in a key-sorted frame (nulls compare equal to each other)."""
-    k = frame[list(keys)].astype(object).where(frame[list(keys)].notna(), "\0null")
-    changed = (k != k.shift()).any(axis=1)
-    return changed.cumsum()
-
-
-def map_groups(df: DataFrame, keys: Sequence[str], fn: Callable[[pd.DataFrame], pd.DataFrame],
-               schema: T.StructType | str, max_rows: int = 1_000_000) -> DataFrame:
-    """``fn`` over each whole group, after checking that no group exceeds ``max_rows``.
-
-    Rows are hash-partitioned and sorted by ``keys``; each task walks its Arrow batches, hands every complete group
-    to ``fn`` and carries a group that continues into the next batch. Many small groups therefore cost one Python
-    call each instead of one Arrow exchange each.
-    """
-    check_group_bound(df, keys, max_rows)
-    names = schema.fieldNames() if isinstance(schema, T.StructType) else None
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for b in batches:
-            if carry is not None:
-                b = pd.concat([carry, b], ignore_index=True)
-            ids = _group_ids(b, keys)
-            last = ids == ids.iloc[-1]
-            carry = b[last]
-            done = b[~last]
-            if len(done):
-                yield pd.concat([fn(g) for _, g in done.groupby(ids[~last], sort=False)], ignore_index=True)
-        if carry is not None and len(carry):
-            yield fn(carry.reset_index(drop=True))
-
-    placed = df.repartition(*keys).sortWithinPartitions(*keys)
-    out = placed.mapInPandas(run, schema)
-    return out.select(*names) if names else out
-
-
-def map_cogroups(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                 fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame], schema: T.StructType | str,
-                 max_rows: int = 1_000_000) -> DataFrame:
-    """``fn(left_group, right_group)`` for each key on either side, after checking both sides' group sizes."""
-    check_group_bound(left, keys, max_rows)
-    check_group_bound(right, keys, max_rows)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
-
-
 def aggregate(
     df: DataFrame,
     keys: Sequence[str],

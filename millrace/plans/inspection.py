@@ -187,11 +187,19 @@ def inspection_event_right(spark: SparkSession, base: str) -> DataFrame:
 
 
 def inspection_event_full(spark: SparkSession, base: str) -> DataFrame:
-    """Full outer join on wafer id; ``wafer_id`` is the non-null side's."""
+    """Full outer join on wafer id; ``wafer_id`` is the non-null side's.
+
+    Rows without a wafer id match nothing. They are added after the join, which would send them all to one task.
+    """
     left = inspections(spark, base).select(F.col("wafer_id").alias("l_wafer"), "line_id")
     right = wafer_events(spark, base).select(F.col("wafer_id").alias("r_wafer"), "msg_id", "elem_pos")
-    j = left.join(right, left["l_wafer"] == right["r_wafer"], "full")
-    return j.select(F.coalesce("l_wafer", "r_wafer").alias("wafer_id"), "line_id", "msg_id", "elem_pos")
+    known_left, known_right = left.where("l_wafer IS NOT NULL"), right.where("r_wafer IS NOT NULL")
+    joined = known_left.join(known_right, F.col("l_wafer") == F.col("r_wafer"), "full").withColumn(
+        "wafer_id", F.coalesce("l_wafer", "r_wafer")).drop("l_wafer", "r_wafer")
+    for side, name in ((left, "l_wafer"), (right, "r_wafer")):
+        alone = side.where(F.col(name).isNull()).withColumnRenamed(name, "wafer_id")
+        joined = joined.unionByName(alone, allowMissingColumns=True)
+    return joined.select("wafer_id", "line_id", "msg_id", "elem_pos")
 
 
 def inspection_event_cogroup(spark: SparkSession, base: str) -> DataFrame:

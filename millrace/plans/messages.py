@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -83,14 +85,13 @@ def top_message_keys(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def topic_hourly_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per topic and UTC hour of arrival: messages, distinct keys, null bodies, largest store delay in ms."""
-    msgs = mq.one_per_message(
-        messages(spark, base).select("msg_id", "topic", "msg_key", "body", "born_ts", "store_ts")
-    )
+    msgs = mq.one_per_message(messages(spark, base).select(
+        "msg_id", "topic", "msg_key", F.col("body").isNull().alias("no_body"), "born_ts", "store_ts"))
     delay_ms = F.expr("(unix_micros(store_ts) - unix_micros(born_ts)) div 1000")
     return msgs.groupBy("topic", F.date_trunc("hour", "store_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.countDistinct("msg_key").alias("n_keys"),
-        F.count(F.when(F.col("body").isNull(), 1)).alias("n_null_body"),
+        F.count_if("no_body").alias("n_null_body"),
         F.max(delay_ms).alias("max_delay_ms"),
     )
 
@@ -115,23 +116,26 @@ def republish_rows(spark: SparkSession, base: str, source: str, target: str) ->
 
 
 def republish_topic(spark: SparkSession, base: str, source: str = "addr_in", target: str = "addr_out",
-                    publish_root: str | None = None) -> DataFrame:
+                    publish_root: str | None = None, run_id: str | None = None) -> DataFrame:
     """Outgoing messages for ``target`` built from ``source``: empty tag/key defaults, null bodies rejected.
 
-    The messages are published under ``publish_root`` (one folder per topic, a fresh root by default) and the
-    published rows are returned; rejected messages are written beside them under ``_rejects``.
+    Each run publishes under a folder of its own in ``publish_root`` (a fresh root by default), by topic, with the
+    rejected messages beside them under ``rejects``; its rows are returned. A run that is retried under the same
+    ``run_id`` is published once: if it was complete it is read back, if not the messages are written again and one
+    row for each is read.
     """
     rows = republish_rows(spark, base, source, target).persist()
-    root = (publish_root or scratch_path(spark, "published")).rstrip("/")
-    rows.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT).write.mode("errorifexists").parquet(
-        f"{root}/_rejects")
+    root = f"{(publish_root or scratch_path(spark, 'published')).rstrip('/')}/run={run_id or uuid.uuid4().hex}"
     out = accepted(rows).select(
         "msg_id", F.col("out_topic").alias("topic"), F.col("out_tag").alias("tag"),
         F.col("out_key").alias("key"), F.col("out_body").alias("body"),
     )
-    out.write.mode("append").partitionBy("topic").parquet(f"{root}/topics")
+    if not _exists(spark, f"{root}/topics/_SUCCESS"):
+        rows.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT).write.mode("overwrite").parquet(f"{root}/rejects")
+        out.write.mode("append").partitionBy("topic").parquet(f"{root}/topics")
     rows.unpersist()
     published = spark.read.schema(out.schema).parquet(f"{root}/topics").where(F.col("topic") == target)
+    published = published.dropDuplicates(["msg_id"]) if run_id else published
     return published.select("msg_id", "topic", "tag", "key", "body")
 
 
@@ -158,14 +162,16 @@ def delayed_delivery(spark: SparkSession, base: str, after=None, as_of=None,
                      schedule_path: str | None = None) -> DataFrame:
     """Messages that fall due in ``(after, as_of]`` (open bounds when None).
 
-    Every message is first persisted with its delivery time (``schedule_path``, written when absent), so a message
-    not yet due is kept for a later range instead of being filtered away; successive ranges then return each
-    message exactly once.
+    Every run first adds the messages that are not yet in the schedule (``schedule_path``) with their delivery times. A
+    message not yet due is thus kept for a later range instead of being filtered away, and successive ranges return
+    each message exactly once. Messages that an interrupted run left out are added by the next.
     """
     path = schedule_path or scratch_path(spark, "delivery-schedule")
-    if not _exists(spark, path):
-        delivery_schedule(spark, base).write.parquet(path)
-    return mq.due_between(spark.read.parquet(path), after, as_of).select(*DELAY_COLUMNS)
+    rows = delivery_schedule(spark, base)
+    if _exists(spark, path):
+        rows = rows.join(spark.read.schema(rows.schema).parquet(path).select("msg_id"), "msg_id", "left_anti")
+    rows.select(*DELAY_COLUMNS).write.mode("append").parquet(path)
+    return mq.due_between(spark.read.schema(rows.schema).parquet(path), after, as_of).select(*DELAY_COLUMNS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -124,19 +124,27 @@ COGROUP_SCHEMA = T.StructType([
 ])
 
 
-def _inspect_with_events(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-    key = left["wafer_id"].iloc[0] if len(left) else right["wafer_id"].iloc[0]
-    failed = int(left["state"].fillna("").str.startswith("false-").sum()) if len(left) else 0
-    devices = ",".join(sorted({d for d in right["device_name"].dropna()})) if len(right) else ""
-    return pd.DataFrame([(key, len(left), failed, len(right), devices)], columns=COGROUP_SCHEMA.fieldNames())
+COGROUP_ACC = T.StructType([T.StructField(n, T.LongType()) for n in ("n_inspections", "n_failed", "n_events")]
+                           + [T.StructField("devices", T.ArrayType(T.StringType()))])
 
 
-def udf_cogroup(spark: SparkSession, base: str, max_group_rows: int = 1_000_000) -> DataFrame:
-    """A user function over the inspection lines and wafer events sharing a wafer id."""
+def udf_cogroup(spark: SparkSession, base: str) -> DataFrame:
+    """A user aggregate over the inspection lines and wafer events sharing a wafer id, folded batch by batch."""
     ship_package(spark)
-    left = insp.inspections(spark, base).select("wafer_id", "state")
-    right = insp.wafer_events(spark, base).where(F.col("wafer_id").isNotNull()).select("wafer_id", "device_name")
-    return udfs.map_cogroups(left, right, ["wafer_id"], _inspect_with_events, COGROUP_SCHEMA, max_group_rows)
+    left = insp.inspections(spark, base).select("wafer_id", F.lit(True).alias("inspected"), "state")
+    right = insp.wafer_events(spark, base).where(F.col("wafer_id").isNotNull()).select(
+        "wafer_id", F.lit(False).alias("inspected"), "device_name")
+
+    def add(acc, g):
+        lines, events = g[g["inspected"]], g[~g["inspected"]]
+        return merge(acc, (len(lines), int(lines["state"].fillna("").str.startswith("false-").sum()), len(events),
+                           events["device_name"].dropna().unique()))
+
+    def merge(a, b):
+        return a[0] + b[0], a[1] + b[1], a[2] + b[2], sorted({*a[3], *b[3]})
+
+    return udfs.aggregate(left.unionByName(right, allowMissingColumns=True), ["wafer_id"], lambda: (0, 0, 0, []), add,
+                          merge, lambda a: (*a[:3], ",".join(a[3])), COGROUP_ACC, COGROUP_SCHEMA)
 
 
 EDIT_ACC = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType())])
@@ -179,18 +187,28 @@ WINDOW_SCHEMA = T.StructType([
 ])
 
 
-def _describe_window(g: pd.DataFrame) -> pd.DataFrame:
-    g = g.sort_values(["event_ms", "arrival_seq"])
-    first = g.iloc[0]
-    members = ",".join(str(s) for s in g["arrival_seq"])
-    return pd.DataFrame([(first["topic"], int(first["window_start_ms"]), int(first["window_end_ms"]), len(g), members)],
-                        columns=WINDOW_SCHEMA.fieldNames())
+WINDOW_ACC = T.StructType([T.StructField("window_end_ms", T.LongType()),
+                          T.StructField("times", T.ArrayType(T.LongType())),
+                          T.StructField("members", T.ArrayType(T.LongType()))])
+
 
+def udf_window(spark: SparkSession, base: str) -> DataFrame:
+    """A user aggregate over each topic's sliding-window bounds and final members, folded batch by batch.
 
-def udf_window(spark: SparkSession, base: str, max_window_rows: int = 1_000_000) -> DataFrame:
-    """A user function over each topic's sliding-window bounds and final members (windows span 3 s of event
-    time, so each group is small; the bound is checked)."""
+    The result lists a window's members, so it is as long as the window; nothing else is held for it.
+    """
     ship_package(spark)
     pairs = tk.tick_pairs(spark, base).where(F.col("status") != "dropped").select(
         "topic", "window_start_ms", "window_end_ms", "arrival_seq", "event_ms")
-    return udfs.map_groups(pairs, ["topic", "window_start_ms"], _describe_window, WINDOW_SCHEMA, max_window_rows)
+
+    def add(acc, g):
+        return merge(acc, (int(g["window_end_ms"].iloc[0]), g["event_ms"], g["arrival_seq"]))
+
+    def merge(a, b):
+        return max(a[0], b[0]), [*a[1], *b[1]], [*a[2], *b[2]]
+
+    def result(acc):
+        return acc[0], len(acc[2]), ",".join(str(seq) for _, seq in sorted(zip(acc[1], acc[2])))
+
+    return udfs.aggregate(pairs, ["topic", "window_start_ms"], lambda: (0, [], []), add, merge, result, WINDOW_ACC,
+                          WINDOW_SCHEMA)

@@ -222,7 +222,7 @@ def tick_time_buckets(spark: SparkSession, base: str, root: str | None = None) -
 
 # --- wafer event ingest ---------------------------------------------------------------------------------------------
 
-SEEN_SCHEMA = T.StructType([T.StructField("correlation_id", T.StringType())])
+SEEN_SCHEMA = T.StructType([T.StructField("delivery", T.StringType())])
 WAFER_EVENT_SCHEMA = T.StructType(
     [T.StructField("correlation_id", T.StringType()), T.StructField("msg_id", T.LongType()),
      T.StructField("elem_pos", T.IntegerType()), T.StructField("f_wafer_id", T.LongType())]
@@ -237,7 +237,9 @@ def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None,
     wafer event table; non-array bodies are set aside.
 
     Within a batch the first delivery (smallest store time, then msg_id) of each correlation id wins; ids already
-    ingested by earlier batches are skipped, so later redeliveries never add rows.
+    ingested by earlier batches are skipped, so later redeliveries never add rows. Messages without a correlation id
+    are known by their msg_id. Across batches the smallest store time wins only if files arrive in store order, as a
+    broker log does.
     """
     out = _root(spark, root, "wafer-events")
     msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == "wafer_evt").select(
@@ -246,15 +248,13 @@ def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None,
 
     def step(batch: DataFrame, batch_id: int) -> None:
         seen = read_batches(spark, f"{out}/_seen", SEEN_SCHEMA).where(F.col(BATCH) < batch_id).select(
-            "correlation_id")
-        firsts = insp.first_deliveries(batch)
-        # Rows without a correlation id never match an earlier id, so the anti join keeps them.
-        fresh = firsts.join(seen, "correlation_id", "left_anti")
+            "delivery")
+        delivery = F.coalesce(F.concat(F.lit("c"), "correlation_id"), F.concat(F.lit("m"), "msg_id"))
+        fresh = insp.first_deliveries(batch).withColumn("delivery", delivery).join(seen, "delivery", "left_anti")
         decoded = insp.decode_wafer_events(fresh).persist()
         write_batch(decoded.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT), f"{out}/rejects", batch_id)
         write_batch(insp.explode_wafer_events(decoded).select(*insp.WAFER_EVENT_COLUMNS), f"{out}/events", batch_id)
-        write_batch(decoded.where(F.col("correlation_id").isNotNull()).select("correlation_id"), f"{out}/_seen",
-                    batch_id)
+        write_batch(decoded.select(delivery.alias("delivery")), f"{out}/_seen", batch_id)
         decoded.unpersist()
 
     for_each_batch(msgs, step, f"{out}/_checkpoint")
@@ -270,6 +270,13 @@ OUT_MESSAGE_SCHEMA = T.StructType([
 ])
 
 
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("broker", T.StringType()),
+    T.StructField("queue_id", T.IntegerType()), T.StructField("next_offset", T.LongType()),
+    T.StructField("group_id", T.StringType()),
+])
+
+
 def _province_messages(batch: DataFrame, out_topic: str) -> DataFrame:
     """Consumed address messages to outgoing ``(id, province)`` messages; null bodies get a reject reason."""
     decoded = mq.decode_kv(batch, "id", "address")
@@ -282,24 +289,40 @@ def _province_messages(batch: DataFrame, out_topic: str) -> DataFrame:
 def address_province(spark: SparkSession, base: str, root: str | None = None, group_id: str = "addr-consumer",
                      topic: str = "addr_in", out_topic: str = "addr_out", policy: str = "earliest") -> DataFrame:
     """Consume the address topic from the group's start offsets, keep the id and the last address token as
-    province, and publish to ``out_topic``; consumed offsets are committed per queue after each batch.
+    province, and publish to ``out_topic``; consumed offsets are committed per queue once a batch is complete.
 
-    Null bodies are set aside. The stream's checkpoint makes a restart continue after the last committed batch.
+    Null bodies are set aside. The start offsets are worked out on the first run and kept under ``root``; restarts use
+    them again and go on after the last complete batch, so messages that arrive between two runs are not skipped. A
+    batch's offsets are published when the next batch begins or the run ends, never before its checkpoint.
     """
     out = _root(spark, root, "address-province")
-    starts = mq.start_offsets(message_table(spark, base).select(*mq.QUEUE, "queue_offset", "born_ts"),
-                              offsets_table(spark, base), group_id, topic, policy)
+    now = mq.start_offsets(message_table(spark, base).select(*mq.QUEUE, "queue_offset", "born_ts"),
+                           offsets_table(spark, base), group_id, topic, policy)
+    if read_batches(spark, f"{out}/_starts", now.schema).isEmpty():
+        write_batch(now, f"{out}/_starts", 0)
+    starts = read_batches(spark, f"{out}/_starts", now.schema).drop(BATCH)
     stream = table_stream(spark, base, "mq_messages").where(F.col("topic") == topic)
     consumed = mq.from_start_offsets(stream, starts).dropDuplicates(["msg_id"])
 
+    def publish_offsets(done: int | None = None) -> None:
+        waiting = read_batches(spark, f"{out}/_consumed", COMMIT_SCHEMA)
+        waiting = waiting if done is None else waiting.where(F.col(BATCH) < done)
+        last = waiting.agg(F.max(BATCH)).first()[0]
+        if last is not None:
+            write_batch(waiting.where(F.col(BATCH) == last).drop(BATCH), f"{out}/commits", last)
+
     def step(batch: DataFrame, batch_id: int) -> None:
+        publish_offsets(batch_id)
+        batch = batch.persist()
         rows = _province_messages(batch, out_topic).persist()
         write_batch(rows.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT), f"{out}/rejects", batch_id)
         write_batch(accepted(rows).select(*OUT_MESSAGE_SCHEMA.fieldNames()), f"{out}/topic={out_topic}", batch_id)
-        write_batch(mq.committed_offsets(batch).withColumn("group_id", F.lit(group_id)), f"{out}/commits", batch_id)
+        write_batch(mq.committed_offsets(batch).withColumn("group_id", F.lit(group_id)), f"{out}/_consumed", batch_id)
         rows.unpersist()
+        batch.unpersist()
 
     for_each_batch(consumed, step, f"{out}/_checkpoint")
+    publish_offsets()
     return read_batches(spark, f"{out}/topic={out_topic}", OUT_MESSAGE_SCHEMA).drop(BATCH)
 
 
