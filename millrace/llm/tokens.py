@@ -13,6 +13,8 @@ from millrace.llm.words import split_words
 
 #: Word encodings that a Python process remembers before it starts anew.
 REMEMBERED_WORDS = 400_000
+#: Marks behind a letter or digit, which most tokenizers split off before anything else.
+MARKS = "!#$%&*,.:;?"
 
 
 def tokenizer_json(path: str) -> str:
@@ -25,7 +27,8 @@ class Encoder:
     """Encodes many texts at once.
 
     A tokenizer that drops white space gives each word the same ids wherever it stands. It is then asked for each
-    distinct word once, which takes a fraction of the time.
+    distinct word once, which takes a fraction of the time. If it also splits letters from marks, a word with marks at
+    its end has the ids of both parts, and there are fewer different words.
     """
 
     def __init__(self, definition: str):
@@ -36,6 +39,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}
         a, b, both = self.ids(["a", "b", "\n a \t b "])
         self.by_word = both == a + b
+        self.by_part = self.by_word and all(
+            whole == part + marks for whole, part, marks in zip(*[iter(self.ids(
+                [t for m in MARKS for n in (1, 2, 3) for x in ("the", "é", "7") for t in (x + m * n, x, m * n)]))] * 3))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -61,14 +67,20 @@ class Encoder:
         _, sizes = self.vocabulary_ids(words.vocabulary.to_pylist())
         return np.diff(np.append(0, np.cumsum(sizes[words.codes]))[words.offsets])
 
+    def parts(self, word: str) -> tuple[str, ...]:
+        body = word.rstrip(MARKS) if self.by_part else word
+        return (body, word[len(body):]) if len(body) < len(word) and body[-1:].isalnum() else (word,)
+
     def vocabulary_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in words if w not in self.known]
+        known = self.known
+        parts = {w: self.parts(w) for w in words if w not in known}
+        new = [p for p in dict.fromkeys(p for pair in parts.values() for p in pair) if p not in known]
         for at in range(0, len(new), 10_000):
             some = new[at:at + 10_000]
-            self.known.update(zip(some, self.ids(some)))
-        each = [self.known[w] for w in words]
+            known.update(zip(some, self.ids(some)))
+        each = [known[w] if w in known else b"".join([known[p] for p in parts[w]]) for w in words]
         return np.frombuffer(b"".join(each), "<u4"), np.fromiter((len(x) // 4 for x in each), np.int64, len(each))
 
 

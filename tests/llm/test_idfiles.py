@@ -23,7 +23,7 @@ def tokenizer(name):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoder_equals_tokenizer(name):
     rng = random.Random(1)
-    signs = "aBcé'sS.,!<|> \n\t x1Σ́한漢\x85 "
+    signs = "aBcé'sS.,!*<|> \n\t x1²Ⅷ_Σ́한漢\x85 "
     texts = ODD + ["".join(rng.choice(signs) for _ in range(rng.randrange(60))) for _ in range(3000)]
     own, plain = Encoder(tokenizer_json(tokenizer(name))), Tokenizer.from_file(tokenizer(name))
     ids, counts = own.encode(pa.array(texts))
