@@ -74,10 +74,10 @@ def iterate_delta(
     for _ in range(max_rounds):
         if work.isEmpty():
             return sol
-        delta, work = step(sol, work)
-        delta = frozen(delta)
+        changed, following = step(sol, work)
+        delta = frozen(changed)
         sol = frozen(sol.join(delta.select(key), key, "left_anti").unionByName(delta))
-        work = frozen(work)
+        work = delta if following is changed else frozen(following)
     if not work.isEmpty() and fail_at_limit:
         raise RoundLimitReached(f"workset not empty after {max_rounds} rounds")
     return sol

@@ -248,3 +248,26 @@ def previous_in_order(
         .withColumn(name, F.when(prev.isNotNull() & same, prev.getField("_v")))
         .drop(PID, IDX, "_carry")
     )
+
+
+def latest_before(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str],
+                  marks: dict[str, Column]) -> DataFrame:
+    """Attach for every name in ``marks`` its latest non-null value among the earlier rows of the group in ``order``.
+
+    A group may span many partitions. What its earlier partitions know is carried over in a table with at most one row
+    per partition boundary, since only a group that crosses a boundary has something to carry.
+    """
+    slots = sorted_slots(df.withColumns({f"_mark_{n}": c for n, c in marks.items()}), [*groups, *_cols(order)])
+    pieces = slots.groupBy(PID, *groups).agg(*[
+        F.max_by(f"_mark_{n}", F.when(F.col(f"_mark_{n}").isNotNull(), F.col(IDX))).alias(f"_mark_{n}") for n in marks])
+    before = Window.partitionBy(*groups).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    carried = pieces.select(
+        F.col(PID).alias("_c_pid"), *[F.col(g).alias(f"_c_{g}") for g in groups], F.count("*").over(before).alias("_c_n"),
+        *[F.last(f"_mark_{n}", ignorenulls=True).over(before).alias(f"_carry_{n}") for n in marks]).where("_c_n > 0")
+    same = F.col(PID) == F.col("_c_pid")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
+    within = Window.partitionBy(PID, *groups).orderBy(IDX).rowsBetween(Window.unboundedPreceding, -1)
+    return slots.join(F.broadcast(carried), same, "left").withColumns({
+        n: F.coalesce(F.last(f"_mark_{n}", ignorenulls=True).over(within), F.col(f"_carry_{n}")) for n in marks
+    }).select(*df.columns, *marks)

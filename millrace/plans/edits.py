@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.text import format_record
-from millrace.operators.iterate import connected_components
-from millrace.operators.ordering import global_positions, positions_within_groups, unique_ids
+from millrace.operators.iterate import connected_components, iterate_delta
+from millrace.operators.ordering import (
+    global_positions, latest_before, positions_within_groups, previous_in_order, unique_ids,
+)
 from millrace.operators.relational import checked_broadcast, cross_product
-from millrace.session import table
+from millrace.session import stored, table
 
 
 def edits_raw(spark: SparkSession, base: str) -> DataFrame:
@@ -114,6 +116,45 @@ def edit_graph_components(spark: SparkSession, base: str, max_rounds: int = 60)
     )
 
 
+def sessions(rows: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Sessions of continuous work: an editor's edit more than ``gap`` after the one before it starts a new one.
+
+    Works for editors with any number of edits, since no step needs all edits of one editor in a task.
+    """
+    named = rows.where("user IS NOT NULL").select("edit_seq", "ts", "user", "title", "byte_diff").distinct()
+    order = ["ts", "edit_seq"]
+    placed = previous_in_order(named, ["user"], order, "ts", "before")
+    starts = F.when(F.col("before").isNull() | (F.col("ts") > F.col("before") + F.expr(f"INTERVAL {gap}")), F.col("ts"))
+    held = latest_before(placed.withColumn("start", starts), ["user"], order, {"since": F.col("start")})
+    return held.groupBy("user", F.coalesce("start", "since").alias("session_start")).agg(
+        F.max("ts").alias("session_end"), F.count("*").alias("n_edits"), F.countDistinct("title").alias("n_titles"),
+        F.coalesce(F.sum(F.col("byte_diff").cast("long")), F.lit(0)).alias("total_byte_diff"))
+
+
+def edit_graph_hops(spark: SparkSession, base: str, start: str = "MaintBot-7", max_rounds: int = 1000) -> DataFrame:
+    """Smallest number of links from editor ``start`` to every editor and title; null where no path leads.
+
+    A delta iteration: each round follows the links of the nodes reached in the round before, until it reaches no new
+    one. :class:`~millrace.operators.iterate.RoundLimitReached` is raised if ``max_rounds`` do not suffice.
+    """
+    e = edits_raw(spark, base).select("user", "title")
+    user, title = F.concat(F.lit("1"), "user"), F.concat(F.lit("0"), "title")
+    links = e.where("user IS NOT NULL AND title IS NOT NULL").select(user.alias("node"), title.alias("next")).distinct()
+    links = stored(links.union(links.select("next", "node")), "links")
+    nodes = e.select(F.explode(F.array(user, title)).alias("node")).where("node IS NOT NULL").distinct()
+    first = nodes.where(F.col("node") == F.lit("1" + start)).withColumn("hops", F.lit(0))
+
+    def follow(reached: DataFrame, edge: DataFrame) -> tuple[DataFrame, DataFrame]:
+        found = links.join(edge, "node").select(F.col("next").alias("node"), F.expr("hops + 1").alias("hops"))
+        new = found.distinct().join(reached, "node", "left_anti")
+        return new, new
+
+    hops = iterate_delta(first, first, "node", follow, max_rounds, fail_at_limit=True)
+    return nodes.join(hops, "node", "left").select(
+        F.when(F.col("node").startswith("1"), "user").otherwise("title").alias("node_kind"),
+        F.expr("substring(node, 2)").alias("node"), "hops")
+
+
 RATING_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("category_rank", T.IntegerType()),
@@ -194,3 +235,13 @@ FROM (SELECT "user", time_bucket(INTERVAL 5 SECOND, ts, TIMESTAMPTZ '1970-01-01
              CAST(coalesce(sum(byte_diff), 0) AS BIGINT) AS total_byte_diff
       FROM {_EDITS} WHERE "user" IS NOT NULL GROUP BY ALL)
 """
+
+EDIT_SESSIONS_SQL = f"""
+WITH e AS (SELECT *, lag(ts) OVER (PARTITION BY "user" ORDER BY ts, edit_seq) AS before
+           FROM {_EDITS} WHERE "user" IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE before IS NULL OR ts > before + INTERVAL 30 MINUTE)
+                    OVER (PARTITION BY "user" ORDER BY ts, edit_seq) AS no FROM e)
+SELECT "user", min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_edits,
+       count(DISTINCT title) AS n_titles, coalesce(sum(byte_diff), 0) AS total_byte_diff
+FROM s GROUP BY "user", no
+"""

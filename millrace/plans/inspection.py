@@ -68,8 +68,7 @@ def inspection_sorted_export(spark: SparkSession, base: str, target: str | None
     rows = inspections(spark, base)
     placed = global_positions(rows, [F.desc("id"), F.asc("line_id")], "pos")
     ordered = placed.select("pos", "line_id", "id", "wafer_id", "path", "state")
-    write_csv(ordered.orderBy("pos").select("id", "wafer_id", "path", "state"),
-              target or scratch_path(spark, "inspection-export"), single_file=True)
+    write_csv(ordered.drop("line_id"), target or scratch_path(spark, "inspection-export"), single_file=True, order="pos")
     return ordered
 
 
@@ -114,9 +113,9 @@ def decode_wafer_events(deliveries: DataFrame) -> DataFrame:
 
 def explode_wafer_events(decoded: DataFrame) -> DataFrame:
     good = decoded.where(F.col(REJECT).isNull())
-    exploded = good.select("correlation_id", "msg_id", F.posexplode("_events").alias("elem_pos", "_e"))
+    exploded = good.select("correlation_id", "msg_id", "store_ts", F.posexplode("_events").alias("elem_pos", "_e"))
     return exploded.select(
-        "correlation_id", "msg_id", F.col("elem_pos").cast("int"), *event_columns(F.col("_e"))
+        "correlation_id", "msg_id", "store_ts", F.col("elem_pos").cast("int"), *event_columns(F.col("_e"))
     )
 
 
@@ -228,7 +227,7 @@ def _unq(i: int) -> str:
             f"THEN replace(substr({f}, 2, length({f}) - 2), '\"\"', '\"') ELSE {f} END")
 
 
-_PARSED = f"""
+PARSED_INSPECTIONS_SQL = f"""
 SELECT line_id, file_name, line, ok, CASE WHEN ok THEN CAST(trim(id_text, ' ') AS INTEGER) END AS id,
        CASE WHEN ok THEN w END AS wafer_id, CASE WHEN ok THEN p END AS path, CASE WHEN ok THEN s END AS state
 FROM (SELECT *, t <> '' AND regexp_matches(t, '{_CSV_RE}')
@@ -239,7 +238,7 @@ FROM (SELECT *, t <> '' AND regexp_matches(t, '{_CSV_RE}')
 """
 
 INSPECTION_CSV_SQL_SQL = f"""
-SELECT line_id, file_name, id, wafer_id, path, state FROM ({_PARSED}) WHERE ok AND id IN (1, 2)
+SELECT line_id, file_name, id, wafer_id, path, state FROM ({PARSED_INSPECTIONS_SQL}) WHERE ok AND id IN (1, 2)
 """
 
 INSPECTION_PREFIX_COUNT_SQL = """
@@ -251,7 +250,7 @@ SELECT file_name, count(*) AS n_lines, count(*) FILTER (WHERE ok) AS n_rows,
        count(*) FILTER (WHERE ok AND starts_with(state, 'true-')) AS n_true,
        count(*) FILTER (WHERE ok AND starts_with(state, 'false-')) AS n_false,
        count(*) FILTER (WHERE NOT ok) AS n_malformed, count(*) - count(DISTINCT line) AS n_repeated
-FROM ({_PARSED}) GROUP BY file_name
+FROM ({PARSED_INSPECTIONS_SQL}) GROUP BY file_name
 """
 
 _FIRST_DELIVERIES = """
@@ -289,7 +288,7 @@ SELECT msg_id, elem_pos, coalesce(lot_id, 'wafer_unrouted') AS out_topic, coales
 FROM ({WAFER_EVENT_INGEST_SQL})
 """
 
-_LEFT = f"SELECT line_id, wafer_id, id, state FROM ({_PARSED}) WHERE ok"
+_LEFT = f"SELECT line_id, wafer_id, id, state FROM ({PARSED_INSPECTIONS_SQL}) WHERE ok"
 _RIGHT = f"SELECT wafer_id, msg_id, elem_pos, device_name, start_time FROM ({WAFER_EVENT_INGEST_SQL})"
 
 INSPECTION_EVENT_JOIN_SQL = f"""

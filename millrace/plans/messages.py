@@ -333,6 +333,23 @@ def message_sort_partition(spark: SparkSession, base: str, field: str = "store_t
     )
 
 
+def consumer_replay_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per queue and hour of storage: deliveries, and how many repeat an earlier message or correlation id.
+
+    Each correlation id (or message id, where there is none) has one first delivery; all others are repeats. So it is
+    enough to count deliveries and first deliveries, and both combine before their shuffles however often one id comes.
+    """
+    place = ["topic", "broker", "queue_id"]
+    rows = messages(spark, base).select(*place, "msg_id", "store_ts", "correlation_id")
+    firsts = rows.groupBy("correlation_id", F.expr("if(correlation_id IS NULL, msg_id, NULL)").alias("lone")).agg(
+        F.min(F.struct("store_ts", "msg_id", *place)).alias("first")).select("first.*")
+    counted = rows.select(*place, "store_ts", F.lit(1).alias("n"), F.lit(0).alias("first")).unionByName(
+        firsts.select(*place, "store_ts", F.lit(0).alias("n"), F.lit(1).alias("first")))
+    return counted.groupBy(*place, F.date_trunc("hour", "store_ts").alias("hour")).agg(
+        F.sum("n").alias("n_deliveries"), F.sum(F.expr("n - first")).alias("n_repeats"),
+    ).withColumn("repeat_share", F.expr("n_repeats / n_deliveries"))
+
+
 # --- reference SQL (DuckDB), used by the tests to check the jobs above ----------------------------------------------
 
 _MSGS = "(SELECT * FROM mq_messages QUALIFY row_number() OVER (PARTITION BY msg_id) = 1)"
@@ -424,3 +441,11 @@ WHERE queue_offset - prev > 1
 """
 
 MESSAGE_CUSTOM_PARTITION_SQL = "SELECT msg_id, queue_id, CAST(queue_id % 4 AS INTEGER) AS part_no FROM mq_messages"
+
+CONSUMER_REPLAY_RATE_SQL = """
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY coalesce('c' || correlation_id, 'm' || msg_id)
+                                        ORDER BY store_ts, msg_id) > 1 AS again FROM mq_messages)
+SELECT topic, broker, queue_id, date_trunc('hour', store_ts) AS hour, count(*) AS n_deliveries,
+       count(*) FILTER (WHERE again) AS n_repeats, n_repeats / n_deliveries AS repeat_share
+FROM d GROUP BY ALL
+"""

@@ -22,16 +22,19 @@ def pictures_in_folder(files: DataFrame, root: str, extension: str = ".jpg") ->
     return files.where(inside & F.col("path").endswith(extension))
 
 
-def ingest_pictures(files: DataFrame, root: str) -> DataFrame:
-    """Keyed picture rows: key is the file name up to its first dot; the newest file (then larger path) wins."""
+PICTURE_COLUMNS = ["path", "length", "content"]
+
+
+def ingest_pictures(files: DataFrame, root: str, columns: list[str] = PICTURE_COLUMNS) -> DataFrame:
+    """Keyed picture rows: key is the file name up to its first dot; the newest file (then larger path) wins.
+
+    Leave ``content`` out of ``columns`` where the bytes aren't needed; they are then neither read nor shuffled.
+    """
     picked = pictures_in_folder(files, root).select(
-        file_stem("path").alias("row_key"), "path", "length", "content", "modification_time"
+        file_stem("path").alias("row_key"), *{*columns, "path", "modification_time"}
     )
     best = whole_row_max_by(picked, ["row_key"], ["modification_time", "path"])
-    return best.select("row_key", "path", "length", "content")
-
-
-PICTURE_COLUMNS = ["path", "length", "content"]
+    return best.select("row_key", *columns)
 
 
 def picture_ingest(spark: SparkSession, base: str, root: str = DEFAULT_ROOT, target: str | None = None,

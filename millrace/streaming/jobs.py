@@ -14,8 +14,11 @@ from millrace.operators import messages as mq
 from millrace.operators import windows as win
 from millrace.operators.iterate import iterate_feedback as feedback_loop
 from millrace.operators.ordering import running_aggregate
+from millrace.operators.relational import whole_row_max_by
 from millrace.plans import inspection as insp
 from millrace.plans import ticks as tk
+from millrace.plans.edits import sessions
+from millrace.plans.logs import owned_lines, whole_records
 from millrace.plans.messages import messages as message_table
 from millrace.plans.messages import offsets_table
 from millrace.session import scratch_path, ship_package
@@ -24,16 +27,16 @@ from millrace.sources.lines import REJECT, accepted, parse_timed_lines, rejected
 from millrace.streaming.runtime import (
     BATCH, for_each_batch, last_state, read_batches, run_to_completion, table_stream, write_batch,
 )
+from millrace.streaming.sinks import write_text_folders
 
 
 def _root(spark: SparkSession, root: str | None, label: str) -> str:
     return (root or scratch_path(spark, label)).rstrip("/")
 
 
-def _latest_batch(df: DataFrame) -> DataFrame:
-    """Rows of the newest batch of a complete-mode output."""
-    newest = df.agg(F.max(BATCH).alias("_newest"))
-    return df.join(newest, df[BATCH] == newest["_newest"]).drop("_newest", BATCH)
+def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest row of every key; each batch publishes only the rows that it changed."""
+    return whole_row_max_by(df, keys, [BATCH]).drop(BATCH)
 
 
 # --- windowed word count --------------------------------------------------------------------------------------------
@@ -48,8 +51,8 @@ def window_word_count(spark: SparkSession, base: str, size: str = "5 seconds", r
                       topic: str = "text_in", max_files: int | None = None) -> DataFrame:
     """Word counts per tumbling window of arrival time over the streamed text topic.
 
-    Every message counts however late it is, so the aggregate keeps all windows (complete mode) and each batch
-    replaces the published result.
+    Every message counts however late it is, so the aggregate keeps all windows. Each batch publishes the counts that it
+    changed, and the newest ones are the result.
     """
     out = _root(spark, root, "window-word-count")
     msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
@@ -60,11 +63,12 @@ def window_word_count(spark: SparkSession, base: str, size: str = "5 seconds", r
     counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "n"
     )
-    writer = counts.writeStream.outputMode("complete").foreachBatch(
+    writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: write_batch(df, f"{out}/counts", bid)
     )
     run_to_completion(writer, f"{out}/_checkpoint")
-    return _latest_batch(read_batches(spark, f"{out}/counts", WORD_WINDOW_SCHEMA))
+    published = read_batches(spark, f"{out}/counts", WORD_WINDOW_SCHEMA)
+    return _latest_rows(published, ["window_start", "window_end", "word"]).select(*WORD_WINDOW_SCHEMA.fieldNames())
 
 
 # --- edit summaries per editor and window ---------------------------------------------------------------------------
@@ -95,11 +99,45 @@ def edit_window_summary(spark: SparkSession, base: str, size: str = "5 seconds",
         F.col("last.title").alias("title"), F.col("last.channel").alias("channel"),
         F.col("last.summary").alias("summary"), "n_edits", F.col("total_byte_diff").cast("long"),
     )
-    writer = agg.writeStream.outputMode("complete").foreachBatch(
+    writer = agg.writeStream.outputMode("update").foreachBatch(
         lambda df, bid: write_batch(df, f"{out}/summary", bid)
     )
     run_to_completion(writer, f"{out}/_checkpoint")
-    return _latest_batch(read_batches(spark, f"{out}/summary", EDIT_SUMMARY_SCHEMA))
+    published = read_batches(spark, f"{out}/summary", EDIT_SUMMARY_SCHEMA)
+    return _latest_rows(published, ["user", "window_start", "window_end"]).select(*EDIT_SUMMARY_SCHEMA.fieldNames())
+
+
+# --- sessions of editors ---------------------------------------------------------------------------------------------
+
+
+def edit_sessions(spark: SparkSession, base: str, gap: str = "30 minutes", root: str | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """Sessions of continuous work per editor, with their edits, titles and summed bytes.
+
+    A late edit may join two sessions that ended long ago, so the stream only gathers the columns it needs, once for
+    each input file, and the sessions are formed from all edits gathered so far.
+    """
+    out = _root(spark, root, "edit-sessions")
+    feed = table_stream(spark, base, "page_edits", max_files).select("edit_seq", "ts", "user", "title", "byte_diff")
+    for_each_batch(feed, lambda df, bid: write_batch(df, f"{out}/edits", bid), f"{out}/_checkpoint")
+    return sessions(read_batches(spark, f"{out}/edits", feed.schema).drop(BATCH), gap)
+
+
+# --- whole log records ----------------------------------------------------------------------------------------------
+
+
+def app_log_records(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Log records with the lines that continue them, such as stack traces, in ``full_msg``.
+
+    Lines arrive in any order, so the stream gathers them and records are put together from all lines gathered so far.
+    Lines before a file's first record are set aside under ``strays``.
+    """
+    out = _root(spark, root, "log-records")
+    feed = table_stream(spark, base, "app_log_lines", max_files)
+    for_each_batch(feed, lambda df, bid: write_batch(df, f"{out}/lines", bid), f"{out}/_checkpoint")
+    owned = owned_lines(read_batches(spark, f"{out}/lines", feed.schema).drop(BATCH))
+    write_batch(owned.where("owner IS NULL").select("line_id"), f"{out}/strays", 0)
+    return whole_records(owned)
 
 
 # --- running total of number messages -------------------------------------------------------------------------------
@@ -108,7 +146,10 @@ RUNNING_SCHEMA = T.StructType([
     T.StructField("msg_id", T.LongType()), T.StructField("value", T.IntegerType()),
     T.StructField("running_sum", T.LongType()),
 ])
-TOTAL_SCHEMA = T.StructType([T.StructField("total", T.LongType())])
+TOTAL_SCHEMA = T.StructType([
+    T.StructField("total", T.LongType()), T.StructField("store_ts", T.TimestampType()),
+    T.StructField("msg_id", T.LongType()),
+])
 
 
 def running_sum(spark: SparkSession, base: str, root: str | None = None, topic: str = "num_in",
@@ -116,7 +157,8 @@ def running_sum(spark: SparkSession, base: str, root: str | None = None, topic:
     """Running total of valid numbers in arrival order, one output per input, as a resumable stream.
 
     Each micro-batch adds its own prefix sums to the total carried from the batch before (saved per batch id, so a
-    retried batch sees the same carry). Batches must arrive in arrival order, as files of a replayed log do.
+    retried batch sees the same carry). Batches must arrive in arrival order, as files of a replayed log do; a message
+    older than the last one counted is an error, since totals already given out would be wrong.
     """
     out = _root(spark, root, "running-sum")
     msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
@@ -126,12 +168,18 @@ def running_sum(spark: SparkSession, base: str, root: str | None = None, topic:
         state = last_state(spark, f"{out}/_totals", TOTAL_SCHEMA, batch_id)
         carry = (state or {}).get("total") or 0
         nums = accepted(mq.with_numbers(batch)).select("msg_id", "store_ts", "value").persist()
+        place = F.struct("store_ts", "msg_id")
+        seen = nums.agg(F.min(place).alias("first"), F.max(place).alias("last"),
+                        F.coalesce(F.sum(F.col("value").cast("long")), F.lit(0)).alias("total")).first()
+        last = (state["store_ts"], state["msg_id"]) if state and state["store_ts"] else None
+        if last and seen["first"] and tuple(seen["first"]) < last:
+            raise ValueError(f"message {seen['first']['msg_id']} is older than message {last[1]}, which was counted before")
         sums = running_aggregate(nums.withColumn("_v", F.col("value").cast("long")), ["store_ts", "msg_id"],
                                  "_v", "sum", "_local")
         result = sums.select("msg_id", "value", (F.col("_local") + F.lit(carry)).cast("long").alias("running_sum"))
         write_batch(result, f"{out}/sums", batch_id)
-        total = nums.agg(F.coalesce(F.sum(F.col("value").cast("long")), F.lit(0)).alias("t")).first()["t"]
-        write_batch(spark.createDataFrame([(carry + total,)], TOTAL_SCHEMA), f"{out}/_totals", batch_id)
+        until = tuple(seen["last"]) if seen["last"] else last or (None, None)
+        write_batch(spark.createDataFrame([(carry + seen["total"], *until)], TOTAL_SCHEMA), f"{out}/_totals", batch_id)
         nums.unpersist()
 
     for_each_batch(deduped, step, f"{out}/_checkpoint")
@@ -203,21 +251,30 @@ def tick_late_output(spark: SparkSession, root: str) -> DataFrame:
 # --- hourly text buckets --------------------------------------------------------------------------------------------
 
 
-def tick_time_buckets(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """Every raw timed line written as text into one folder per UTC arrival hour (``bucket=yyyy-MM-dd--HH``).
+LINE_SCHEMA = T.StructType([
+    T.StructField("arrival_seq", T.LongType()), T.StructField("bucket", T.StringType()),
+    T.StructField("line", T.StringType()),
+])
+
+
+def tick_time_buckets(spark: SparkSession, base: str, root: str | None = None,
+                      max_files: int | None = None) -> DataFrame:
+    """Every raw timed line written as text into ``text/<hour>``, one folder per UTC arrival hour (``yyyy-MM-dd--HH``).
 
-    The file sink commits each batch once through its own log, so restarts neither lose nor repeat lines.
-    Returns what was written: ``arrival_seq, bucket, line``.
+    Each batch is recorded first and its text files are made from the record, which is also what is returned:
+    ``arrival_seq, bucket, line``. A repeated batch adds no line twice (see :func:`write_text_folders`).
     """
     out = _root(spark, root, "tick-buckets")
-    lines = table_stream(spark, base, "tick_lines")
-    writer = (
-        lines.select(hour_bucket(F.col("arrival_ts")).alias("bucket"), "line")
-        .writeStream.format("text").partitionBy("bucket").option("path", f"{out}/text")
-    )
-    run_to_completion(writer, f"{out}/_checkpoint")
-    written = tk.tick_lines(spark, base)
-    return written.select("arrival_seq", hour_bucket(F.col("arrival_ts")).alias("bucket"), "line")
+    lines = table_stream(spark, base, "tick_lines", max_files).select(
+        "arrival_seq", hour_bucket(F.col("arrival_ts")).alias("bucket"), "line")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{out}/lines", batch_id)
+        recorded = read_batches(spark, f"{out}/lines", LINE_SCHEMA).where(F.col(BATCH) == batch_id)
+        write_text_folders(recorded.select("bucket", "line"), "bucket", f"{out}/text", f"{out}/_staging", batch_id)
+
+    for_each_batch(lines, step, f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/lines", LINE_SCHEMA).drop(BATCH)
 
 
 # --- wafer event ingest ---------------------------------------------------------------------------------------------

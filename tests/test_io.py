@@ -8,10 +8,10 @@ import os
 
 from pyspark.sql import functions as F
 
-from millrace.sinks.files import write_blobs, write_csv, write_kv_text, write_text
+from millrace.sinks.files import hour_bucket, write_blobs, write_csv, write_kv_text, write_text
 from millrace.sources.files import read_blobs, read_csv, read_delimited, read_logs, read_text
 from millrace.streaming import sinks, sources
-from tables import message, ts
+from tables import message
 
 CSV_ROWS = [
     '1,W-01,line/a/W-01,"true-1,2,3#-1-0"',
@@ -105,6 +105,7 @@ def test_stream_sources_and_sinks(spark, tmp_out):
     outgoing = stream.select("msg_id", F.col("topic").alias("out_topic"), "body")
     sinks.write_topic(outgoing, f"{tmp_out}/published", f"{tmp_out}/ck4")
     assert sorted(os.listdir(f"{tmp_out}/published")) == ["_spark_metadata", "out_topic=t", "out_topic=u"]
-    lines = stream.select("store_ts", F.col("msg_id").cast("string").alias("line"))
-    sinks.write_time_buckets(lines, "store_ts", f"{tmp_out}/hours", f"{tmp_out}/ck5")
-    assert "bucket=" + ts(0).strftime("%Y-%m-%d--%H") in os.listdir(f"{tmp_out}/hours")
+    lines = msgs.select(hour_bucket(F.col("store_ts")).alias("bucket"), F.col("msg_id").cast("string"))
+    sinks.write_text_folders(lines, "bucket", f"{tmp_out}/hours", f"{tmp_out}/staging", 0)
+    assert os.listdir(f"{tmp_out}/hours") == ["2024-03-04--08"]
+    assert sorted(r.value for r in spark.read.text(f"{tmp_out}/hours/*").collect()) == ["1", "2", "3"]

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import oracle
-from millrace.plans import edits, inspection, numbers, ticks
+from millrace.plans import edits, inspection, logs, numbers, ticks
 from millrace.streaming import jobs
+from millrace.streaming.sinks import write_text_folders
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def test_edit_window_summary_stream_matches_sql(spark, sf001, con, tmp_out):
 def _split_table(src_base: str, name: str, dst_base: str, parts: int) -> list[str]:
     """Write table ``name`` as ``parts`` files in arrival order into a staging folder; returns their paths."""
     t = pq.read_table(f"{src_base}/{name}.parquet")
-    order = {"tick_lines": "arrival_seq", "mq_messages": "store_ts", "page_edits": "edit_seq"}[name]
+    order = {"tick_lines": "arrival_seq", "mq_messages": "store_ts", "page_edits": "edit_seq", "app_log_lines": "line_id"}[name]
     t = t.sort_by(order)
     step = (t.num_rows + parts - 1) // parts
     stage = f"{dst_base}/_stage_{name}"
@@ -63,6 +64,9 @@ def _deliver(paths: list[str], base: str, name: str) -> None:
     (jobs.tick_sliding_listing, "tick_lines", ticks.TICK_SLIDING_LISTING_SQL),
     (jobs.running_sum, "mq_messages", numbers.RUNNING_SUM_SQL),
     (jobs.edit_window_summary, "page_edits", edits.EDIT_WINDOW_SUMMARY_SQL),
+    (jobs.edit_sessions, "page_edits", edits.EDIT_SESSIONS_SQL),
+    (jobs.app_log_records, "app_log_lines", logs.APP_LOG_RECORDS_SQL),
+    (jobs.tick_time_buckets, "tick_lines", ticks.TICK_TIME_BUCKETS_SQL),
 ])
 def test_restart_resumes_from_checkpoint(spark, sf001, con, tmp_out, job, name, sql):
     base = f"{tmp_out}/tables"
@@ -79,10 +83,29 @@ def test_restart_resumes_from_checkpoint(spark, sf001, con, tmp_out, job, name,
 def test_time_buckets_hold_each_line_once(spark, sf001, tmp_out):
     out = jobs.tick_time_buckets(spark, sf001, root=f"{tmp_out}/job")
     again = jobs.tick_time_buckets(spark, sf001, root=f"{tmp_out}/job")
-    written = spark.read.text(f"{tmp_out}/job/text")
+    written = spark.read.option("recursiveFileLookup", True).text(f"{tmp_out}/job/text")
     assert written.count() == out.count() == again.count()
-    buckets = {r.bucket for r in written.select("bucket").distinct().collect()}
-    assert buckets == {r.bucket for r in out.select("bucket").distinct().collect()}
+    assert set(os.listdir(f"{tmp_out}/job/text")) == {r.bucket for r in out.select("bucket").distinct().collect()}
+
+
+def test_repeated_batch_adds_no_text(spark, tmp_out):
+    rows = spark.createDataFrame([("2024-03-04--08", "a"), ("2024-03-04--09", "b")], "bucket string, line string")
+    for _ in range(2):
+        write_text_folders(rows, "bucket", f"{tmp_out}/text", f"{tmp_out}/staging", 0)
+    assert spark.read.option("recursiveFileLookup", True).text(f"{tmp_out}/text").count() == 2
+
+
+def test_older_message_after_the_total_is_refused(spark, tmp_out):
+    from tables import message, write_tables
+
+    # made-up numbers; the second delivery is older than the first
+    base = write_tables(spark, f"{tmp_out}/tables", {"mq_messages": [message(2, "num_in", "5", 10.0)]})
+    assert jobs.running_sum(spark, base, root=f"{tmp_out}/job").first()["running_sum"] == 5
+    late = write_tables(spark, f"{tmp_out}/late", {"mq_messages": [message(1, "num_in", "7", 5.0)]})
+    for path in glob.glob(f"{late}/mq_messages.parquet/part-*"):
+        shutil.copy(path, f"{base}/mq_messages.parquet")
+    with pytest.raises(Exception, match="counted before"):
+        jobs.running_sum(spark, base, root=f"{tmp_out}/job")
 
 
 def test_count_trigger_stream_matches_batch(spark, sf001, tmp_out):
