@@ -9,7 +9,7 @@ same slots, so a group holding a third of all rows is still spread over many tas
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,55 +91,22 @@ def running_aggregate(
     )
 
 
-def running_within_groups(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    pos: str = "pos",
-    value: Column | str | None = None,
-    total: str | None = None,
-    start: int = 1,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Attach ``pos`` (rank inside each group of ``groups`` by ``order``) and optionally ``total``, the running sum
-    of ``value`` inside the group up to each row; safe for groups of any size.
+def _with_carry(slots: DataFrame, groups: Sequence[str], pieces: dict[str, Column],
+                combine: Callable[[str], Column]) -> DataFrame:
+    """Attach to every row what the earlier partitions hold of its group, null where they hold nothing.
 
-    Rows are sorted by (groups, order) over all partitions. Inside a partition, windows over (partition, group)
-    pieces give the local rank and sum; a table with one row per (partition, group) carries the group's counts and
-    sums from earlier partitions. No task ever holds a whole group. Null group keys form a group of their own.
+    ``pieces`` sums up a group's rows within a partition, ``combine`` several such pieces. Only a group that crosses a
+    partition boundary has something to carry, so the table that is broadcast has at most one row per boundary.
     """
-    keys = list(groups)
-    base = df if value is None else df.withColumn("_grp_v", F.col(value) if isinstance(value, str) else value)
-    slots = sorted_slots(base, [*keys, *_cols(order)])
-    piece_aggs = [F.count(F.lit(1)).alias("_n")] + ([F.sum("_grp_v").alias("_s")] if value is not None else [])
-    pieces = slots.groupBy(PID, *keys).agg(*piece_aggs)
-    before = Window.partitionBy(*keys).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    carried_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_carry_n")]
-    if value is not None:
-        carried_cols.append(F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_carry_s"))
-    c = pieces.select(F.col(PID).alias("_c_pid"), *[F.col(k).alias(f"_c_{k}") for k in keys], *carried_cols)
-    cond = slots[PID] == c["_c_pid"]
-    for k in keys:
-        cond = cond & slots[k].eqNullSafe(c[f"_c_{k}"])
-    joined = slots.join(c, cond).drop("_c_pid", *[f"_c_{k}" for k in keys])
-    w = Window.partitionBy(PID, *keys).orderBy(IDX)
-    out = joined.withColumn(pos, (F.col("_carry_n") + F.row_number().over(w) - 1 + F.lit(start)).cast("long"))
-    if value is not None:
-        frame = (Window.unboundedPreceding, 0) if inclusive else (Window.unboundedPreceding, -1)
-        local = F.coalesce(F.sum("_grp_v").over(w.rowsBetween(*frame)), F.lit(0))
-        out = out.withColumn(total, F.col("_carry_s") + local).drop("_carry_s", "_grp_v")
-    return out.drop(PID, IDX, "_carry_n")
-
-
-# Largest group a plain window may sort in one task; bigger groups take the split path.
-WINDOW_GROUP_MAX_ROWS = 2_000_000
-
-
-def needs_split(df: DataFrame, groups: Sequence[str], max_group_rows: int = WINDOW_GROUP_MAX_ROWS) -> bool:
-    """True when some group of ``groups`` holds more than ``max_group_rows`` rows (one partial aggregation)."""
-    counts = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    biggest = counts.agg(F.max("_n").alias("m")).first()["m"]
-    return biggest is not None and biggest > max_group_rows
+    before = Window.partitionBy(*groups).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
+    known = slots.groupBy(PID, *groups).agg(*[piece.alias(name) for name, piece in pieces.items()])
+    carried = known.select(
+        F.col(PID).alias("_c_pid"), *[F.col(g).alias(f"_c_{g}") for g in groups], F.count("*").over(before).alias("_c_n"),
+        *[combine(name).over(before).alias(name) for name in pieces]).where("_c_n > 0")
+    same = F.col(PID) == F.col("_c_pid")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
+    return slots.join(F.broadcast(carried), same, "left").drop("_c_pid", "_c_n", *[f"_c_{g}" for g in groups])
 
 
 def ranked_within_groups(
@@ -149,41 +116,23 @@ def ranked_within_groups(
     pos: str = "pos",
     value: Column | str | None = None,
     total: str | None = None,
-    max_group_rows: int = WINDOW_GROUP_MAX_ROWS,
-    split: bool | None = None,
 ) -> DataFrame:
-    """Same result as :func:`running_within_groups` (inclusive running sum), chosen by measured group size.
+    """Attach ``pos`` (1-based rank inside each group of ``groups`` by ``order``) and optionally ``total``, the running
+    sum of ``value`` inside the group up to and including each row.
 
-    One partial aggregation finds the largest group. When it is within ``max_group_rows`` a plain window
-    partitioned by the groups does the work in one shuffle; otherwise the split path keeps every task small.
-    ``split`` skips the measurement when the caller already knows (see :func:`needs_split`).
+    Rows are sorted by (groups, order) over all partitions, so no task ever holds a whole group. Null group keys form a
+    group of their own.
     """
     keys = list(groups)
-    if split is None:
-        split = needs_split(df, keys, max_group_rows)
-    if split:
-        return running_within_groups(df, keys, order, pos=pos, value=value, total=total)
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    out = df.withColumn(pos, F.row_number().over(w).cast("long"))
+    base = df if value is None else df.withColumn("_grp_v", F.col(value) if isinstance(value, str) else value)
+    pieces = {"_carry_n": F.count("*")} | ({} if value is None else {"_carry_s": F.sum("_grp_v")})
+    slots = _with_carry(sorted_slots(base, [*keys, *_cols(order)]), keys, pieces, F.sum)
+    w = Window.partitionBy(PID, *keys).orderBy(IDX)
+    out = slots.withColumn(pos, (F.coalesce("_carry_n", F.lit(0)) + F.row_number().over(w)).cast("long"))
     if value is not None:
-        v = F.col(value) if isinstance(value, str) else value
-        out = out.withColumn(total, F.coalesce(F.sum(v).over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)))
-    return out
-
-
-def positions_within_groups(
-    df: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column | str],
-    name: str = "pos",
-    start: int = 1,
-) -> DataFrame:
-    """Attach ``name``: rank inside each group of ``groups`` by ``order``, safe for very large groups.
-
-    The path is chosen by measured group size (see :func:`ranked_within_groups`).
-    """
-    ranked = ranked_within_groups(df, groups, order, pos=name)
-    return ranked if start == 1 else ranked.withColumn(name, F.col(name) + F.lit(start - 1))
+        local = F.sum("_grp_v").over(w.rowsBetween(Window.unboundedPreceding, 0))
+        out = out.withColumn(total, F.coalesce("_carry_s", F.lit(0)) + F.coalesce(local, F.lit(0)))
+    return out.drop(PID, IDX, "_carry_n", "_carry_s", "_grp_v")
 
 
 def unique_ids(df: DataFrame, name: str = "uid") -> DataFrame:
@@ -254,20 +203,12 @@ def latest_before(df: DataFrame, groups: Sequence[str], order: Sequence[Column |
                   marks: dict[str, Column]) -> DataFrame:
     """Attach for every name in ``marks`` its latest non-null value among the earlier rows of the group in ``order``.
 
-    A group may span many partitions. What its earlier partitions know is carried over in a table with at most one row
-    per partition boundary, since only a group that crosses a boundary has something to carry.
+    A group may span many partitions.
     """
     slots = sorted_slots(df.withColumns({f"_mark_{n}": c for n, c in marks.items()}), [*groups, *_cols(order)])
-    pieces = slots.groupBy(PID, *groups).agg(*[
-        F.max_by(f"_mark_{n}", F.when(F.col(f"_mark_{n}").isNotNull(), F.col(IDX))).alias(f"_mark_{n}") for n in marks])
-    before = Window.partitionBy(*groups).orderBy(PID).rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(
-        F.col(PID).alias("_c_pid"), *[F.col(g).alias(f"_c_{g}") for g in groups], F.count("*").over(before).alias("_c_n"),
-        *[F.last(f"_mark_{n}", ignorenulls=True).over(before).alias(f"_carry_{n}") for n in marks]).where("_c_n > 0")
-    same = F.col(PID) == F.col("_c_pid")
-    for g in groups:
-        same = same & F.col(g).eqNullSafe(F.col(f"_c_{g}"))
+    pieces = {f"_carry_{n}": F.max_by(f"_mark_{n}", F.when(F.col(f"_mark_{n}").isNotNull(), F.col(IDX))) for n in marks}
+    known = _with_carry(slots, groups, pieces, lambda name: F.last(name, ignorenulls=True))
     within = Window.partitionBy(PID, *groups).orderBy(IDX).rowsBetween(Window.unboundedPreceding, -1)
-    return slots.join(F.broadcast(carried), same, "left").withColumns({
+    return known.withColumns({
         n: F.coalesce(F.last(f"_mark_{n}", ignorenulls=True).over(within), F.col(f"_carry_{n}")) for n in marks
     }).select(*df.columns, *marks)

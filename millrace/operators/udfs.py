@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.ordering import positions_within_groups
+from millrace.operators.ordering import ranked_within_groups
 
 
 def map_values(fn: Callable[..., pd.Series], return_type: T.DataType | str, *cols: Column | str) -> Column:
@@ -52,11 +52,11 @@ def visit_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
                  pos: str = "pos") -> DataFrame:
     """Call ``fn`` on each group's rows in ``order``, chunk by chunk, with the 1-based position ``pos`` in the group.
 
-    Rows are ranked per group without gathering groups (see ``positions_within_groups``) and range-sorted by
+    Rows are ranked per group without gathering groups (see ``ranked_within_groups``) and range-sorted by
     (keys, position), so ``fn`` sees each group as contiguous, ordered slices. ``fn`` must not assume a slice is
     the whole group; the position says where the slice stands.
     """
-    ranked = positions_within_groups(df, keys, order, pos)
+    ranked = ranked_within_groups(df, keys, order, pos)
     return flat_map(ranked.orderBy(*keys, pos), fn, schema)
 
 

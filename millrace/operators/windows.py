@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import needs_split, ranked_within_groups, running_aggregate
+from millrace.operators.ordering import ranked_within_groups, running_aggregate
 from millrace.session import frozen
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
@@ -107,6 +107,7 @@ def window_firings(
     seq: str,
     t: str,
     size: int,
+    slide: int,
     delay: int,
 ) -> DataFrame:
     """Every firing of each (key, window): the on-time firing when the watermark passes the window's end, one
@@ -118,15 +119,18 @@ def window_firings(
     win = [*keys, "window_start_ms", "window_end_ms"]
     # The pairs feed five consumers below; materialise them once instead of recomputing the watermark each time.
     pairs = frozen(pairs)
-    split = needs_split(pairs, win)
     starts = pairs.select("window_start_ms").distinct().withColumn(
         "_x", F.col("window_start_ms") + F.lit(size - 1 + delay)
     )
-    crossing = first_crossing(rows, seq, t, starts.select("_x"), "_x", "_trigger")
+    # Rows that pass the same windows' ends count as one: the first of them.
+    fires_after = size - 1 + delay
+    passed = floor_div(F.col(t) - F.lit(fires_after), slide) * F.lit(slide) + F.lit(fires_after)
+    firsts = rows.groupBy(passed.alias(t)).agg(F.min(seq).alias(seq))
+    crossing = first_crossing(firsts, seq, t, starts.select("_x"), "_x", "_trigger")
     trig = starts.join(crossing, "_x").select("window_start_ms", "_trigger")
 
     kept = F.when(F.col("status") != "dropped", 1).otherwise(0)
-    counted = ranked_within_groups(pairs, win, [seq], pos="_pos", value=kept, total="_kept", split=split)
+    counted = ranked_within_groups(pairs, win, [seq], pos="_pos", value=kept, total="_kept")
     late = counted.where(F.col("status") == "late").select(
         *win, F.col(seq).alias("trigger_seq"), F.col("_kept").alias("n_rows")
     )
@@ -141,8 +145,7 @@ def window_firings(
         *win, F.lit(None).cast("long").alias("trigger_seq"), F.col("_n_kept").alias("n_rows")
     )
     firings = on_time.unionByName(late).unionByName(at_end)
-    # A window has at most as many firings as pairs, so the decision taken on the pairs holds here too.
-    numbered = ranked_within_groups(firings, win, [F.asc_nulls_last("trigger_seq")], pos="firing_no", split=split)
+    numbered = ranked_within_groups(firings, win, [F.asc_nulls_last("trigger_seq")], pos="firing_no")
     return numbered.withColumn("firing_no", F.col("firing_no").cast("int")).select(
         *win, "firing_no", "trigger_seq", F.col("n_rows").cast("long")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from millrace.functions.text import format_record
 from millrace.operators.iterate import connected_components, iterate_delta
 from millrace.operators.ordering import (
-    global_positions, latest_before, positions_within_groups, previous_in_order, unique_ids,
+    global_positions, latest_before, ranked_within_groups, previous_in_order, unique_ids,
 )
 from millrace.operators.relational import checked_broadcast, cross_product
 from millrace.session import stored, table
@@ -77,7 +77,7 @@ def edit_sort_global(spark: SparkSession, base: str) -> DataFrame:
 def edit_sort_group(spark: SparkSession, base: str) -> DataFrame:
     """Each editor's edits in time order with their position and the time printed in UTC."""
     e = edits(spark, base, "edit_seq", "ts", "user")
-    ranked = positions_within_groups(e, ["user"], ["ts", "edit_seq"], "pos")
+    ranked = ranked_within_groups(e, ["user"], ["ts", "edit_seq"], "pos")
     return ranked.select(
         "user", "pos", "edit_seq", "ts", F.date_format("ts", "yyyy-MM-dd HH:mm:ss.SSS").alias("ts_text")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import iterate as it
 from millrace.operators import messages as mq
-from millrace.operators.ordering import global_positions, positions_within_groups, running_aggregate
+from millrace.operators.ordering import global_positions, ranked_within_groups, running_aggregate
 from millrace.operators.windows import count_trigger
 from millrace.session import table
 from millrace.sources.lines import REJECT, accepted
@@ -52,7 +52,7 @@ def running_sum(spark: SparkSession, base: str) -> DataFrame:
 def running_sum_by_value(spark: SparkSession, base: str) -> DataFrame:
     """Running total keyed by the value itself: the n-th occurrence of v emits n times v."""
     nums = valid_numbers(spark, base).select("msg_id", "store_ts", "value")
-    ranked = positions_within_groups(nums, ["value"], ARRIVAL, "_n")
+    ranked = ranked_within_groups(nums, ["value"], ARRIVAL, "_n")
     return ranked.select("msg_id", "value", (F.col("value").cast("long") * F.col("_n")).alias("running_sum"))
 
 
@@ -72,7 +72,7 @@ def count_trigger_sum(spark: SparkSession, base: str, size: str = "5 seconds", e
 
 def merged_number_streams(spark: SparkSession, base: str, n_streams: int = 3) -> DataFrame:
     """The number messages as ``n_streams`` streams split by queue (queue_id mod n), merged back into one."""
-    msgs = number_messages(spark, base)
+    msgs = table(spark, base, "mq_messages").where("topic = 'num_in'").select("msg_id", "queue_id", "body", "store_ts")
     parts = [msgs.where(F.pmod(F.col("queue_id"), F.lit(n_streams)) == i) for i in range(n_streams)]
     merged = parts[0]
     for p in parts[1:]:

@@ -144,7 +144,7 @@ def tick_window_firings(spark: SparkSession, base: str) -> DataFrame:
     """Every firing of the sliding windows: on-time firing, one re-firing per late row, end-of-input firing."""
     rows = ticks_with_watermark(spark, base)
     pairs = win.classify_pairs(rows, "event_ms", SIZE, SLIDE, LATENESS)
-    return win.window_firings(pairs, rows, ["topic"], "arrival_seq", "event_ms", SIZE, DELAY)
+    return win.window_firings(pairs, rows, ["topic"], "arrival_seq", "event_ms", SIZE, SLIDE, DELAY)
 
 
 # --- processing-time (arrival) windows ------------------------------------------------------------------------------

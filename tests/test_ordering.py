@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import messages as mq
 from millrace.operators.ordering import (
-    global_positions, positions_within_groups, previous_in_order, running_aggregate,
+    global_positions, latest_before, previous_in_order, ranked_within_groups, running_aggregate,
 )
 
 
@@ -34,7 +34,7 @@ def test_global_positions_with_ties(spark):
 def test_positions_within_a_hot_group(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     df = _skewed(spark)
-    got = {r.uid: r.pos for r in positions_within_groups(df, ["key"], ["t", "uid"]).collect()}
+    got = {r.uid: r.pos for r in ranked_within_groups(df, ["key"], ["t", "uid"]).collect()}
     assert got == _brute(df, ["key"], ["t", "uid"], F.row_number())
 
 
@@ -65,11 +65,9 @@ def test_message_maps(spark):
 
 
 def test_running_sum_within_a_hot_group(spark):
-    from millrace.operators.ordering import running_within_groups
-
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     df = _skewed(spark)
-    got = {r.uid: (r.pos, r.s) for r in running_within_groups(df, ["key"], ["t", "uid"], "pos", "v", "s").collect()}
+    got = {r.uid: (r.pos, r.s) for r in ranked_within_groups(df, ["key"], ["t", "uid"], "pos", "v", "s").collect()}
     w = Window.partitionBy("key").orderBy("t", "uid")
     want = {r.uid: (r.p, r.s) for r in df.select("uid", F.row_number().over(w).alias("p"),
                                                    F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
@@ -78,14 +76,11 @@ def test_running_sum_within_a_hot_group(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
 
 
-def test_size_checked_ranking_takes_either_path(spark):
-    from millrace.operators.ordering import ranked_within_groups
-
-    df = _skewed(spark, 4000)
-    w = Window.partitionBy("key").orderBy("t", "uid")
-    want = {r.uid: (r.p, r.s) for r in df.select("uid", F.row_number().over(w).alias("p"),
-                                                   F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0))
-                                                   .alias("s")).collect()}
-    for bound in (10, 10_000_000):
-        out = ranked_within_groups(df, ["key"], ["t", "uid"], "pos", "v", "s", max_group_rows=bound)
-        assert {r.uid: (r.pos, r.s) for r in out.collect()} == want
+def test_latest_before_across_partitions(spark):
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    df = _skewed(spark)
+    mark = F.when(F.col("uid") % 3000 == 1, F.col("uid"))  # rare, so that most partitions know it from earlier ones only
+    got = {r.uid: r.seen for r in latest_before(df, ["key"], ["uid"], {"seen": mark}).collect()}
+    w = Window.partitionBy("key").orderBy("uid").rowsBetween(Window.unboundedPreceding, -1)
+    assert got == {r.uid: r.x for r in df.select("uid", F.last(mark, ignorenulls=True).over(w).alias("x")).collect()}
+    spark.conf.set("spark.sql.shuffle.partitions", "8")

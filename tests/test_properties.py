@@ -80,7 +80,7 @@ def test_window_rules_and_firings_match_model(spark, arrivals):
     df = spark.createDataFrame(rows, "seq long, topic string, event_ms long")
     marked = win.with_watermark_column(df, "seq", "event_ms", 1000)
     pairs = win.classify_pairs(marked, "event_ms", 3000, 2000, 5000)
-    firings = win.window_firings(pairs, marked, ["topic"], "seq", "event_ms", 3000, 1000)
+    firings = win.window_firings(pairs, marked, ["topic"], "seq", "event_ms", 3000, 2000, 1000)
     assert {tuple(r) for r in firings.collect()} == models.firings(rows)
     max_seen, want = None, set()
     for seq, topic, t in rows:
@@ -96,11 +96,10 @@ def test_window_rules_and_firings_match_model(spark, arrivals):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.sampled_from([None, "x", "y"]), st.integers(0, 5)), min_size=1, max_size=30),
-       st.booleans())
-def test_group_ranking_paths_agree(spark, items, split):
+@given(st.lists(st.tuples(st.sampled_from([None, "x", "y"]), st.integers(0, 5)), min_size=1, max_size=30))
+def test_group_ranking(spark, items):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(items)], "uid long, g string, v long")
-    out = ranked_within_groups(df, ["g"], ["v", "uid"], "pos", "v", "s", split=split)
+    out = ranked_within_groups(df, ["g"], ["v", "uid"], "pos", "v", "s")
     got = {r.uid: (r.pos, r.s) for r in out.collect()}
     want, seen = {}, defaultdict(list)
     for uid, g, v in sorted(((i, g, v) for i, (g, v) in enumerate(items)), key=lambda r: (r[2], r[0])):
