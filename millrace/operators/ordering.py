@@ -91,6 +91,28 @@ def running_aggregate(
     )
 
 
+#: Arrivals in a range, whose rows are put in order by one task.
+RANGE_ROWS = 1 << 18
+
+
+def largest_before(df: DataFrame, seq: str, value: str, name: str, range_rows: int = RANGE_ROWS) -> DataFrame:
+    """Attach ``name``: the largest ``value`` among rows with a smaller ``seq``, null if there is none.
+
+    ``seq`` is a whole number that hardly repeats, such as an arrival number. Rows are cut into ranges of it. Each range's
+    maximum is carried forward over a table with one row per range, so a row has only its own range left to look at. The
+    rows are shuffled once and never sorted as a whole.
+    """
+    ranges = F.floor(F.col(seq) / range_rows)
+    tops = df.groupBy(ranges.alias("_top_range")).agg(F.max(value).alias("_top"))
+    before = Window.orderBy("_top_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = tops.select("_top_range", F.max("_top").over(before).alias("_carry"))
+    rows = df.withColumn("_range", ranges)
+    within = Window.partitionBy("_range").orderBy(seq).rangeBetween(Window.unboundedPreceding, -1)
+    return (rows.join(carried, F.col("_range") == F.col("_top_range"), "left")
+            .withColumn(name, F.greatest(F.max(value).over(within), "_carry"))
+            .drop("_range", "_top_range", "_carry"))
+
+
 def _with_carry(slots: DataFrame, groups: Sequence[str], pieces: dict[str, Column],
                 combine: Callable[[str], Column]) -> DataFrame:
     """Attach to every row what the earlier partitions hold of its group, null where they hold nothing.

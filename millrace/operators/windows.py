@@ -9,8 +9,8 @@ Rules (times in ms, ``seq`` is arrival order):
    else ``on_time``. A window's final content is its pairs that are not dropped.
 4. A row goes to the late output when all its pairs are dropped.
 
-The watermark is a running maximum over arrival order, computed with :func:`running_aggregate`, so it never runs
-in a single task.
+The watermark is a running maximum over arrival order, computed range by range with :func:`largest_before`, so it never
+runs in a single task.
 """
 
 from __future__ import annotations
@@ -18,8 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.ordering import ranked_within_groups, running_aggregate
-from millrace.session import frozen
+from millrace.operators.ordering import largest_before, ranked_within_groups
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -43,7 +42,7 @@ def with_watermark_column(
 
     ``carried_max`` is the largest ``t`` of rows that arrived before ``df`` (earlier stream batches).
     """
-    out = running_aggregate(df, [seq], t, "max", "_wm_max", inclusive=False)
+    out = largest_before(df, seq, t, "_wm_max")
     seen = F.col("_wm_max")
     if carried_max is not None:
         seen = F.greatest(seen, F.lit(carried_max).cast("long"))
@@ -83,21 +82,18 @@ def rank_in_window(pairs: DataFrame, keys: list[str], order: list[str], name: st
     return ranked_within_groups(pairs, keys, order, pos=name).withColumn(name, F.col(name).cast("int"))
 
 
-def first_crossing(rows: DataFrame, seq: str, t: str, thresholds: DataFrame, threshold: str, name: str) -> DataFrame:
-    """For each threshold ``x``: the smallest ``seq`` among rows with ``t >= x`` (null if none).
+def first_passing(rows: DataFrame, windows: DataFrame, seq: str, t: str, size: int, slide: int, delay: int) -> DataFrame:
+    """For each ``window_start_ms``: the first arrival after which the watermark has passed the window's end.
 
-    Since the running maximum of ``t`` only grows, that row is the first one after which the maximum reaches
-    ``x``. Rows and thresholds are sorted together by value, descending, and a running minimum of ``seq`` is
-    carried along the order; the sort is range-partitioned, so no task holds everything.
+    ``trigger_seq`` is null where none does. A row passes all windows up to a last one, so rows with the same last window
+    count as one, and what is searched has one row for each step of ``slide``.
     """
-    events = rows.select(F.col(t).cast("long").alias("_v"), F.lit(0).alias("_kind"), F.col(seq).alias("_s"))
-    marks = thresholds.select(F.col(threshold).cast("long").alias("_v"), F.lit(1).alias("_kind"),
-                              F.lit(None).cast("long").alias("_s"), F.col(threshold).alias("_x"))
-    both = events.withColumn("_x", F.lit(None).cast(marks.schema["_x"].dataType)).unionByName(marks)
-    scanned = running_aggregate(
-        both, [F.desc("_v"), F.asc("_kind"), F.asc("_s"), F.asc("_x")], "_s", "min", "_first"
-    )
-    return scanned.where(F.col("_kind") == 1).select(F.col("_x").alias(threshold), F.col("_first").alias(name))
+    last = floor_div(F.col(t) - F.lit(size - 1 + delay), slide)
+    # Later windows come first in this order; a window looks at its own step and at those of all later windows.
+    passed = rows.groupBy((-last).alias("_step")).agg((-F.min(seq)).alias("_back"))
+    asked = windows.select((1 - floor_div(F.col("window_start_ms"), slide)).alias("_step"), "window_start_ms")
+    found = largest_before(passed.unionByName(asked, allowMissingColumns=True), "_step", "_back", "_first")
+    return found.where("window_start_ms IS NOT NULL").select("window_start_ms", (-F.col("_first")).alias("trigger_seq"))
 
 
 def window_firings(
@@ -117,38 +113,16 @@ def window_firings(
     Returns ``keys, window_start_ms, window_end_ms, firing_no, trigger_seq, n_rows``.
     """
     win = [*keys, "window_start_ms", "window_end_ms"]
-    # The pairs feed five consumers below; materialise them once instead of recomputing the watermark each time.
-    pairs = frozen(pairs)
-    starts = pairs.select("window_start_ms").distinct().withColumn(
-        "_x", F.col("window_start_ms") + F.lit(size - 1 + delay)
-    )
-    # Rows that pass the same windows' ends count as one: the first of them.
-    fires_after = size - 1 + delay
-    passed = floor_div(F.col(t) - F.lit(fires_after), slide) * F.lit(slide) + F.lit(fires_after)
-    firsts = rows.groupBy(passed.alias(t)).agg(F.min(seq).alias(seq))
-    crossing = first_crossing(firsts, seq, t, starts.select("_x"), "_x", "_trigger")
-    trig = starts.join(crossing, "_x").select("window_start_ms", "_trigger")
-
-    kept = F.when(F.col("status") != "dropped", 1).otherwise(0)
-    counted = ranked_within_groups(pairs, win, [seq], pos="_pos", value=kept, total="_kept")
-    late = counted.where(F.col("status") == "late").select(
-        *win, F.col(seq).alias("trigger_seq"), F.col("_kept").alias("n_rows")
-    )
-    summary = pairs.groupBy(*win).agg(
-        F.count(F.when(F.col("status") == "on_time", 1)).alias("_n_on"),
-        F.count(F.when(F.col("status") != "dropped", 1)).alias("_n_kept"),
-    ).join(trig, "window_start_ms", "left")
-    on_time = summary.where(F.col("_trigger").isNotNull() & (F.col("_n_on") > 0)).select(
-        *win, F.col("_trigger").alias("trigger_seq"), F.col("_n_on").alias("n_rows")
-    )
-    at_end = summary.where(F.col("_trigger").isNull() & (F.col("_n_kept") > 0)).select(
-        *win, F.lit(None).cast("long").alias("trigger_seq"), F.col("_n_kept").alias("n_rows")
-    )
-    firings = on_time.unionByName(late).unionByName(at_end)
-    numbered = ranked_within_groups(firings, win, [F.asc_nulls_last("trigger_seq")], pos="firing_no")
-    return numbered.withColumn("firing_no", F.col("firing_no").cast("int")).select(
-        *win, "firing_no", "trigger_seq", F.col("n_rows").cast("long")
-    )
+    on_time = F.when(F.col("status") == ON_TIME, 1).otherwise(0)
+    # The watermark never goes back, so the pairs of a window are first on time, then late, then dropped.
+    pairs = ranked_within_groups(pairs.select(*win, seq, "status"), win, [seq], pos="_pos", value=on_time, total="_on")
+    late = pairs.where(F.col("status") == LATE).select(
+        *win, (F.col("_pos") - F.col("_on") + F.when(F.col("_on") > 0, 1).otherwise(0)).alias("firing_no"),
+        F.col(seq).alias("trigger_seq"), F.col("_pos").alias("n_rows"))
+    triggers = first_passing(rows, pairs.select("window_start_ms").distinct(), seq, t, size, slide, delay)
+    first = pairs.where(F.col("status") == ON_TIME).groupBy(*win).agg(F.count("*").alias("n_rows")).join(
+        triggers, "window_start_ms").select(*win, F.lit(1).alias("firing_no"), "trigger_seq", "n_rows")
+    return first.unionByName(late).withColumn("firing_no", F.col("firing_no").cast("int"))
 
 
 def count_trigger(

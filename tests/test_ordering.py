@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import messages as mq
 from millrace.operators.ordering import (
-    global_positions, latest_before, previous_in_order, ranked_within_groups, running_aggregate,
+    global_positions, largest_before, latest_before, previous_in_order, ranked_within_groups, running_aggregate,
 )
 
 
@@ -84,3 +84,17 @@ def test_latest_before_across_partitions(spark):
     w = Window.partitionBy("key").orderBy("uid").rowsBetween(Window.unboundedPreceding, -1)
     assert got == {r.uid: r.x for r in df.select("uid", F.last(mark, ignorenulls=True).over(w).alias("x")).collect()}
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_largest_before_across_ranges(spark):
+    df = _skewed(spark).withColumn("at", F.col("uid") * 3 - 1000).withColumn("x", F.when(F.col("uid") % 5 > 0, F.col("v") + F.col("uid") % 701))
+    got = {r.uid: r.m for r in largest_before(df, "at", "x", "m", range_rows=900).collect()}
+    before = Window.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    assert got == {r.uid: r.m for r in df.select("uid", F.max("x").over(before).alias("m")).collect()}
+
+
+def test_repeated_arrival_numbers_do_not_see_each_other(spark):
+    df = spark.createDataFrame([(1, 5), (2, 9), (2, 7), (3, 1)], "at long, x long")
+    for rows in (1, 2, 100):
+        got = sorted((r.at, r.x, r.m) for r in largest_before(df, "at", "x", "m", rows).collect())
+        assert got == [(1, 5, None), (2, 7, 5), (2, 9, 5), (3, 1, 9)]
