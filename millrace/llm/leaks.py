@@ -126,7 +126,7 @@ class Items:
         for (text, number), starts in laid.items():
             item, best = self.texts[number], 0
             room = most_edits(len(item), self.similarity) + 1
-            need, covered = self.similarity * len(item) - 1e-9, -1
+            need, covered = self.similarity * len(item) - 1e-9, -len(item) - 1  # a copy without its first words starts below 0
             for start in sorted(starts):
                 if start <= covered:
                     continue

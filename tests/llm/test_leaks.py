@@ -66,6 +66,13 @@ def test_edited_copies(spark, block_words):
     assert kept == {r.doc_id for r in docs.collect()} - {d for d, _ in expected if d is not None}
 
 
+@pytest.mark.parametrize("missing", [1, 2, 4])
+def test_copy_without_its_first_words_opens_the_first_document(spark, missing):
+    docs = spark.createDataFrame([(1, " ".join(WORDS[missing:20] + WORDS[100:150]))], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(WORDS[:20]))], "item_id long, text string")
+    assert [tuple(r) for r in leaks.leaks(docs, bench).collect()] == [(1, 5, (20 - missing) / 20)]
+
+
 def test_common_item_is_still_found(spark):
     """Seeds that leaked copies make frequent are still used if no rarer ones are left."""
     item = " ".join(WORDS[:30])
