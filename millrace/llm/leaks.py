@@ -1,6 +1,7 @@
 """Benchmark decontamination: training passages that repeat a test item, exactly, edited or paraphrased.
 
-Words are compared without case and punctuation. Three steps:
+Words are compared without case and punctuation. In scripts that are written without spaces, every character is a word.
+Items of one or two words are looked for as they are. For the others there are three steps:
 
 1. Seeds. A copy in which at most a fifth of the words differ keeps many of the item's three-word sequences; how many
    at least follows from the item's length. So it is enough to look for some of them, and the rarest in the corpus are
@@ -18,6 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,11 +39,16 @@ DIGITS = 1 << 24
 MATCH, MISMATCH, GAP = 2 * DIGITS + 1, -DIGITS, -DIGITS
 
 _MARKS = re.compile(r"[\W_]+")
+#: Letters of Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf"
+                       "\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
-def plain_word(word: str) -> str:
-    """A word without case and punctuation; empty if nothing is left."""
-    return _MARKS.sub("", word.lower())
+def plain_words(text: str) -> list[str]:
+    """The words of a text without case and punctuation, cut at every Unicode space and around unspaced letters."""
+    if not text.isascii():
+        text = _UNSPACED.sub(r" \g<0> ", text)
+    return [word for word in (_MARKS.sub("", part) for part in text.lower().split()) if word]
 
 
 def most_edits(length: int, similarity: float) -> int:
@@ -71,22 +78,29 @@ class Items:
     def __init__(self, items: list[tuple[object, str]], similarity: float):
         self.similarity = similarity
         self.words: dict[str, int] = {}
-        self.keys, self.texts = [], []
+        self.keys, self.texts, few = [], [], []
         for key, text in items:
-            known = [self.words.setdefault(w, len(self.words) + 1) for w in map(plain_word, text.split()) if w]
+            known = np.array([self.words.setdefault(w, len(self.words) + 1) for w in plain_words(text)], np.int64)
             if len(known) >= SEED_WORDS:
                 self.keys.append(key)
-                self.texts.append(np.array(known, np.int64))
+                self.texts.append(known)
+            elif len(known):
+                few.append((key, known))
+        #: Keys of the items that are shorter than a seed, by length and words.
+        self.short: dict[int, dict[int, list[object]]] = {}
+        for key, known in few:
+            run = int(self.seeds_of(known, len(known))[0])
+            self.short.setdefault(len(known), {}).setdefault(run, []).append(key)
         self.places: dict[int, list[tuple[int, int]]] = {}
         self.seeds = np.unique(np.concatenate([np.zeros(0, np.int64), *map(self.seeds_of, self.texts)]))
 
-    def seeds_of(self, words: np.ndarray) -> np.ndarray:
-        """A number for every three words in a row; -1 where one is not in the benchmark."""
-        n, base = len(words) - SEED_WORDS + 1, len(self.words) + 1
+    def seeds_of(self, words: np.ndarray, width: int = SEED_WORDS) -> np.ndarray:
+        """A number for every ``width`` words in a row; -1 where one is not in the benchmark."""
+        n, base = len(words) - width + 1, len(self.words) + 1
         if n <= 0:
             return np.zeros(0, np.int64)
-        known = reduce(np.logical_and, [words[i:i + n] > 0 for i in range(SEED_WORDS)])
-        return np.where(known, reduce(lambda a, b: a * base + b, [words[i:i + n] for i in range(SEED_WORDS)]), -1)
+        known = reduce(np.logical_and, [words[i:i + n] > 0 for i in range(width)])
+        return np.where(known, reduce(lambda a, b: a * base + b, [words[i:i + n] for i in range(width)]), -1)
 
     def choose(self, counts: dict[int, int]) -> None:
         """Index the rarest seeds of every item, as many as no similar copy can do without."""
@@ -100,25 +114,39 @@ class Items:
         self.places = dict(places)
         self.seeds = np.array(sorted(places), np.int64)
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Benchmark words of many texts, where each text begins, and the positions and values of the seeds found."""
-        words: Words = split_words(texts)
-        own = [plain_word(w) for w in words.vocabulary.to_pylist()]
-        numbers = np.fromiter((self.words.get(w, 0) if w else -1 for w in own), np.int64, len(own))
-        flat = numbers[words.codes] if len(own) else np.zeros(0, np.int64)
-        real = flat >= 0
-        offsets, flat = np.append(0, np.cumsum(real))[words.offsets], flat[real]
-        seeds = self.seeds_of(flat)
-        at = np.flatnonzero(seeds >= 0)
-        at = at[np.isin(seeds[at], self.seeds)]
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the words of many texts, zero for those not in the benchmark, and where each text begins."""
+        words: Words = split_words(texts)  # at ASCII spaces, so that few different pieces are left to look at
+        pieces = [[self.words.get(w, 0) for w in plain_words(piece)] for piece in words.vocabulary.to_pylist()]
+        sizes = np.array([len(piece) for piece in pieces], np.int64)
+        numbers = np.fromiter(chain.from_iterable(pieces), np.int64, int(sizes.sum()))
+        counts = sizes[words.codes]
+        ends = np.append(0, np.cumsum(counts))
+        first = (np.cumsum(sizes) - sizes)[words.codes]
+        return numbers[np.repeat(first - ends[:-1], counts) + np.arange(ends[-1])], ends[words.offsets]
+
+    def found(self, flat: np.ndarray, offsets: np.ndarray, width: int,
+              wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, position and number of every run of ``width`` words that is ``wanted`` and lies within one text."""
+        runs = self.seeds_of(flat, width)
+        at = np.flatnonzero(runs >= 0)
+        at = at[np.isin(runs[at], wanted)]
         owner = np.searchsorted(offsets, at, side="right") - 1
-        at = at[at + SEED_WORDS <= offsets[owner + 1]]
-        return flat, offsets, at, seeds[at]
+        inside = at + width <= offsets[owner + 1]
+        return owner[inside], at[inside], runs[at[inside]]
+
+    def seeds_in(self, texts: pa.Array) -> np.ndarray:
+        """The seeds that stand in the texts, with repeats."""
+        return self.found(*self.read(texts), SEED_WORDS, self.seeds)[2]
 
     def matches(self, texts: pa.Array) -> Iterator[tuple[int, object, float]]:
         """``(text, item, similarity)`` for every text and item that are similar enough."""
-        flat, offsets, at, seeds = self.read(texts)
-        owner = np.searchsorted(offsets, at, side="right") - 1
+        flat, offsets = self.read(texts)
+        for width, short in self.short.items():
+            owner, _, runs = self.found(flat, offsets, width, np.array(list(short), np.int64))
+            for text, run in np.unique(np.stack([owner, runs]), axis=1).T.tolist():
+                yield from ((text, key, 1.0) for key in short[run])
+        owner, at, seeds = self.found(flat, offsets, SEED_WORDS, self.seeds)
         laid = defaultdict(set)
         for text, place, seed in zip(owner.tolist(), at.tolist(), seeds.tolist()):
             for number, i in self.places[seed]:
@@ -143,7 +171,7 @@ def blocks(benchmark: DataFrame, most_words: int) -> Iterator[list[tuple[object,
     block, size = [], 0
     for key, text in benchmark.where("item IS NOT NULL").toLocalIterator():
         block.append((key, text))
-        size += len(text.split())
+        size += len(plain_words(text))
         if size >= most_words:
             yield block
             block, size = [], 0
@@ -155,8 +183,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
           similarity: float = LEAST_SIMILARITY, block_words: int = BLOCK_WORDS) -> DataFrame:
     """``(key, item_id, similarity)`` for every document that has a passage similar to a test item.
 
-    ``benchmark(item_id, text)``: items that are null or have fewer than three words match nothing. A document with
-    several such passages of one item has one row, with the best. Repeated rows of ``docs`` have a row each.
+    ``benchmark(item_id, text)``: items that are null or have no words match nothing, those of one or two words only
+    themselves. A document with several such passages of one item has one row, with the best. Repeated rows of ``docs``
+    have a row each.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -170,7 +199,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches):
-                seeds, counts = np.unique(items.read(batch["text"])[3], return_counts=True)
+                seeds, counts = np.unique(items.seeds_in(batch["text"]), return_counts=True)
                 yield pa.record_batch([seeds, counts], ["seed", "n"])
 
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

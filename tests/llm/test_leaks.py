@@ -73,6 +73,24 @@ def test_copy_without_its_first_words_opens_the_first_document(spark, missing):
     assert [tuple(r) for r in leaks.leaks(docs, bench).collect()] == [(1, 5, (20 - missing) / 20)]
 
 
+def test_unicode_spaces_part_words(spark):
+    item = WORDS[:20]
+    shown = "".join(w + {3: "\u00a0", 9: "\u3000", 15: "\u2009"}.get(i, " ") for i, w in enumerate(item))
+    docs = spark.createDataFrame([(1, shown), (2, " ".join(item))], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item)), (6, shown)], "item_id long, text string")
+    assert sorted(tuple(r) for r in leaks.leaks(docs, bench).collect()) == [(d, i, 1.0) for d in (1, 2) for i in (5, 6)]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    """Sentences are made up. Items of one or two words match whole words only, and not across documents."""
+    docs = ["he said: Forty-two! twice, forty-two", "fortytwos are not", "the red", "fox and the red\u00a0Fox, red fox", None,
+            "他说今天的天气非常好我们去公园。", "今天的天气不好", "วันนี้อากาศดีมากเราไปสวนกัน"]
+    items = ["forty-two", "red fox", "今天的天气非常好。", "อากาศดีมาก", "...", ""]
+    found = leaks.leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                        spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 0, 1.0), (3, 1, 1.0), (5, 2, 1.0), (7, 3, 1.0)]
+
+
 def test_common_item_is_still_found(spark):
     """Seeds that leaked copies make frequent are still used if no rarer ones are left."""
     item = " ".join(WORDS[:30])
