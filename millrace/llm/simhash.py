@@ -187,14 +187,17 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 
 def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **limits: int) -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component the row with the smallest key stays.
+    """The rows of ``docs`` without near duplicates: of each component one row stays, that with the smallest key.
 
-    Rows that repeat that key stay too, as they can't be told apart. Of components whose keys are all null, all rows
-    stay.
+    Keys may repeat or be null, as rows are told apart by a number that is stored with them. A null key stays only if its
+    component has no other; of rows with the same key, any one stays.
     """
-    found = near_duplicates(docs, key, text, **limits)
-    gone = found.where(F.col(key) != F.col("component_id")).select(F.col(key).alias("_gone")).distinct()
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+    row = F.struct(F.col(key).isNull().alias("unkeyed"), F.col(key).alias("key"),
+                   F.monotonically_increasing_id().alias("number"))
+    rows = stored(docs.withColumn("_row", row), "numbered")
+    found = near_duplicates(rows, "_row", text, **limits)
+    gone = found.where("_row.number != component_id.number").select(F.col("_row.number").alias("_gone"))
+    return rows.join(gone, rows["_row.number"] == gone["_gone"], "left_anti").drop("_row")
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_same_as_comparing_all_pairs(spark):
     assert kept == {c for _, _, c in found} | {None}
 
 
+def test_one_row_of_each_component_stays(spark):
+    """Keys that repeat or are null neither keep copies nor take other texts with them. All texts are made up."""
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(60)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    kept = simhash.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == sorted([(1, a), (2, b), (3, c), (None, d)], key=str)
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).collect() == []
