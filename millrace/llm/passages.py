@@ -65,6 +65,13 @@ def at_most_twice(values: np.ndarray) -> np.ndarray:
     return np.repeat(found, np.minimum(counts, 2))
 
 
+def two_of_each(values: np.ndarray) -> np.ndarray:
+    """The positions of every value's first two occurrences."""
+    order = np.argsort(values, kind="stable")
+    found = values[order]
+    return order[np.append([True, True], found[2:] != found[:-2])[:len(order)]]
+
+
 def dealt(shard: int, values: pa.Array, bucket: np.ndarray) -> pa.Table:
     """One row for every bucket with its values."""
     order = np.argsort(bucket, kind="stable")
@@ -138,7 +145,8 @@ def cut_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "tex
         columns = [words.vocabulary.take(pa.array(words.codes[places + i])) for i in range(phrase)]
         named = pc.binary_join_element_wise(*columns, " ")
         ranks = rolling(words.hashes(), phrase)[places] % np.uint64(shards)
-        return dealt(part["shard"][0].as_py(), named, ranks)
+        kept = two_of_each(named.dictionary_encode().indices.to_numpy())
+        return dealt(part["shard"][0].as_py(), named.take(pa.array(kept)), ranks[kept])
 
     def locate(part: pa.Table, phrases: pa.Table) -> pa.Table:
         if not part.num_rows or not phrases.num_rows:

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from millrace.llm import passages
 from millrace.llm.passages import cut_repeated_passages, occurrences
 
 
@@ -35,6 +36,16 @@ def test_same_as_counting_all_windows(spark, shard_bytes):
     assert got == plain_cut(rows, 35)
 
 
+def test_common_phrases_are_counted_from_two_entries_a_shard(spark, monkeypatch):
+    counted, repeated = [], passages.repeated
+    monkeypatch.setattr(passages, "repeated", lambda found: counted.append(found) or repeated(found))
+    common = " ".join(f"w{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{common} end{i}") for i in range(50)], "doc_id long, text string")
+    assert {r.n_removed for r in cut_repeated_passages(docs).collect()} == {40}
+    phrases = Counter((r.shard, phrase) for r in counted[0].collect() for phrase in r.found)
+    assert max(phrases.values()) == 2
+
+
 def test_no_rows(spark):
     assert cut_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
