@@ -74,7 +74,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
     texts have no words; texts without a language count as ``und``. Repeated rows count again.
     """
     ship_package(docs.sparkSession)
-    rows, shards = dealt_to_shards(docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")), **dealing)
+    rows, shards = dealt_to_shards(docs, {"text": F.col(text), "lang": F.col(lang)}, **dealing)
     short, long = range(1, 3), range(3, max_words + 1)
 
     def opened(part: pa.Table) -> tuple[Pieces, np.ndarray]:
@@ -137,11 +137,9 @@ def collocations(counts: DataFrame, absorbed_percent: int = ABSORBED_PERCENT) ->
     part = lambda start, length: F.array_join(F.slice("words", start, length), " ")
     parts = lambda name: counts.where("n_words > 0").select("lang", F.col("phrase").alias(name), F.col("n").alias(f"n_{name}"))
 
-    # every shorter phrase within a longer one, with the count of the longer one
-    lengths = F.sequence(F.lit(2), F.col("n_words") - 1)
-    within = F.flatten(F.transform(lengths, lambda m: F.transform(
-        F.sequence(F.lit(1), F.col("n_words") - m + 1), lambda i: part(i, m))))
-    longer = phrases.where("n_words > 2").select("lang", F.explode(within).alias("phrase"), F.col("n").alias("n_longer"))
+    # a phrase has no more occurrences than what stands within it, so the most frequent longer phrase is longer by one word
+    shorter = F.array(part(F.lit(1), F.col("n_words") - 1), part(F.lit(2), F.col("n_words") - 1))
+    longer = phrases.where("n_words > 2").select("lang", F.explode(shorter).alias("phrase"), F.col("n").alias("n_longer"))
     longer = longer.groupBy("lang", "phrase").agg(F.max("n_longer").alias("n_longer"))
     kept = phrases.join(longer.hint("merge"), ["lang", "phrase"], "left").where(
         F.col("n_longer").isNull() | (100 * F.col("n_longer") < absorbed_percent * F.col("n")))

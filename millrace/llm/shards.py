@@ -15,7 +15,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a shard, on average. Memory in a task follows from it, or from the longest text.
@@ -25,12 +25,16 @@ QUESTION = "level long, bucket long, shard long, asked array<long>, counts array
 ANSWER = "level long, bucket long, shard long, totals array<long>, all_counts long, all_keys long"
 
 
-def dealt_to_shards(rows: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
-    """``rows`` with a column ``shard``, partitioned by it, and the number of shards."""
-    total = rows.agg(F.sum(F.octet_length(text))).first()[0] or 0
+def dealt_to_shards(rows: DataFrame, columns: dict[str, Column], shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
+    """The ``columns`` of all rows with a column ``shard``, partitioned by it, and the number of shards.
+
+    ``columns`` must have a ``text``. All columns of a row choose its shard, so copies of a text part unless the whole row repeats.
+    """
+    total = rows.agg(F.sum(F.octet_length(columns["text"]))).first()[0] or 0
     shards = math.ceil(total / shard_bytes) or 1
-    own = F.xxhash64(*[F.col(c) for c in rows.columns])
-    return rows.withColumn("shard", F.pmod(own, F.lit(shards).cast("long"))).repartition(shards, "shard"), shards
+    own = F.xxhash64(*[F.col(f"`{f.name}`") for f in rows.schema if "map<" not in f.dataType.simpleString()])
+    shard = F.pmod(own, F.lit(shards).cast("long")).alias("shard")
+    return rows.select(*[c.alias(name) for name, c in columns.items()], shard).repartition(shards, "shard"), shards
 
 
 def order_of(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -40,11 +44,11 @@ def order_of(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def question(level: int, shard: int, keys: np.ndarray, counts: np.ndarray, buckets: int) -> pa.Table:
-    """Ask for the totals of ``keys``, which ascend without repeats; one row for each bucket."""
+    """Ask for the totals of ``keys``, which ascend without repeats; one row for each bucket, even where nothing is asked."""
     own, order = order_of(keys, buckets)
-    found, starts = np.unique(own[order], return_index=True)
-    offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
-    same = lambda value: pa.array(np.full(len(found), value, np.int64))
+    found = np.arange(buckets)
+    offsets = pa.array(np.searchsorted(own[order], np.arange(buckets + 1)).astype(np.int32))
+    same = lambda value: pa.array(np.full(buckets, value, np.int64))
     lists = [pa.ListArray.from_arrays(offsets, pa.array(x[order].view(np.int64))) for x in (keys, counts)]
     return pa.table([same(level), pa.array(found), same(shard), *lists], ["level", "bucket", "shard", "asked", "counts"])
 
