@@ -2,8 +2,7 @@
 
 Phrases are counted exactly, within pieces of text between punctuation marks. A phrase is common only if every pair of
 neighbouring words in it is. So each shard first asks for the totals of its words and pairs, then for those of the longer
-phrases that common pairs leave, and writes out what is common in the whole corpus. Hashes only decide what to write out;
-counts are summed by the phrases themselves.
+phrases that common pairs leave. Of the shards that have a common phrase, one writes it out with its total.
 
 The counts are then kept as sorted streams. In prefix order a phrase meets the count of its first words, in suffix order
 that of its last words, and in the order of their parts longer phrases meet the shorter ones that they extend. All of these are merge
@@ -87,13 +86,14 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
         return question(1, part["shard"][0].as_py(), keys, counts, shards)
 
     def common_short(pieces: Pieces, room: np.ndarray, answered: pa.Table) -> tuple[tuple[np.ndarray, ...], np.ndarray]:
-        """The common words and pairs, and the room that pairs leave for longer phrases."""
+        """The common words and pairs to write out, and the room that all common pairs leave for longer phrases."""
         every, starts, lengths = pieces.keys(short, room)
-        keys, first, own, counts = np.unique(every, return_index=True, return_inverse=True, return_counts=True)
-        common = told(1, keys, answered, shards) >= min_count
+        _, first, own = np.unique(every, return_index=True, return_inverse=True)
+        totals, mine = told(1, answered)
         linked = np.zeros(len(room), bool)
-        linked[starts[common[own] & (lengths == 2)]] = True
-        return (starts[first[common]], lengths[first[common]], counts[common]), run_lengths(linked) + 1
+        linked[starts[(totals >= min_count)[own] & (lengths == 2)]] = True
+        mine &= totals >= min_count
+        return (starts[first[mine]], lengths[first[mine]], totals[mine]), run_lengths(linked) + 1
 
     def ask_long(part: pa.Table, answered: pa.Table) -> pa.Table:
         pieces, room = opened(part)
@@ -104,9 +104,10 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
         pieces, room = opened(part)
         found, room = common_short(pieces, room, answered)
         every, starts, lengths = pieces.keys(long, room)
-        keys, first, counts = np.unique(every, return_index=True, return_counts=True)
-        common = told(2, keys, answered, shards) >= min_count
-        more = starts[first[common]], lengths[first[common]], counts[common]
+        first = np.unique(every, return_index=True)[1]
+        totals, mine = told(2, answered)
+        mine &= totals >= min_count
+        more = starts[first[mine]], lengths[first[mine]], totals[mine]
         starts, lengths, counts = (np.concatenate(x) for x in zip(found, more))
         order = np.argsort(lengths, kind="stable")
         names, totals = pieces.langs.dictionary, np.bincount(pieces.lang[pieces.inner], minlength=len(pieces.langs.dictionary))
@@ -122,8 +123,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", max_w
         known = known.unionByName(answers(asked, shards))
     written = by_shard.cogroup(known.repartition(shards, "shard").groupBy("shard")).applyInArrow(
         write_common, "lang string, phrase string, n_words long, n long")
-    summed = written.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))
-    return summed.where((F.col("n") >= min_count) | (F.col("n_words") == 0))
+    return written.groupBy("lang", "phrase", "n_words").agg(F.sum("n").alias("n"))  # shards have their own numbers of words
 
 
 def collocations(counts: DataFrame, absorbed_percent: int = ABSORBED_PERCENT) -> DataFrame:

@@ -122,8 +122,7 @@ def text_scores(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         return pa.concat_tables([question(n, shard, *tokens.keys(n)[:2], shards) for n in lengths])
 
     def known_pairs(tokens: Tokens, answered: pa.Table) -> np.ndarray:
-        keys, _, own = tokens.keys(2)
-        return told(2, keys, answered, shards)[own]
+        return told(2, answered)[0][tokens.keys(2)[2]]
 
     def triples(tokens: Tokens, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Triples of tokens whose first two are a state: keys, counts, which one ends where, and where any does."""
@@ -142,11 +141,10 @@ def text_scores(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     def score(part: pa.Table, answered: pa.Table) -> pa.Table:
         tokens = Tokens.of(part)
-        words, _, own = tokens.keys(1)
-        seen = {1: told(1, words, answered, shards)[own], 2: known_pairs(tokens, answered)}
-        keys, _, own, at = triples(tokens, seen[2])
+        seen = {1: told(1, answered)[0][tokens.keys(1)[2]], 2: known_pairs(tokens, answered)}
+        _, _, own, at = triples(tokens, seen[2])
         seen[3] = np.zeros(len(tokens.hashes), np.int64)
-        seen[3][at] = told(3, keys, answered, shards)[own]
+        seen[3][at] = told(3, answered)[0][own]
         of_words = answered.filter(pc.equal(answered["level"], 1))
         size, distinct = (pc.sum(of_words[c]).as_py() for c in ("all_counts", "all_keys"))
         chances = Automaton(seen, tokens.hashes == END, size, distinct).read()
