@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,10 +167,9 @@ RATING_ROWS = [("p", 1, 50), ("q", 2, 10), ("r", 1, 100)]
 
 def literal_ratings_join(spark: SparkSession, base: str) -> DataFrame:
     """Typed literal ratings joined to category weights built from the channel weights: name, points x weight."""
-    from pyspark.sql import Window
-
     w = weights(spark, base).select(F.col("channel").alias("category"), "weight")
-    ranked = w.withColumn("category_rank", F.row_number().over(Window.orderBy("category")).cast("int"))
+    first = w.select("category").orderBy("category").limit(max(rank for _, rank, _ in RATING_ROWS))  # as few rows as are rated
+    ranked = first.withColumn("category_rank", F.row_number().over(Window.orderBy("category")).cast("int"))
     ratings = spark.createDataFrame(RATING_ROWS, RATING_SCHEMA)
     categories = ranked.select("category_rank", "category")
     typed = ratings.join(checked_broadcast(categories), "category_rank").select("name", "category", "points")

@@ -194,14 +194,17 @@ def consumer_start_offsets(spark: SparkSession, base: str, group_id: str = "addr
 
 
 def group_offsets(spark: SparkSession, base: str) -> DataFrame:
-    """Next offset per group and queue: the largest of the log end and every saved value."""
+    """Next offset per group and queue: the largest of the log end and every saved value.
+
+    A group reads all queues of its topics. A queue that only other groups have offsets for has no next offset yet.
+    """
     offs = offsets_table(spark, base)
     group_topics = offs.select("group_id", "topic").distinct()
     log_end = mq.log_bounds(messages(spark, base).select(*mq.QUEUE, "queue_offset")).select(*mq.QUEUE, "log_end")
     saved = offs.groupBy("group_id", *mq.QUEUE).agg(F.max("next_offset").alias("saved"))
-    from_log = group_topics.join(log_end, "topic")
+    queues = offs.select(*mq.QUEUE).distinct().join(log_end, mq.QUEUE, "full")
     keys = ["group_id", *mq.QUEUE]
-    both = from_log.join(saved, keys, "full")
+    both = group_topics.join(queues, "topic").join(saved, keys, "left")
     return both.select(*keys, F.greatest("log_end", "saved").cast("long").alias("next_offset"))
 
 
@@ -414,9 +417,10 @@ GROUP_OFFSETS_SQL = """
 WITH gt AS (SELECT DISTINCT group_id, topic FROM mq_offsets),
 logq AS (SELECT topic, broker, queue_id, max(queue_offset) + 1 AS log_end FROM mq_messages GROUP BY ALL),
 saved AS (SELECT group_id, topic, broker, queue_id, max(next_offset) AS saved FROM mq_offsets GROUP BY ALL),
-fromlog AS (SELECT group_id, topic, broker, queue_id, log_end FROM gt JOIN logq USING (topic))
+queues AS (SELECT topic, broker, queue_id FROM mq_messages UNION SELECT topic, broker, queue_id FROM mq_offsets)
 SELECT group_id, topic, broker, queue_id, greatest(log_end, saved) AS next_offset
-FROM fromlog FULL JOIN saved USING (group_id, topic, broker, queue_id)
+FROM gt JOIN queues USING (topic) LEFT JOIN logq USING (topic, broker, queue_id)
+LEFT JOIN saved USING (group_id, topic, broker, queue_id)
 """
 
 CONSUMER_LAG_SQL = """

@@ -5,7 +5,7 @@ the same ``root`` resumes from its checkpoint: already-processed input is neithe
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,7 +13,7 @@ from millrace.functions.text import decode_utf8, last_token, split_tokens
 from millrace.operators import messages as mq
 from millrace.operators import windows as win
 from millrace.operators.iterate import iterate_feedback as feedback_loop
-from millrace.operators.ordering import running_aggregate
+from millrace.operators.ordering import ranked_within_groups
 from millrace.operators.relational import whole_row_max_by
 from millrace.plans import inspection as insp
 from millrace.plans import ticks as tk
@@ -142,48 +142,48 @@ def app_log_records(spark: SparkSession, base: str, root: str | None = None, max
 
 # --- running total of number messages -------------------------------------------------------------------------------
 
-RUNNING_SCHEMA = T.StructType([
-    T.StructField("msg_id", T.LongType()), T.StructField("value", T.IntegerType()),
-    T.StructField("running_sum", T.LongType()),
-])
-TOTAL_SCHEMA = T.StructType([
-    T.StructField("total", T.LongType()), T.StructField("store_ts", T.TimestampType()),
-    T.StructField("msg_id", T.LongType()),
+BLOCK_SUM_SCHEMA = T.StructType([
+    T.StructField("block", T.TimestampType()), T.StructField("msg_id", T.LongType()), T.StructField("store_ts", T.TimestampType()),
+    T.StructField("value", T.IntegerType()), T.StructField("so_far", T.LongType()),
 ])
+BLOCK_SCHEMA = T.StructType([T.StructField("block", T.TimestampType()), T.StructField("total", T.LongType())])
 
 
 def running_sum(spark: SparkSession, base: str, root: str | None = None, topic: str = "num_in",
                 max_files: int | None = None) -> DataFrame:
     """Running total of valid numbers in arrival order, one output per input, as a resumable stream.
 
-    Each micro-batch adds its own prefix sums to the total carried from the batch before (saved per batch id, so a
-    retried batch sees the same carry). Batches must arrive in arrival order, as files of a replayed log do; a message
-    older than the last one counted is an error, since totals already given out would be wrong.
+    Numbers are kept in blocks, one for each hour of arrival, with the sum within the block so far. A number's running
+    total is that plus the totals of all earlier blocks, which is one row for each hour. So messages may come late and in any
+    order: a batch writes only the blocks anew that it adds to. Replayed messages fall into the block that has them.
     """
     out = _root(spark, root, "running-sum")
     msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
-    deduped = msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])
+
+    def newest_blocks(until: int | None = None) -> DataFrame:
+        blocks = read_batches(spark, f"{out}/_blocks", BLOCK_SCHEMA)
+        blocks = blocks if until is None else blocks.where(F.col(BATCH) < until)
+        return whole_row_max_by(blocks, ["block"], [BATCH])
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        state = last_state(spark, f"{out}/_totals", TOTAL_SCHEMA, batch_id)
-        carry = (state or {}).get("total") or 0
-        nums = accepted(mq.with_numbers(batch)).select("msg_id", "store_ts", "value").persist()
-        place = F.struct("store_ts", "msg_id")
-        seen = nums.agg(F.min(place).alias("first"), F.max(place).alias("last"),
-                        F.coalesce(F.sum(F.col("value").cast("long")), F.lit(0)).alias("total")).first()
-        last = (state["store_ts"], state["msg_id"]) if state and state["store_ts"] else None
-        if last and seen["first"] and tuple(seen["first"]) < last:
-            raise ValueError(f"message {seen['first']['msg_id']} is older than message {last[1]}, which was counted before")
-        sums = running_aggregate(nums.withColumn("_v", F.col("value").cast("long")), ["store_ts", "msg_id"],
-                                 "_v", "sum", "_local")
-        result = sums.select("msg_id", "value", (F.col("_local") + F.lit(carry)).cast("long").alias("running_sum"))
-        write_batch(result, f"{out}/sums", batch_id)
-        until = tuple(seen["last"]) if seen["last"] else last or (None, None)
-        write_batch(spark.createDataFrame([(carry + seen["total"], *until)], TOTAL_SCHEMA), f"{out}/_totals", batch_id)
-        nums.unpersist()
+        columns = ["block", "msg_id", "store_ts", "value"]
+        valid = accepted(mq.with_numbers(batch.select("msg_id", "store_ts", "body")))
+        added = valid.withColumn("block", F.date_trunc("hour", "store_ts")).select(*columns).persist()
+        touched = newest_blocks(batch_id).join(added.select("block").distinct(), "block", "left_semi")
+        known = read_batches(spark, f"{out}/sums", BLOCK_SUM_SCHEMA).join(touched, ["block", BATCH], "left_semi")
+        numbers = known.select(*columns).unionByName(added).distinct()
+        sums = ranked_within_groups(numbers, ["block"], ["store_ts", "msg_id"],
+                                    value=F.col("value").cast("long"), total="so_far")
+        write_batch(sums.select(*columns, "so_far"), f"{out}/sums", batch_id)
+        written = read_batches(spark, f"{out}/sums", BLOCK_SUM_SCHEMA).where(F.col(BATCH) == batch_id)
+        write_batch(written.groupBy("block").agg(F.sum("value").alias("total")), f"{out}/_blocks", batch_id)
+        added.unpersist()
 
-    for_each_batch(deduped, step, f"{out}/_checkpoint")
-    return read_batches(spark, f"{out}/sums", RUNNING_SCHEMA).drop(BATCH)
+    for_each_batch(msgs, step, f"{out}/_checkpoint")
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row for each hour
+    blocks = newest_blocks().select("block", BATCH, F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
+    sums = read_batches(spark, f"{out}/sums", BLOCK_SUM_SCHEMA).join(blocks, ["block", BATCH])
+    return sums.select("msg_id", "value", (F.col("so_far") + F.col("before")).alias("running_sum"))
 
 
 # --- sliding event-time windows with lateness -----------------------------------------------------------------------
@@ -279,7 +279,10 @@ def tick_time_buckets(spark: SparkSession, base: str, root: str | None = None,
 
 # --- wafer event ingest ---------------------------------------------------------------------------------------------
 
-SEEN_SCHEMA = T.StructType([T.StructField("delivery", T.StringType())])
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("delivery", T.StringType()), T.StructField("msg_id", T.LongType()),
+    T.StructField("store_ts", T.TimestampType()), T.StructField(REJECT, T.StringType()),
+])
 WAFER_EVENT_SCHEMA = T.StructType(
     [T.StructField("correlation_id", T.StringType()), T.StructField("msg_id", T.LongType()),
      T.StructField("elem_pos", T.IntegerType()), T.StructField("f_wafer_id", T.LongType())]
@@ -293,29 +296,37 @@ def wafer_event_ingest(spark: SparkSession, base: str, root: str | None = None,
     """Drop redeliveries by correlation id, parse each JSON array into typed wafer events and append them to the
     wafer event table; non-array bodies are set aside.
 
-    Within a batch the first delivery (smallest store time, then msg_id) of each correlation id wins; ids already
-    ingested by earlier batches are skipped, so later redeliveries never add rows. Messages without a correlation id
-    are known by their msg_id. Across batches the smallest store time wins only if files arrive in store order, as a
-    broker log does.
+    Of each correlation id the delivery with the smallest store time, then msg_id, counts. Deliveries may come in any order:
+    each batch appends the first delivery of its ids, and the first of these is chosen on reading. So no batch looks at
+    what came before it, and there is no state to keep. Messages without a correlation id are known by their msg_id.
     """
+    out = wafer_deliveries(spark, base, root, max_files)
+    events = read_batches(spark, f"{out}/events", WAFER_EVENT_SCHEMA)
+    return events.join(first_of_all(spark, out), ["msg_id", BATCH], "left_semi").select(*WAFER_EVENT_SCHEMA.names)
+
+
+def wafer_deliveries(spark: SparkSession, base: str, root: str | None = None, max_files: int | None = None) -> str:
+    """Stream wafer-event messages into a table of deliveries and one of their events; returns the output folder."""
     out = _root(spark, root, "wafer-events")
     msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == "wafer_evt").select(
         "msg_id", "correlation_id", "body", "store_ts"
     )
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, f"{out}/_seen", SEEN_SCHEMA).where(F.col(BATCH) < batch_id).select(
-            "delivery")
         delivery = F.coalesce(F.concat(F.lit("c"), "correlation_id"), F.concat(F.lit("m"), "msg_id"))
-        fresh = insp.first_deliveries(batch).withColumn("delivery", delivery).join(seen, "delivery", "left_anti")
-        decoded = insp.decode_wafer_events(fresh).persist()
-        write_batch(decoded.where(F.col(REJECT).isNotNull()).select("msg_id", REJECT), f"{out}/rejects", batch_id)
+        decoded = insp.decode_wafer_events(insp.first_deliveries(batch)).persist()
         write_batch(insp.explode_wafer_events(decoded).select(*insp.WAFER_EVENT_COLUMNS), f"{out}/events", batch_id)
-        write_batch(decoded.select(delivery.alias("delivery")), f"{out}/_seen", batch_id)
+        write_batch(decoded.select(delivery.alias("delivery"), "msg_id", "store_ts", REJECT), f"{out}/deliveries", batch_id)
         decoded.unpersist()
 
     for_each_batch(msgs, step, f"{out}/_checkpoint")
-    return read_batches(spark, f"{out}/events", WAFER_EVENT_SCHEMA).drop(BATCH)
+    return out
+
+
+def first_of_all(spark: SparkSession, out: str) -> DataFrame:
+    """The first delivery of each id over all batches, with the reason if it was set aside."""
+    deliveries = read_batches(spark, f"{out}/deliveries", DELIVERY_SCHEMA)
+    return whole_row_max_by(deliveries, ["delivery"], ["store_ts", "msg_id", BATCH], smallest=True)
 
 
 # --- address pipeline -----------------------------------------------------------------------------------------------

@@ -372,7 +372,7 @@ def test_republish_writes_the_topic_and_rejects(spark, tmp_path):
     base = write_tables(spark, str(tmp_path / "t"), {"mq_messages": rows})
     out = messages.republish_topic(spark, base, publish_root=str(tmp_path / "pub"))
     assert [r.msg_id for r in out.collect()] == [1]
-    assert [r.msg_id for r in spark.read.parquet(str(tmp_path / "pub" / "_rejects")).collect()] == [2]
+    assert [r.msg_id for r in spark.read.parquet(str(tmp_path / "pub" / "run=*" / "rejects")).collect()] == [2]
 
 
 def test_wafer_fields_of_another_json_type_read_as_null(spark, tmp_path):
@@ -395,3 +395,11 @@ def test_republish_with_nothing_publishable(spark, tmp_path):
     base = write_tables(spark, str(tmp_path / "t"), {"mq_messages": [message(1, "addr_in", None)]})
     out = messages.republish_topic(spark, base, publish_root=str(tmp_path / "pub"))
     assert out.count() == 0 and out.columns == ["msg_id", "topic", "tag", "key", "body"]
+
+
+def test_group_reads_queues_that_only_other_groups_saved(spark, tmp_path):
+    # made-up offsets: topic "a" has queue 0 in the log and queue 1 in the offsets of one group
+    saved = [(1, "g", "a", "b0", 0, 9, "committed", None, ts(0)), (2, "h", "a", "b0", 1, 4, "committed", None, ts(0))]
+    base = write_tables(spark, str(tmp_path), {"mq_messages": [message(1, "a", "x", offset=6)], "mq_offsets": saved})
+    found = {(r.group_id, r.queue_id): r.next_offset for r in messages.group_offsets(spark, base).collect()}
+    assert found == {("g", 0): 9, ("g", 1): None, ("h", 0): 7, ("h", 1): 4}

@@ -95,17 +95,34 @@ def test_repeated_batch_adds_no_text(spark, tmp_out):
     assert spark.read.option("recursiveFileLookup", True).text(f"{tmp_out}/text").count() == 2
 
 
-def test_older_message_after_the_total_is_refused(spark, tmp_out):
+@pytest.mark.parametrize("job,sql", [
+    (jobs.running_sum, numbers.RUNNING_SUM_SQL), (jobs.wafer_event_ingest, inspection.WAFER_EVENT_INGEST_SQL)])
+def test_files_may_come_in_reverse_order(spark, sf001, con, tmp_out, job, sql):
+    """The newest messages come first, a file is delivered twice, and the stream restarts in between."""
+    base = f"{tmp_out}/tables"
+    os.makedirs(base)
+    parts = _split_table(sf001, "mq_messages", tmp_out, 4)
+    renamed = [shutil.copy(p, f"{os.path.dirname(p)}/again-{i:03d}.parquet") for i, p in enumerate(reversed([*parts, parts[3]]))]
+    _deliver(renamed[:2], base, "mq_messages")
+    job(spark, base, root=f"{tmp_out}/job", max_files=1)
+    _deliver(renamed[2:], base, "mq_messages")
+    got = oracle.rows_of_spark(job(spark, base, root=f"{tmp_out}/job", max_files=1))
+    assert oracle.diff(got, oracle.rows_of_sql(con, sql)) == ""
+    assert len(glob.glob(f"{tmp_out}/job/_checkpoint/commits/*")) == 5
+
+
+def test_late_number_changes_later_totals(spark, tmp_out):
     from tables import message, write_tables
 
-    # made-up numbers; the second delivery is older than the first
-    base = write_tables(spark, f"{tmp_out}/tables", {"mq_messages": [message(2, "num_in", "5", 10.0)]})
-    assert jobs.running_sum(spark, base, root=f"{tmp_out}/job").first()["running_sum"] == 5
-    late = write_tables(spark, f"{tmp_out}/late", {"mq_messages": [message(1, "num_in", "7", 5.0)]})
+    # made-up numbers; the second delivery is older than the first, and one message is replayed
+    base = write_tables(spark, f"{tmp_out}/tables", {"mq_messages": [message(2, "num_in", "5", 10.0), message(3, "num_in", "1", 9000.0)]})
+    run = lambda: sorted((r.msg_id, r.running_sum) for r in jobs.running_sum(spark, base, root=f"{tmp_out}/job").collect())
+    assert run() == [(2, 5), (3, 6)]
+    late = [message(1, "num_in", "7", 5.0), message(2, "num_in", "5", 10.0), message(4, "num_in", "x", 6.0)]
+    late = write_tables(spark, f"{tmp_out}/late", {"mq_messages": late})
     for path in glob.glob(f"{late}/mq_messages.parquet/part-*"):
         shutil.copy(path, f"{base}/mq_messages.parquet")
-    with pytest.raises(Exception, match="counted before"):
-        jobs.running_sum(spark, base, root=f"{tmp_out}/job")
+    assert run() == [(1, 7), (2, 12), (3, 13)] == run()
 
 
 def test_count_trigger_stream_matches_batch(spark, sf001, tmp_out):
