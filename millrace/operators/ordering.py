@@ -10,9 +10,12 @@ same slots, so a group holding a third of all rows is still spread over many tas
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from millrace.session import frozen
 
@@ -131,6 +134,12 @@ def _with_carry(slots: DataFrame, groups: Sequence[str], pieces: dict[str, Colum
     return slots.join(F.broadcast(carried), same, "left").drop("_c_pid", "_c_n", *[f"_c_{g}" for g in groups])
 
 
+def _as_number(df: DataFrame, column: Column | str) -> Column | None:
+    """A number that rises with ``column``, or None where it has no such number."""
+    kind = df.schema[column].dataType if isinstance(column, str) else None
+    return F.col(column).cast("double") if isinstance(kind, T.NumericType | T.TimestampType) else None
+
+
 def ranked_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -138,20 +147,53 @@ def ranked_within_groups(
     pos: str = "pos",
     value: Column | str | None = None,
     total: str | None = None,
+    range_rows: int = RANGE_ROWS,
 ) -> DataFrame:
     """Attach ``pos`` (1-based rank inside each group of ``groups`` by ``order``) and optionally ``total``, the running
     sum of ``value`` inside the group up to and including each row.
 
-    Rows are sorted by (groups, order) over all partitions, so no task ever holds a whole group. Null group keys form a
-    group of their own.
+    A group of more than ``range_rows`` rows is cut into ranges of its first order column. Rows are ranked within their range, and
+    what earlier ranges hold is added from a table with a row for each range of such a group. So rows are shuffled once,
+    and no task holds a whole large group. If the first order column is no number or time, all rows are sorted instead.
+    Null group keys form a group of their own.
     """
     keys = list(groups)
     base = df if value is None else df.withColumn("_grp_v", F.col(value) if isinstance(value, str) else value)
-    pieces = {"_carry_n": F.count("*")} | ({} if value is None else {"_carry_s": F.sum("_grp_v")})
+    place = _as_number(df, order[0])
+    if place is None:
+        return _ranked_by_sorting(base, keys, order, pos, total)
+    same = lambda prefix: reduce(and_, [F.col(k).eqNullSafe(F.col(f"{prefix}{i}")) for i, k in enumerate(keys)], F.lit(True))
+    named = lambda prefix: [F.col(k).alias(f"{prefix}{i}") for i, k in enumerate(keys)]
+    drop = lambda prefix: [f"{prefix}{i}" for i in range(len(keys))]
+
+    large = base.groupBy(*keys).agg(F.min(place).alias("_low"), F.max(place).alias("_high"), F.count("*").alias("_size")).where(
+        F.col("_size") > range_rows).select(*named("_g"), "_low", ((F.col("_high") - F.col("_low")) / F.ceil(
+            F.col("_size") / range_rows)).alias("_width"))
+    number = F.when(F.col("_width").isNotNull(), F.coalesce(F.floor(F.try_divide(place - F.col("_low"), "_width")), F.lit(-1)))
+    in_ranges = lambda how: base.join(F.broadcast(large), same("_g"), how).withColumn(
+        "_range", F.coalesce(number, F.lit(0))).drop(*drop("_g"), "_low", "_width")
+
+    sums = {"_carry_n": F.count("*")} | ({} if value is None else {"_carry_s": F.sum("_grp_v")})
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    held = in_ranges("inner").groupBy(*keys, "_range").agg(*[c.alias(n) for n, c in sums.items()])
+    carried = held.select(*named("_c"), F.col("_range").alias("_c_range"), *[F.sum(n).over(before).alias(n) for n in sums])
+
+    rows = in_ranges("left").join(F.broadcast(carried), (F.col("_range") == F.col("_c_range")) & same("_c"), "left")
+    within = Window.partitionBy(*keys, "_range").orderBy(*_cols(order))
+    out = rows.withColumn(pos, (F.coalesce("_carry_n", F.lit(0)) + F.row_number().over(within)).cast("long"))
+    if value is not None:
+        local = F.sum("_grp_v").over(within.rowsBetween(Window.unboundedPreceding, 0))
+        out = out.withColumn(total, F.coalesce("_carry_s", F.lit(0)) + F.coalesce(local, F.lit(0)))
+    return out.drop("_range", "_c_range", *drop("_c"), *sums, "_grp_v")
+
+
+def _ranked_by_sorting(base: DataFrame, keys: list[str], order: Sequence[Column | str], pos: str, total: str | None) -> DataFrame:
+    """As :func:`ranked_within_groups`, for any order columns, by a sort of all rows."""
+    pieces = {"_carry_n": F.count("*")} | ({"_carry_s": F.sum("_grp_v")} if total else {})
     slots = _with_carry(sorted_slots(base, [*keys, *_cols(order)]), keys, pieces, F.sum)
     w = Window.partitionBy(PID, *keys).orderBy(IDX)
     out = slots.withColumn(pos, (F.coalesce("_carry_n", F.lit(0)) + F.row_number().over(w)).cast("long"))
-    if value is not None:
+    if total:
         local = F.sum("_grp_v").over(w.rowsBetween(Window.unboundedPreceding, 0))
         out = out.withColumn(total, F.coalesce("_carry_s", F.lit(0)) + F.coalesce(local, F.lit(0)))
     return out.drop(PID, IDX, "_carry_n", "_carry_s", "_grp_v")

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import decode_utf8, split_tokens
 from millrace.operators import messages as mq
-from millrace.operators.ordering import ranked_within_groups
 from millrace.operators.relational import cross_product, whole_row_max_by
-from millrace.session import frozen, scratch_path, table
+from millrace.session import scratch_path, table
 from millrace.sources.lines import REJECT, accepted
 
 MESSAGE_COLUMNS = [
@@ -234,36 +233,21 @@ def group_topic_grid(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def queue_offset_gaps(spark: SparkSession, base: str) -> DataFrame:
+def queue_offset_gaps(spark: SparkSession, base: str, range_offsets: int = 1_000_000) -> DataFrame:
     """Per queue, each maximal run of offsets missing between the smallest and largest offset seen.
 
-    A gap starts at ``o + 1`` for a present ``o`` whose successor is absent (and that is not the largest offset)
-    and ends at ``o - 1`` for a present ``o`` whose predecessor is absent (and that is not the smallest). Both are
-    found with anti-joins keyed by (queue, offset), so a queue holding most offsets is still spread over many
-    tasks; the k-th start of a queue pairs with its k-th end, ranked within the (small) sets of gap bounds.
+    Offsets are cut into ranges. Gaps within a range lie between neighbouring offsets, those between ranges show in a table
+    with a row for each range. So a queue that holds most offsets is spread over many tasks, and rows are shuffled once.
     """
-    offs = messages(spark, base).select(*mq.QUEUE, "queue_offset").distinct()
-    bounds = offs.groupBy(*mq.QUEUE).agg(F.min("queue_offset").alias("lo"), F.max("queue_offset").alias("hi"))
-    present = offs.select(*mq.QUEUE, F.col("queue_offset").alias("o"))
-
-    def missing_neighbours(step: int, kind: str) -> DataFrame:
-        inside = F.col("o") <= F.col("hi") if step > 0 else F.col("o") >= F.col("lo")
-        return (
-            offs.select(*mq.QUEUE, (F.col("queue_offset") + step).alias("o"))
-            .join(present, [*mq.QUEUE, "o"], "left_anti")
-            .join(bounds, mq.QUEUE).where(inside)
-            .select(*mq.QUEUE, F.lit(kind).alias("kind"), "o")
-        )
-
-    # Gap bounds are few; materialise them once so ranking does not rerun the scan and joins.
-    edges = frozen(missing_neighbours(1, "start").unionByName(missing_neighbours(-1, "end")))
-    ranked = ranked_within_groups(edges, [*mq.QUEUE, "kind"], ["o"], pos="k")
-    starts = ranked.where(F.col("kind") == "start").select(*mq.QUEUE, "k", F.col("o").alias("gap_start"))
-    ends = ranked.where(F.col("kind") == "end").select(*mq.QUEUE, "k", F.col("o").alias("gap_end"))
-    gaps = starts.join(ends, [*mq.QUEUE, "k"])
-    return gaps.select(
-        *mq.QUEUE, "gap_start", "gap_end", (F.col("gap_end") - F.col("gap_start") + 1).alias("n_missing")
-    )
+    offs = messages(spark, base).select(*mq.QUEUE, "queue_offset", F.floor(F.col("queue_offset") / range_offsets).alias("part"))
+    near = Window.partitionBy(*mq.QUEUE, "part").orderBy("queue_offset")
+    within = offs.repartition(*mq.QUEUE, "part").distinct().select(
+        *mq.QUEUE, F.lag("queue_offset").over(near).alias("before"), F.col("queue_offset").alias("next"))
+    ranges = offs.groupBy(*mq.QUEUE, "part").agg(F.min("queue_offset").alias("next"), F.max("queue_offset").alias("last"))
+    between = ranges.select(*mq.QUEUE, F.lag("last").over(Window.partitionBy(*mq.QUEUE).orderBy("part")).alias("before"), "next")
+    start, end = F.col("before") + 1, F.col("next") - 1
+    return within.unionByName(between).where(end >= start).select(
+        *mq.QUEUE, start.alias("gap_start"), end.alias("gap_end"), (end - start + 1).alias("n_missing"))
 
 
 # --- text topics ----------------------------------------------------------------------------------------------------

@@ -403,3 +403,11 @@ def test_group_reads_queues_that_only_other_groups_saved(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), {"mq_messages": [message(1, "a", "x", offset=6)], "mq_offsets": saved})
     found = {(r.group_id, r.queue_id): r.next_offset for r in messages.group_offsets(spark, base).collect()}
     assert found == {("g", 0): 9, ("g", 1): None, ("h", 0): 7, ("h", 1): 4}
+
+
+def test_offset_gaps_within_and_between_ranges(spark, tmp_path):
+    # made-up offsets of one queue, one of them replayed; the ranges of ten end at 9, 19 and so on
+    offsets = [-3, 0, 1, 1, 4, 9, 10, 19, 45]
+    base = write_tables(spark, str(tmp_path), {"mq_messages": [message(o + 9, "a", "x", offset=o) for o in offsets]})
+    found = messages.queue_offset_gaps(spark, base, range_offsets=10).orderBy("gap_start").collect()
+    assert [(r.gap_start, r.gap_end, r.n_missing) for r in found] == [(-2, -1, 2), (2, 3, 2), (5, 8, 4), (11, 18, 8), (20, 44, 25)]

@@ -1,5 +1,6 @@
 """Global and per-group order operators on skewed input: one hot key holding most rows, many partitions."""
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -31,11 +32,15 @@ def test_global_positions_with_ties(spark):
     assert got == _brute(df, [], ["t", "uid"], F.row_number())
 
 
-def test_positions_within_a_hot_group(spark):
+@pytest.mark.parametrize("order", [["t", "uid"], ["uid"], ["name", "uid"]])
+def test_positions_within_a_hot_group(spark, order):
+    """Ranges much smaller than the groups, and an order that has no ranges."""
     spark.conf.set("spark.sql.shuffle.partitions", "16")
-    df = _skewed(spark)
-    got = {r.uid: r.pos for r in ranked_within_groups(df, ["key"], ["t", "uid"]).collect()}
-    assert got == _brute(df, ["key"], ["t", "uid"], F.row_number())
+    df = _skewed(spark).withColumn("name", F.col("t").cast("string"))
+    got = ranked_within_groups(df, ["key"], order, value="v", total="s", range_rows=100).collect()
+    assert {r.uid: r.pos for r in got} == _brute(df, ["key"], order, F.row_number())
+    w = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    assert {r.uid: r.s for r in got} == {r.uid: r.s for r in df.select("uid", F.sum("v").over(w).alias("s")).collect()}
 
 
 def test_running_sum_and_max(spark):

@@ -96,10 +96,10 @@ def test_window_rules_and_firings_match_model(spark, arrivals):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(st.sampled_from([None, "x", "y"]), st.integers(0, 5)), min_size=1, max_size=30))
-def test_group_ranking(spark, items):
+@given(st.lists(st.tuples(st.sampled_from([None, "x", "y"]), st.integers(0, 5)), min_size=1, max_size=30), st.sampled_from([3, 1000]))
+def test_group_ranking(spark, items, range_rows):
     df = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(items)], "uid long, g string, v long")
-    out = ranked_within_groups(df, ["g"], ["v", "uid"], "pos", "v", "s")
+    out = ranked_within_groups(df, ["g"], ["v", "uid"], "pos", "v", "s", range_rows)
     got = {r.uid: (r.pos, r.s) for r in out.collect()}
     want, seen = {}, defaultdict(list)
     for uid, g, v in sorted(((i, g, v) for i, (g, v) in enumerate(items)), key=lambda r: (r[2], r[0])):
