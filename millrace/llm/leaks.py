@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from millrace.llm.rows import numbered, without
 from millrace.llm.words import Words, slices, split_words
 from millrace.session import ship_package, stored, table
 
@@ -215,10 +216,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
     return found.withColumnRenamed("key", key)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **how: object) -> DataFrame:
-    """The rows of ``docs`` whose key has no leak; rows without a key stay."""
-    gone = stored(leaks(docs, benchmark, key, **how).select(F.col(key).alias("_gone")).distinct(), "leaks")
-    return docs.join(gone, docs[key] == gone["_gone"], "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **how: object) -> DataFrame:
+    """The rows of ``docs`` without a leak. Each row is judged by its own text; keys may repeat or be null."""
+    rows, number = numbered(docs)
+    found = leaks(rows, benchmark, number, text, **how)
+    return without(rows, number, stored(found.select(F.col(number).alias("number")).distinct(), "leaks"))
 
 
 def document_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:

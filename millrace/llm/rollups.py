@@ -8,7 +8,6 @@ others, so no change counts twice.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator
 
@@ -18,14 +17,17 @@ from pyspark.sql import functions as F
 
 from millrace.llm.tokens import encoder, tokenizer_json
 from millrace.llm.words import slices
-from millrace.session import scratch_path, ship_package, table
+from millrace.session import ship_package
 
 GROUP = ("source", "lang", "tokenizer")
 COMMITS = "batch string, attempt string, source string, lang string, tokenizer string, n_documents long, n_tokens long"
 
 
 def counted(docs: DataFrame, tokenizer_path: str, version: str) -> DataFrame:
-    """``(source, lang, tokenizer, n_tokens)`` for every row of ``docs(source, lang, text)``; a null text has no tokens."""
+    """``(source, lang, tokenizer, n_tokens)`` for every row of ``docs(source, lang, text)``.
+
+    A null text has no tokens; null sources and languages are groups of their own; repeated rows count again.
+    """
     ship_package(docs.sparkSession)
     definition = tokenizer_json(tokenizer_path)
 
@@ -52,7 +54,7 @@ def commit(signed: DataFrame, folder: str, batch: str) -> None:
         return
     sums = signed.groupBy(*GROUP).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
     rows = sums.select(F.lit(batch).alias("batch"), F.lit(uuid.uuid4().hex).alias("attempt"), *sums.columns)
-    rows.coalesce(1).write.mode("append").parquet(folder)  # a row for each group; one file appears whole or not at all
+    rows.repartition(1).write.mode("append").parquet(folder)  # a row for each group; one file appears whole or not at all
 
 
 def commits(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,10 +73,3 @@ def totals(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
     return sums.where("n_documents != 0 OR n_tokens != 0")
 
-
-def document_token_totals(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Load all documents into a new rollup and return its totals."""
-    folder, name = scratch_path(spark, "token-rollup"), "word_bpe_49k"
-    path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}.json"
-    commit(changes(inserted=counted(table(spark, base, "documents"), path, name)), folder, "first load")
-    return totals(spark, folder)

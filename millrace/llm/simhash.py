@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.rows import numbered, without
 from millrace.llm.words import slices
 from millrace.operators.iterate import connected_components
 from millrace.session import ship_package, stored, table
@@ -192,12 +193,11 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **limi
     Keys may repeat or be null, as rows are told apart by a number that is stored with them. A null key stays only if its
     component has no other; of rows with the same key, any one stays.
     """
-    row = F.struct(F.col(key).isNull().alias("unkeyed"), F.col(key).alias("key"),
-                   F.monotonically_increasing_id().alias("number"))
-    rows = stored(docs.withColumn("_row", row), "numbered")
-    found = near_duplicates(rows, "_row", text, **limits)
-    gone = found.where("_row.number != component_id.number").select(F.col("_row.number").alias("_gone"))
-    return rows.join(gone, rows["_row.number"] == gone["_gone"], "left_anti").drop("_row")
+    rows, number = numbered(docs)
+    row = F.struct(F.col(key).isNull().alias("unkeyed"), F.col(key).alias("key"), F.col(number).alias("number"))
+    found = near_duplicates(rows.select(row.alias("row"), F.col(text).alias("text")), "row", "text", **limits)
+    gone = found.where("row.number != component_id.number").select("row.number")
+    return without(rows, number, gone)
 
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Decontamination: planted copies with edits are found, other texts are not. All texts and items are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -62,8 +63,18 @@ def test_edited_copies(spark, block_words):
                                   "item_id long, text string")
     found = leaks.leaks(docs, bench, block_words=block_words).collect()
     assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
-    kept = {r.doc_id for r in leaks.without_leaks(docs, bench).collect()}
-    assert kept == {r.doc_id for r in docs.collect()} - {d for d, _ in expected if d is not None}
+    kept = Counter(r.text for r in leaks.without_leaks(docs, bench).collect())
+    leaked = {r.text for r in docs.collect() for d, _ in expected if r.doc_id == d}
+    assert kept == Counter(r.text for r in docs.collect() if r.text not in leaked)
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    """Ids repeat and are null; the table has a column with the name of a row number."""
+    clean, bad = " ".join(WORDS[200:240]), " ".join(WORDS[:20])
+    rows = [(1, bad, 0), (1, clean, 1), (None, bad, 2), (None, clean, 3), (2, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row_0 long")
+    bench = spark.createDataFrame([(5, bad)], "item_id long, text string")
+    assert sorted(r["_row_0"] for r in leaks.without_leaks(docs, bench).collect()) == [1, 3, 4]
 
 
 @pytest.mark.parametrize("missing", [1, 2, 4])
