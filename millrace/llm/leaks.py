@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from millrace.llm.rows import numbered, without
 from millrace.llm.words import Words, slices, split_words
 from millrace.session import ship_package, stored, table
 
@@ -218,9 +217,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", **how: object) -> DataFrame:
     """The rows of ``docs`` without a leak. Each row is judged by its own text; keys may repeat or be null."""
-    rows, number = numbered(docs)
-    found = leaks(rows, benchmark, number, text, **how)
-    return without(rows, number, stored(found.select(F.col(number).alias("number")).distinct(), "leaks"))
+    digest = F.md5(F.col(text))  # a text leaks or not, whatever row it stands in
+    found = leaks(docs.select(digest.alias("key"), F.col(text).alias("text")), benchmark, "key", **how)
+    return docs.join(stored(found.select("key").distinct(), "leaks").select(F.col("key").alias("_leaked")), digest == F.col("_leaked"), "left_anti")
 
 
 def document_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
