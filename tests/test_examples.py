@@ -411,3 +411,35 @@ def test_offset_gaps_within_and_between_ranges(spark, tmp_path):
     base = write_tables(spark, str(tmp_path), {"mq_messages": [message(o + 9, "a", "x", offset=o) for o in offsets]})
     found = messages.queue_offset_gaps(spark, base, range_offsets=10).orderBy("gap_start").collect()
     assert [(r.gap_start, r.gap_end, r.n_missing) for r in found] == [(-2, -1, 2), (2, 3, 2), (5, 8, 4), (11, 18, 8), (20, 44, 25)]
+
+
+def test_messages_keep_their_rows_when_dealt_anew(spark, tmp_path):
+    # made-up messages, one of them replayed
+    rows = [message(i, "text_in" if i % 2 else "num_in", f"body {i}", float(i), key=f"k{i % 3}") for i in range(20)]
+    base = write_tables(spark, str(tmp_path), {"mq_messages": rows})
+    for job in (messages.message_rebalance, messages.message_hash_partition, messages.message_sort_partition):
+        assert {r.msg_id for r in job(spark, base).collect()} == set(range(20)), job.__name__
+
+
+def test_edits_get_the_time_of_processing(spark, tmp_path):
+    edits_in = [(1, ts(0), "u", "t", "#c", None, 3), (2, ts(1), None, "t", None, "", None)]
+    base = write_tables(spark, str(tmp_path), {"page_edits": edits_in})
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    found = edits.stamp_processing_time(spark, base)
+    times = [v for r in found.select(F.col(found.columns[-1]).cast("timestamp_ntz")).collect() for v in r]
+    assert found.count() == 2 and all(abs((t - started).total_seconds()) < 120 for t in times)
+
+
+def test_first_inspections_and_rejects(spark, tmp_path):
+    lines = [(i, "f.csv", i, f"{i},SX1-0{i},p,false-1") for i in range(1, 9)] + [(9, "f.csv", 9, ""), (10, "f.csv", 10, "x,y,z,w")]
+    base = write_tables(spark, str(tmp_path), {"aoi_lines": lines})
+    assert inspection.inspection_first_n(spark, base).count() == 8
+    assert {r.line_id for r in inspection.inspection_rejects(spark, base).collect()} == {9, 10}
+
+
+def test_lifecycle_of_the_user_table(spark, tmp_path):
+    writes = [(1, 1, "a", "Ann", None, None, "put", ts(0)), (2, 1, "b", None, "f", None, "put", ts(1)), (3, 1, "b", None, None, None, "delete", ts(2))]
+    base = write_tables(spark, str(tmp_path), {"profile_updates": writes})
+    steps = [(r.step, r.changed, r.n_rows) for r in profiles.keyed_table_lifecycle(spark, base).orderBy("step_no").collect()]
+    assert steps == [("create", True, 0), ("create_again", False, 0), ("create_from_families", True, 0), ("load", True, 1),
+                     ("recreate", True, 0), ("drop", True, 0)]
