@@ -4,6 +4,7 @@ Column expressions come first; these forms are for logic that expressions cannot
 
 - :func:`map_values`      per-row value or predicate (a scalar pandas UDF).
 - :func:`flat_map`        zero or more rows per input row (``mapInPandas``).
+- :func:`join_each`       each row joined to the rows that a table function makes of it (a lateral join).
 - :func:`map_partitions`  a function over each hash partition's rows.
 - :func:`visit_groups`    each group's rows in a sort order, in contiguous chunks with their position, so a group of
                           any size is never held by one task.
@@ -12,7 +13,7 @@ Column expressions come first; these forms are for logic that expressions cannot
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,20 @@ def flat_map(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
+def join_each(df: DataFrame, fn: Callable[..., Iterable[tuple]], schema: str, *cols: str) -> DataFrame:
+    """Each row of ``df`` beside every row that ``fn`` makes of its ``cols``; other columns never reach Python.
+
+    A row of which ``fn`` makes nothing is left out.
+    """
+
+    class Made:
+        def eval(self, *values):
+            yield from fn(*values)
+
+    made = F.udtf(Made, returnType=schema, useArrow=True)
+    return df.lateralJoin(made(*[F.col(c).outer() for c in cols]))
+
+
 def map_partitions(df: DataFrame, fn: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]],
                    schema: T.StructType | str, num_partitions: int, keys: Sequence[str]) -> DataFrame:
     """``fn`` over all rows of each hash partition (rows with equal ``keys`` share a partition).

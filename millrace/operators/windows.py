@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordering import largest_before, ranked_within_groups
+from millrace.session import frozen
 
 ON_TIME, LATE, DROPPED = "on_time", "late", "dropped"
 
@@ -125,6 +126,32 @@ def window_firings(
     return first.unionByName(late).withColumn("firing_no", F.col("firing_no").cast("int"))
 
 
+def continued_firings(pairs: DataFrame, rows: DataFrame, held: DataFrame, win: list[str], seq: str, t: str, size: int,
+                      slide: int, delay: int) -> tuple[DataFrame, DataFrame]:
+    """Firings that a further batch of rows causes, and what is then known of each window.
+
+    ``pairs`` are the batch's pairs that are not dropped, ``rows`` all its rows. ``held`` has for each window (columns ``win``)
+    that earlier rows fell into ``n_on_time``, ``n_late`` and ``fired``, and so has the second result.
+    """
+    on_time = F.when(F.col("status") == ON_TIME, 1).otherwise(0)
+    ranked = ranked_within_groups(pairs.select(*win, seq, "status"), win, [seq], pos="_pos", value=on_time, total="_on")
+    earlier = ranked.where(F.col("status") == LATE).join(held, win, "left").withColumns({
+        "_on": F.col("_on") + F.coalesce("n_on_time", F.lit(0)),
+        "_pos": F.col("_pos") + F.coalesce(F.col("n_on_time") + F.col("n_late"), F.lit(0))})
+    late = earlier.select(
+        *win, (F.col("_pos") - F.col("_on") + F.when(F.col("_on") > 0, 1).otherwise(0)).cast("int").alias("firing_no"),
+        F.col(seq).alias("trigger_seq"), F.col("_pos").alias("n_rows"))
+    added = pairs.groupBy(*win).agg(F.sum(on_time).alias("n_on_time"), F.sum(1 - on_time).alias("n_late")).withColumn(
+        "fired", F.lit(False))
+    counts = held.unionByName(added).groupBy(*win).agg(
+        F.sum("n_on_time").alias("n_on_time"), F.sum("n_late").alias("n_late"), F.max("fired").alias("fired"))
+    triggers = first_passing(rows, counts.select("window_start_ms").distinct(), seq, t, size, slide, delay)
+    known = frozen(counts.join(triggers, "window_start_ms", "left"))
+    first = known.where("NOT fired AND n_on_time > 0 AND trigger_seq IS NOT NULL").select(
+        *win, F.lit(1).alias("firing_no"), "trigger_seq", F.col("n_on_time").alias("n_rows"))
+    return first.unionByName(late), known.withColumn("fired", F.col("fired") | F.col("trigger_seq").isNotNull())
+
+
 def count_trigger(
     rows: DataFrame, keys: list[str], window_start: str, order: list[str], value: str, every: int = 3
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from millrace.operators.messages import route_by_field
 from millrace.operators.ordering import global_positions
 from millrace.operators.relational import cogroup_lists
 from millrace.session import scratch_path, table
-from millrace.sinks.files import write_csv
+from millrace.sinks.files import write_sorted_csv
 from millrace.sources.lines import REJECT, accepted, parse_inspection_lines, rejected
 
 INSPECTION_COLUMNS = ["line_id", "file_name", "id", "wafer_id", "path", "state"]
@@ -68,7 +68,7 @@ def inspection_sorted_export(spark: SparkSession, base: str, target: str | None
     rows = inspections(spark, base)
     placed = global_positions(rows, [F.desc("id"), F.asc("line_id")], "pos")
     ordered = placed.select("pos", "line_id", "id", "wafer_id", "path", "state")
-    write_csv(ordered.drop("line_id"), target or scratch_path(spark, "inspection-export"), single_file=True, order="pos")
+    write_sorted_csv(ordered.drop("line_id"), "pos", target or scratch_path(spark, "inspection-export"))
     return ordered
 
 

@@ -68,6 +68,19 @@ def udf_table(spark: SparkSession, base: str) -> DataFrame:
     return udfs.flat_map(texts, _tokens, TOKEN_SCHEMA)
 
 
+def _placed_words(text: str | None) -> list[tuple[int, str]]:
+    return [] if text is None else list(enumerate(_java_split(text)))
+
+
+def udf_lateral(spark: SparkSession, base: str) -> DataFrame:
+    """A user's table function in a lateral join: every text message with its queue and arrival beside each of its words."""
+    ship_package(spark)
+    texts = msg.topic_messages(spark, base, "text_in", "msg_id", "queue_id", "store_ts", "body").withColumn(
+        "text", msg.mq.decode_utf8("body"))
+    return udfs.join_each(texts, _placed_words, "pos int, word string", "text").select(
+        "msg_id", "queue_id", "store_ts", "pos", "word")
+
+
 PARTITION_SCHEMA = T.StructType([
     T.StructField("part_no", T.IntegerType()), T.StructField("n_rows", T.LongType()),
     T.StructField("n_keys", T.LongType()), T.StructField("body_bytes", T.LongType()),

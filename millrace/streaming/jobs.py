@@ -21,13 +21,15 @@ from millrace.plans.edits import sessions
 from millrace.plans.logs import owned_lines, whole_records
 from millrace.plans.messages import messages as message_table
 from millrace.plans.messages import offsets_table
+from millrace.plans.pictures import ingest_pictures
 from millrace.session import scratch_path, ship_package
 from millrace.sinks.files import hour_bucket
 from millrace.sources.lines import REJECT, accepted, parse_timed_lines, rejected
 from millrace.streaming.runtime import (
-    BATCH, for_each_batch, last_state, read_batches, run_to_completion, table_stream, write_batch,
+    BATCH, for_each_batch, keep_state, kept_state, last_state, read_batches, run_to_completion, table_stream, write_batch,
 )
 from millrace.streaming.sinks import write_text_folders
+from millrace.streaming.sources import picture_stream, union_streams
 
 
 def _root(spark: SparkSession, root: str | None, label: str) -> str:
@@ -248,6 +250,56 @@ def tick_late_output(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, f"{root.rstrip('/')}/late", schema).drop(BATCH)
 
 
+# --- firings of open windows ----------------------------------------------------------------------------------------
+
+WINDOW_KEY = ["topic", "window_start_ms", "window_end_ms"]
+WINDOW_FIRING_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+    T.StructField("window_end_ms", T.LongType()), T.StructField("firing_no", T.IntegerType()),
+    T.StructField("trigger_seq", T.LongType()), T.StructField("n_rows", T.LongType()),
+])
+OPEN_WINDOW_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("window_start_ms", T.LongType()),
+    T.StructField("window_end_ms", T.LongType()), T.StructField("n_on_time", T.LongType()),
+    T.StructField("n_late", T.LongType()), T.StructField("fired", T.BooleanType()),
+])
+
+
+def tick_live_firings(spark: SparkSession, base: str, root: str | None = None, size: int = tk.SIZE, slide: int = tk.SLIDE,
+                      delay: int = tk.DELAY, lateness: int = tk.LATENESS, max_files: int | None = None) -> DataFrame:
+    """Every firing of the sliding windows so far, from a stream that remembers open windows only.
+
+    A window fires when the watermark passes its end and again for each late row. Between batches the stream keeps two counts
+    and a mark for each window that can still take rows, and forgets it once later rows would be dropped. Windows that have
+    not fired yet are listed with their rows so far and no ``trigger_seq``, as they would fire if the input ended here.
+    Files must come in arrival order, as the watermark follows it.
+    """
+    out = _root(spark, root, "tick-firings")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        seen = kept_state(spark, f"{out}/_seen", MAX_SCHEMA, batch_id - 1).first()
+        carried = seen.max_event_ms if seen else None
+        valid = accepted(parse_timed_lines(batch)).select("arrival_seq", "event_ms", "topic").persist()
+        tops = [t for t in (carried, valid.agg(F.max("event_ms")).first()[0]) if t is not None]
+        rows = win.with_watermark_column(valid, "arrival_seq", "event_ms", delay, carried_max=carried)
+        pairs = win.classify_pairs(rows, "event_ms", size, slide, lateness).where(F.col("status") != win.DROPPED)
+        held = kept_state(spark, f"{out}/_open", OPEN_WINDOW_SCHEMA, batch_id - 1)
+        firings, known = win.continued_firings(pairs, valid, held, WINDOW_KEY, "arrival_seq", "event_ms", size, slide, delay)
+        write_batch(firings.select(*WINDOW_FIRING_SCHEMA.fieldNames()), f"{out}/firings", batch_id)
+        passed = max(tops) - delay if tops else None
+        still_open = known if passed is None else known.where(F.col("window_end_ms") - 1 + lateness > passed)
+        keep_state(still_open.select(*OPEN_WINDOW_SCHEMA.fieldNames()), f"{out}/_open", batch_id)
+        keep_state(spark.createDataFrame([(max(tops, default=None),)], MAX_SCHEMA), f"{out}/_seen", batch_id)
+        valid.unpersist()
+
+    for_each_batch(table_stream(spark, base, "tick_lines", max_files), step, f"{out}/_checkpoint")
+    last = read_batches(spark, f"{out}/_seen", MAX_SCHEMA).agg(F.max(BATCH)).first()[0]
+    waiting = kept_state(spark, f"{out}/_open", OPEN_WINDOW_SCHEMA, -1 if last is None else last).where("NOT fired AND n_on_time > 0")
+    fired = read_batches(spark, f"{out}/firings", WINDOW_FIRING_SCHEMA).drop(BATCH)
+    return fired.unionByName(waiting.select(*WINDOW_KEY, F.lit(1).alias("firing_no"), F.lit(None).cast("long").alias("trigger_seq"),
+                                            F.col("n_on_time").alias("n_rows")))
+
+
 # --- hourly text buckets --------------------------------------------------------------------------------------------
 
 
@@ -432,12 +484,15 @@ def address_fan_out(spark: SparkSession, base: str, root: str | None = None, top
 FIRING_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("fire_no", T.IntegerType()), T.StructField("n_rows", T.LongType()),
-    T.StructField("cumulative_sum", T.LongType()),
+    T.StructField("cumulative_sum", T.DecimalType(38, 0)),
 ])
-COUNT_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType())])
+COUNT_STATE = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.StringType())])
 
 
 def _count_trigger_state(every: int):
+    from decimal import Decimal
+    from itertools import accumulate
+
     import numpy as np
     import pandas as pd
 
@@ -445,21 +500,20 @@ def _count_trigger_state(every: int):
         if state.hasTimedOut:
             state.remove()
             return
-        n, total = state.get if state.exists else (0, 0)
+        n, total = state.get if state.exists else (0, "0")
         batch = pd.concat(list(frames), ignore_index=True).sort_values(["store_ts", "msg_id"], kind="stable")
-        values = batch["value"].to_numpy(dtype="int64")
-        counts = n + np.arange(1, len(values) + 1)
-        sums = total + np.cumsum(values)
+        counts = n + np.arange(1, len(batch) + 1)
+        sums = list(accumulate(map(int, batch["value"]), initial=int(total)))[1:]  # Python's integers never wrap
         hit = counts % every == 0
         start, end = batch["window_start"].iloc[0], batch["window_end"].iloc[0]
-        state.update((int(counts[-1]), int(sums[-1])))
+        state.update((int(counts[-1]), str(sums[-1])))
         state.setTimeoutTimestamp(int(pd.Timestamp(end).timestamp() * 1000))
         if not hit.any():
             return
         yield pd.DataFrame({
             "window_start": [start] * int(hit.sum()), "window_end": [end] * int(hit.sum()),
             "fire_no": (counts[hit] // every).astype("int32"), "n_rows": counts[hit].astype("int64"),
-            "cumulative_sum": sums[hit].astype("int64"),
+            "cumulative_sum": [Decimal(s) for s, fires in zip(sums, hit) if fires],
         })
 
     return step
@@ -468,18 +522,37 @@ def _count_trigger_state(every: int):
 def count_trigger_stream(spark: SparkSession, base: str, size: str = "5 seconds", every: int = 3,
                          delay: str = "1 minute", root: str | None = None, topic: str = "num_in",
                          max_files: int | None = None) -> DataFrame:
-    """Count trigger as a stateful stream: per tumbling window of arrival time, the window's cumulative sum after
-    every ``every``-th number, with (count, sum) kept in keyed state.
+    """Count trigger over the stream of 32-bit numbers (see :func:`fire_by_count`)."""
+    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
+    fired = fire_by_count(msgs, 32, size, every, delay, _root(spark, root, "count-trigger"))
+    return fired.withColumn("cumulative_sum", F.col("cumulative_sum").cast("long"))
+
+
+def union_count_trigger(spark: SparkSession, base: str, size: str = "5 seconds", every: int = 3,
+                        delay: str = "1 minute", root: str | None = None, topic: str = "num_in",
+                        n_streams: int = 3, max_files: int | None = None) -> DataFrame:
+    """Count trigger over ``n_streams`` live streams of 64-bit numbers, merged into one (see :func:`fire_by_count`).
+
+    Each stream reads the queues whose number leaves its own remainder. How rows are split among the streams doesn't
+    matter to the result.
+    """
+    feeds = [table_stream(spark, base, "mq_messages", max_files).where(
+        (F.col("topic") == topic) & (F.pmod("queue_id", F.lit(n_streams)) == i)) for i in range(n_streams)]
+    return fire_by_count(union_streams(feeds), 64, size, every, delay, _root(spark, root, "union-count-trigger"))
+
+
+def fire_by_count(msgs: DataFrame, bits: int, size: str, every: int, delay: str, out: str) -> DataFrame:
+    """Per tumbling window of arrival time, the exact sum of the window's numbers after every ``every``-th of them, with
+    (count, sum) kept in keyed state.
 
     State is never cleared while the window is open and nothing fires at its end; once the watermark (arrival
     time minus ``delay``) passes the window's end, its state is freed.
     """
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    spark = msgs.sparkSession
     ship_package(spark)
-    out = _root(spark, root, "count-trigger")
-    msgs = table_stream(spark, base, "mq_messages", max_files).where(F.col("topic") == topic)
-    nums = accepted(mq.with_numbers(msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"])))
+    nums = accepted(mq.with_numbers(msgs.select("msg_id", "store_ts", "body").dropDuplicates(["msg_id"]), bits))
     windowed = nums.withWatermark("store_ts", delay).select(
         "msg_id", "store_ts", F.col("value").cast("long").alias("value"),
         F.window("store_ts", size).start.alias("window_start"), F.window("store_ts", size).end.alias("window_end"),
@@ -523,3 +596,31 @@ def iterate_feedback(spark: SparkSession, base: str, max_rounds: int = 10, root:
 
     for_each_batch(deduped, step, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/emitted", FEEDBACK_SCHEMA).drop(BATCH)
+
+
+# --- pictures of a folder -------------------------------------------------------------------------------------------
+
+PICTURE_SCHEMA = T.StructType([
+    T.StructField("row_key", T.StringType()), T.StructField("path", T.StringType()),
+    T.StructField("modification_time", T.TimestampType()), T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
+
+
+def picture_folder_ingest(spark: SparkSession, folder: str, root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Keyed pictures of a real folder: ``.jpg`` files directly inside its sub-folders, the newest one of each key.
+
+    Each run takes up the files that are new since the last one with the same ``root``. The rows equal those of
+    :func:`millrace.plans.pictures.ingest_pictures` over all files taken up so far.
+    """
+    out = _root(spark, root, "picture-folder")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    inside = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).getPath().toString()
+    columns = ["path", "modification_time", "length", "content"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_batch(ingest_pictures(batch, inside, columns), f"{out}/pictures", batch_id)
+
+    for_each_batch(picture_stream(spark, folder, max_files_per_trigger=max_files), step, f"{out}/_checkpoint")
+    pictures = read_batches(spark, f"{out}/pictures", PICTURE_SCHEMA).drop(BATCH)
+    return whole_row_max_by(pictures, ["row_key"], ["modification_time", "path"]).select("row_key", "path", "length", "content")

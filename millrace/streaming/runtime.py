@@ -73,6 +73,25 @@ def last_state(spark: SparkSession, path: str, schema: T.StructType, batch_id: i
     return rows[0].asDict() if rows else None
 
 
+def keep_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write what a stream knows after a batch in place of what it knew two batches before.
+
+    The state that the batch started from stays, so the batch can be repeated, and the folder doesn't grow.
+    """
+    (
+        df.withColumns({BATCH: F.lit(batch_id).cast("long"), "_slot": F.lit(batch_id % 2)})
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_slot")
+        .parquet(path)
+    )
+
+
+def kept_state(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What :func:`keep_state` wrote after ``batch_id``, which is the last batch or the one before it."""
+    return read_batches(spark, path, schema).where(F.col(BATCH) == batch_id).select(*schema.fieldNames())
+
+
 def for_each_batch(stream: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     """Run ``fn(batch_df, batch_id)`` over every micro-batch until the input is drained."""
     run_to_completion(stream.writeStream.foreachBatch(fn), checkpoint)

@@ -17,6 +17,8 @@ EDIT_SCHEMA = T.StructType([
     T.StructField("byte_diff", T.IntegerType()),
 ])
 
+BLOB_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def line_stream(spark: SparkSession, path: str | None = None, host: str | None = None, port: int | None = None,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -29,6 +31,18 @@ def line_stream(spark: SparkSession, path: str | None = None, host: str | None =
     return reader.text(path)
 
 
+def picture_stream(spark: SparkSession, folder: str, glob: str = "*.jpg", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole files at any depth under ``folder``, each taken up once: ``path, modification_time, length, content``.
+
+    Spark passes over empty files.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BLOB_SCHEMA).option("pathGlobFilter", glob).option(
+        "recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder).withColumnRenamed("modificationTime", "modification_time")
+
+
 def edit_stream(spark: SparkSession, path: str, schema: T.StructType = EDIT_SCHEMA) -> DataFrame:
     """Page edits arriving as JSON files in a folder, with a declared schema."""
     return spark.readStream.schema(schema).json(path)

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from millrace.sinks.files import hour_bucket, write_blobs, write_csv, write_kv_text, write_text
+from millrace.sinks.files import hour_bucket, write_blobs, write_csv, write_kv_text, write_sorted_csv, write_text
 from millrace.sources.files import read_blobs, read_csv, read_delimited, read_logs, read_text
 from millrace.streaming import sinks, sources
 from tables import message
@@ -75,6 +75,17 @@ def test_writers_round_trip(spark, tmp_out):
     assert base64.b64decode(base64.b64encode(b"\x00\xff")) == b"\x00\xff"
 
 
+def test_sorted_csv_is_one_file_in_order(spark, tmp_out):
+    rows = spark.range(0, 20_000, numPartitions=7).select((19_999 - F.col("id")).alias("pos"), F.concat(F.lit("a,"), "id").alias("v"))
+    for _ in range(2):  # the second export takes the place of the first
+        write_sorted_csv(rows, "pos", f"{tmp_out}/out")
+    assert [f for f in os.listdir(f"{tmp_out}/out") if not f.startswith((".", "_"))] == ["part-00000.csv"]
+    with open(f"{tmp_out}/out/part-00000.csv") as f:
+        assert f.read().splitlines() == [f'"a,{19_999 - i}"' for i in range(20_000)]
+    write_sorted_csv(rows.limit(0), "pos", f"{tmp_out}/none")
+    assert os.path.getsize(f"{tmp_out}/none/part-00000.csv") == 0
+
+
 def test_stream_sources_and_sinks(spark, tmp_out):
     seq = sources.sequence_stream(spark, 0, 10, f"{tmp_out}/seq")
     got = sinks.preview(seq, "seq_preview", f"{tmp_out}/ck1")

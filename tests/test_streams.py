@@ -80,6 +80,78 @@ def test_restart_resumes_from_checkpoint(spark, sf001, con, tmp_out, job, name,
     assert len(glob.glob(f"{tmp_out}/job/_checkpoint/commits/*")) == 4
 
 
+def _in_two_runs(spark, sf001, tmp_out, name, job, parts=4):
+    """Rows of a stream that gets half of its files, stops, gets the others and goes on."""
+    base = f"{tmp_out}/tables"
+    os.makedirs(base)
+    files = _split_table(sf001, name, tmp_out, parts)
+    _deliver(files[:parts // 2], base, name)
+    job(spark, base, root=f"{tmp_out}/job", max_files=1)
+    _deliver(files[parts // 2:], base, name)
+    return job(spark, base, root=f"{tmp_out}/job", max_files=1)
+
+
+def test_live_firings_equal_those_of_all_lines(spark, sf001, tmp_out):
+    got = oracle.rows_of_spark(_in_two_runs(spark, sf001, tmp_out, "tick_lines", jobs.tick_live_firings, 5))
+    assert oracle.diff(got, oracle.rows_of_spark(ticks.tick_window_firings(spark, sf001))) == ""
+    # Only windows that can still take rows are remembered, and only after the last two batches.
+    last = spark.read.parquet(f"{tmp_out}/job/_seen")
+    assert sorted(r.batch_id for r in last.collect()) == [3, 4]
+    top = last.where("batch_id = 4").first().max_event_ms - ticks.DELAY
+    held = spark.read.parquet(f"{tmp_out}/job/_open").where("batch_id = 4")
+    assert held.where(held.window_end_ms - 1 + ticks.LATENESS <= top).count() == 0 < held.count() < len(got) / 10
+
+
+def test_live_firings_of_few_lines(spark, tmp_out):
+    from tables import ts, write_tables
+
+    # made-up lines: the second is beyond the first one's windows, the third is late for them, the fourth is no line
+    lines = [f"{ms},w,x,tool-01" for ms in (10_000, 14_500, 10_100)] + ["broken"]
+    base = write_tables(spark, f"{tmp_out}/t", {"tick_lines": [(i, ts(i), line) for i, line in enumerate(lines)]})
+    got = {(r.window_start_ms, r.firing_no, r.trigger_seq, r.n_rows) for r in jobs.tick_live_firings(spark, base).collect()}
+    assert got == {(8_000, 1, 1, 1), (8_000, 2, 2, 2), (10_000, 1, 1, 1), (10_000, 2, 2, 2), (12_000, 1, None, 1), (14_000, 1, None, 1)}
+    assert jobs.tick_live_firings(spark, write_tables(spark, f"{tmp_out}/e", {})).count() == 0
+
+
+def test_merged_streams_fire_as_one_table(spark, sf001, con, tmp_out):
+    got = oracle.rows_of_spark(_in_two_runs(spark, sf001, tmp_out, "mq_messages", jobs.union_count_trigger))
+    assert oracle.diff(got, oracle.rows_of_sql(con, numbers.UNION_COUNT_TRIGGER_SQL)) == ""
+
+
+def test_merged_streams_add_beyond_64_bits(spark, tmp_out):
+    from tables import message, write_tables
+
+    big = 2 ** 63 - 1
+    rows = [message(i, "num_in", str(big), i / 10, queue_id=i) for i in range(3)]
+    base = write_tables(spark, f"{tmp_out}/t", {"mq_messages": rows})
+    assert [int(r.cumulative_sum) for r in jobs.union_count_trigger(spark, base).collect()] == [3 * big]
+
+
+def test_new_pictures_are_taken_up_once(spark, tmp_out):
+    folder = f"{tmp_out}/pics"
+
+    def put(name, content, stamp):
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
+        with open(f"{folder}/{name}", "wb") as f:
+            f.write(content)
+        os.utime(f"{folder}/{name}", (stamp, stamp))
+
+    def run():
+        rows = jobs.picture_folder_ingest(spark, folder, root=f"{tmp_out}/job").collect()
+        return {r.row_key: bytes(r.content) for r in rows}
+
+    now = int(time.time())
+    put("a/W1.x.jpg", b"old", now - 60)
+    put("a/deep/W2.jpg", b"too deep", now - 60)
+    put("W3.jpg", b"not in a sub-folder", now - 60)
+    assert run() == {"W1": b"old"}
+    put("b/W1.jpg", b"new", now)
+    put("b/W4.jpg", b"fourth", now)
+    put("b/W5.jpg", b"", now)
+    assert run() == {"W1": b"new", "W4": b"fourth"} == run()
+    assert spark.read.parquet(f"{tmp_out}/job/pictures").count() == 3
+
+
 def test_time_buckets_hold_each_line_once(spark, sf001, tmp_out):
     out = jobs.tick_time_buckets(spark, sf001, root=f"{tmp_out}/job")
     again = jobs.tick_time_buckets(spark, sf001, root=f"{tmp_out}/job")

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import oracle
+from millrace.operators.udfs import join_each
 from millrace.plans import edits, inspection, messages, numbers, ticks, udfs
 
 
@@ -17,6 +18,17 @@ def test_udf_table_matches_word_split(spark, sf001):
     assert oracle.diff(oracle.rows_of_spark(got), oracle.rows_of_spark(want)) == ""
 
 
+def test_lateral_words_equal_the_batched_ones(spark, sf001):
+    got = udfs.udf_lateral(spark, sf001).select("msg_id", "pos", "word")
+    assert oracle.diff(oracle.rows_of_spark(got), oracle.rows_of_spark(udfs.udf_table(spark, sf001))) == ""
+
+
+def test_each_row_stands_beside_those_made_of_it(spark):
+    rows = spark.createDataFrame([(1, 2), (2, 0), (3, None)], "id int, n int")
+    made = join_each(rows, lambda n: [(i,) for i in range(n or 0)], "k int", "n")
+    assert sorted(map(tuple, made.collect())) == [(1, 2, 0), (1, 2, 1)]
+
+
 def test_udf_partition_covers_every_row(spark, sf001):
     got = udfs.udf_partition(spark, sf001).agg(F.sum("n_rows"), F.sum("body_bytes")).first()
     m = messages.messages(spark, sf001)
