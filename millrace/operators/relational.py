@@ -1,4 +1,4 @@
-"""Relational helpers: checked broadcasts, labelled joins, co-grouping and whole-row extremes."""
+"""Relational helpers: products, labelled joins, co-grouping and whole-row extremes."""
 
 from __future__ import annotations
 
@@ -7,21 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast on purpose.
-BROADCAST_MAX_ROWS = 200_000
 
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged (a shuffle join).
-
-    Only for inputs that are cheap to count, such as small dimension tables.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
-def cross_product(left: DataFrame, right: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Cartesian product, broadcasting the right side when its size is checked small."""
-    return left.crossJoin(checked_broadcast(right, max_rows))
+def cross_product(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Cartesian product. Spark broadcasts a side only if its bytes stay below the session's limit."""
+    return left.crossJoin(right)
 
 
 def whole_row_max_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

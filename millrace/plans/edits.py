@@ -11,7 +11,7 @@ from millrace.operators.iterate import connected_components, iterate_delta
 from millrace.operators.ordering import (
     global_positions, latest_before, ranked_within_groups, previous_in_order, unique_ids,
 )
-from millrace.operators.relational import checked_broadcast, cross_product
+from millrace.operators.relational import cross_product
 from millrace.session import stored, table
 
 
@@ -45,7 +45,7 @@ def edit_channel_daily(spark: SparkSession, base: str) -> DataFrame:
 def edit_weighted_bytes(spark: SparkSession, base: str) -> DataFrame:
     """Edits joined to channel weights on differently named keys: editor's byte difference times the weight."""
     e = edits(spark, base, "edit_seq", "user", "channel", "byte_diff")
-    w = checked_broadcast(weights(spark, base).select(F.col("channel").alias("w_channel"), "weight"))
+    w = weights(spark, base).select(F.col("channel").alias("w_channel"), "weight")
     joined = e.join(w, e["channel"] == w["w_channel"])
     return joined.select(
         "edit_seq", "user", "channel", (F.col("byte_diff").cast("double") * F.col("weight")).alias("weighted")
@@ -172,8 +172,8 @@ def literal_ratings_join(spark: SparkSession, base: str) -> DataFrame:
     ranked = first.withColumn("category_rank", F.row_number().over(Window.orderBy("category")).cast("int"))
     ratings = spark.createDataFrame(RATING_ROWS, RATING_SCHEMA)
     categories = ranked.select("category_rank", "category")
-    typed = ratings.join(checked_broadcast(categories), "category_rank").select("name", "category", "points")
-    joined = typed.join(checked_broadcast(w), "category")
+    typed = ratings.join(categories, "category_rank").select("name", "category", "points")
+    joined = typed.join(w, "category")
     return joined.select("name", (F.col("points") * F.col("weight")).alias("score"))
 
 

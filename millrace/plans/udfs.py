@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import udfs
-from millrace.operators.relational import checked_broadcast
 from millrace.plans import edits as ed
 from millrace.plans import inspection as insp
 from millrace.plans import messages as msg
@@ -30,7 +29,7 @@ def udf_scalar(spark: SparkSession, base: str) -> DataFrame:
     predicate (the edit added bytes)."""
     ship_package(spark)
     e = ed.edits(spark, base, "edit_seq", "user", "channel", "byte_diff")
-    w = checked_broadcast(ed.weights(spark, base))
+    w = ed.weights(spark, base)
     pairs = e.join(w, "channel")
     grows = udfs.map_values(_grows, "boolean", "byte_diff")
     return pairs.where(grows).select(
