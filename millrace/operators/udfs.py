@@ -14,13 +14,18 @@ Column expressions come first; these forms are for logic that expressions cannot
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
+from itertools import batched
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.operators.ordering import ranked_within_groups
+from millrace.session import ship_package
 
 
 def map_values(fn: Callable[..., pd.Series], return_type: T.DataType | str, *cols: Column | str) -> Column:
@@ -75,11 +80,15 @@ def visit_groups(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return flat_map(ranked.orderBy(*keys, pos), fn, schema)
 
 
+# Rows after which a task passes its accumulators on, and rows turned into Python values at once.
+HELD_ROWS, CHUNK = 200_000, 1_000
+
+
 def aggregate(
     df: DataFrame,
     keys: Sequence[str],
     create: Callable[[], tuple],
-    add: Callable[[tuple, pd.DataFrame], tuple],
+    add: Callable[..., tuple],
     merge: Callable[[tuple, tuple], tuple],
     result: Callable[[tuple], tuple],
     acc_schema: T.StructType,
@@ -87,32 +96,53 @@ def aggregate(
 ) -> DataFrame:
     """User aggregate in the create / add / merge / result form, with a map-side combine.
 
-    Each partition folds its rows into one accumulator per key (``add`` sees one key's rows of a batch), the
-    accumulators are shuffled by key, merged, and turned into the result. A key never sends more than one
-    accumulator per partition through the shuffle, so a hot key stays cheap.
+    ``add(acc, *values)`` takes one row's other columns as Python values, in the order of ``df``. It and ``merge`` return
+    the new accumulator and may change the first one given. ``out_schema`` begins with the keys.
+
+    Each task folds its rows into one accumulator per key and passes them on after every ``HELD_ROWS`` rows, so it never
+    holds more than those rows put in and a hot key stays cheap. Accumulators are then gathered by key and merged. Both
+    steps work through Arrow batches of many keys: a key of few rows costs no more than its rows.
     """
+    ship_package(df.sparkSession)
+    others = [c for c in df.columns if c not in keys]
     key_fields = [df.schema[k] for k in keys]
     partial_schema = T.StructType(key_fields + list(acc_schema.fields))
-    acc_names = acc_schema.fieldNames()
+    n = len(keys)
 
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        accs: dict = {}
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        accs, held = {}, 0
         for b in batches:
-            for k, g in b.groupby(list(keys), dropna=False, sort=False):
-                k = k if isinstance(k, tuple) else (k,)
-                accs[k] = add(accs.get(k, create()), g)
-        if accs:
-            yield pd.DataFrame([(*k, *a) for k, a in accs.items()], columns=[*keys, *acc_names])
+            for row in _rows(b):
+                k = row[:n]
+                accs[k] = add(accs[k] if k in accs else create(), *row[n:])
+            held += b.num_rows
+            if held >= HELD_ROWS:
+                yield from _batches(((*k, *a) for k, a in accs.items()), partial_schema)
+                accs, held = {}, 0
+        yield from _batches(((*k, *a) for k, a in accs.items()), partial_schema)
+
+    partials = df.select(*keys, *others).mapInArrow(fold, partial_schema)
+    gathered = partials.groupBy(*keys).agg(F.collect_list(F.struct(*acc_schema.fieldNames())).alias("accs"))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            yield from _batches(((*k, *result(reduce(merge, (tuple(a.values()) for a in accs), create())))
+                                 for *k, accs in _rows(b)), out_schema)
+
+    return gathered.mapInArrow(finish, out_schema)
+
 
-    partials = df.mapInPandas(fold, partial_schema)
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The rows of ``batch`` as tuples of Python values."""
+    for start in range(0, batch.num_rows, CHUNK):
+        yield from zip(*(c.to_pylist() for c in batch.slice(start, CHUNK).columns))
 
-    def finish(g: pd.DataFrame) -> pd.DataFrame:
-        acc = create()
-        for row in g[acc_names].itertuples(index=False):
-            acc = merge(acc, tuple(row))
-        return pd.DataFrame([(*g.iloc[0][list(keys)], *result(acc))], columns=out_schema.fieldNames())
 
-    return partials.groupBy(*keys).applyInPandas(finish, out_schema)
+def _batches(rows: Iterable[tuple], schema: T.StructType) -> Iterator[pa.RecordBatch]:
+    """``rows`` as Arrow batches of ``schema``."""
+    types = [to_arrow_type(f.dataType) for f in schema]
+    for chunk in batched(rows, CHUNK):
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*chunk), types)], schema.fieldNames())
 
 
 def reduce_pairwise(df: DataFrame, keys: Sequence[str], value: str, fn: Callable[[object, object], object],
@@ -120,13 +150,10 @@ def reduce_pairwise(df: DataFrame, keys: Sequence[str], value: str, fn: Callable
     """Pairwise reduce of ``value`` per key (``fn`` must be associative), through :func:`aggregate`."""
     acc_schema = T.StructType([T.StructField("has", T.BooleanType()), T.StructField("acc", value_type)])
 
-    def add(acc, g):
-        has, cur = acc
-        for v in g[value]:
-            if v is None or (isinstance(v, float) and pd.isna(v)):
-                continue
-            cur, has = (fn(cur, v) if has else v), True
-        return has, cur
+    def add(acc, v):
+        if v is None or v != v:
+            return acc
+        return True, fn(acc[1], v) if acc[0] else v
 
     def merge(a, b):
         if not b[0]:
@@ -136,4 +163,4 @@ def reduce_pairwise(df: DataFrame, keys: Sequence[str], value: str, fn: Callable
         return True, fn(a[1], b[1])
 
     out = T.StructType([df.schema[k] for k in keys] + [T.StructField(value, value_type)])
-    return aggregate(df, keys, lambda: (False, None), add, merge, lambda a: (a[1],), acc_schema, out)
+    return aggregate(df.select(*keys, value), keys, lambda: (False, None), add, merge, lambda a: (a[1],), acc_schema, out)

@@ -141,22 +141,26 @@ COGROUP_ACC = T.StructType([T.StructField(n, T.LongType()) for n in ("n_inspecti
 
 
 def udf_cogroup(spark: SparkSession, base: str) -> DataFrame:
-    """A user aggregate over the inspection lines and wafer events sharing a wafer id, folded batch by batch."""
+    """A user aggregate over the inspection lines and wafer events sharing a wafer id, folded row by row."""
     ship_package(spark)
     left = insp.inspections(spark, base).select("wafer_id", F.lit(True).alias("inspected"), "state")
     right = insp.wafer_events(spark, base).where(F.col("wafer_id").isNotNull()).select(
         "wafer_id", F.lit(False).alias("inspected"), "device_name")
 
-    def add(acc, g):
-        lines, events = g[g["inspected"]], g[~g["inspected"]]
-        return merge(acc, (len(lines), int(lines["state"].fillna("").str.startswith("false-").sum()), len(events),
-                           events["device_name"].dropna().unique()))
+    def add(acc, inspected, state, device):
+        lines, failed, events, devices = acc
+        if inspected:
+            return lines + 1, failed + (state or "").startswith("false-"), events, devices
+        if device is not None:
+            devices.add(device)
+        return lines, failed, events + 1, devices
 
     def merge(a, b):
-        return a[0] + b[0], a[1] + b[1], a[2] + b[2], sorted({*a[3], *b[3]})
+        a[3].update(b[3])
+        return a[0] + b[0], a[1] + b[1], a[2] + b[2], a[3]
 
-    return udfs.aggregate(left.unionByName(right, allowMissingColumns=True), ["wafer_id"], lambda: (0, 0, 0, []), add,
-                          merge, lambda a: (*a[:3], ",".join(a[3])), COGROUP_ACC, COGROUP_SCHEMA)
+    return udfs.aggregate(left.unionByName(right, allowMissingColumns=True), ["wafer_id"], lambda: (0, 0, 0, set()), add,
+                          merge, lambda a: (*a[:3], ",".join(sorted(a[3]))), COGROUP_ACC, COGROUP_SCHEMA)
 
 
 EDIT_ACC = T.StructType([T.StructField("n", T.LongType()), T.StructField("total", T.LongType())])
@@ -173,8 +177,8 @@ def udf_aggregate(spark: SparkSession, base: str) -> DataFrame:
     e = ed.edits(spark, base, "edit_seq", "user", "byte_diff").where(F.col("user").isNotNull()).select(
         "user", "byte_diff")
 
-    def add(acc, g):
-        return acc[0] + len(g), acc[1] + int(g["byte_diff"].fillna(0).sum())
+    def add(acc, byte_diff):
+        return acc[0] + 1, acc[1] + (byte_diff or 0)
 
     def result(acc):
         n, total = acc
@@ -205,7 +209,7 @@ WINDOW_ACC = T.StructType([T.StructField("window_end_ms", T.LongType()),
 
 
 def udf_window(spark: SparkSession, base: str) -> DataFrame:
-    """A user aggregate over each topic's sliding-window bounds and final members, folded batch by batch.
+    """A user aggregate over each topic's sliding-window bounds and final members, folded row by row.
 
     The result lists a window's members, so it is as long as the window; nothing else is held for it.
     """
@@ -213,11 +217,15 @@ def udf_window(spark: SparkSession, base: str) -> DataFrame:
     pairs = tk.tick_pairs(spark, base).where(F.col("status") != "dropped").select(
         "topic", "window_start_ms", "window_end_ms", "arrival_seq", "event_ms")
 
-    def add(acc, g):
-        return merge(acc, (int(g["window_end_ms"].iloc[0]), g["event_ms"], g["arrival_seq"]))
+    def add(acc, window_end_ms, arrival_seq, event_ms):
+        acc[1].append(event_ms)
+        acc[2].append(arrival_seq)
+        return window_end_ms, acc[1], acc[2]
 
     def merge(a, b):
-        return max(a[0], b[0]), [*a[1], *b[1]], [*a[2], *b[2]]
+        a[1].extend(b[1])
+        a[2].extend(b[2])
+        return max(a[0], b[0]), a[1], a[2]
 
     def result(acc):
         return acc[0], len(acc[2]), ",".join(str(seq) for _, seq in sorted(zip(acc[1], acc[2])))

@@ -1,8 +1,10 @@
 """User-function jobs checked against the equivalent built-in jobs over the whole test tables."""
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 import oracle
+from millrace.operators import udfs as forms
 from millrace.operators.udfs import join_each
 from millrace.plans import edits, inspection, messages, numbers, ticks, udfs
 
@@ -62,3 +64,24 @@ def test_udf_window_members(spark, sf001):
     want = listing.groupBy("topic", "window_start_ms").agg(F.count(F.lit(1)).alias("n"))
     got = udfs.udf_window(spark, sf001).select("topic", "window_start_ms", "n_rows")
     assert oracle.diff(oracle.rows_of_spark(got), oracle.rows_of_spark(want)) == ""
+
+
+def test_accumulators_passed_on_early_are_merged(spark, monkeypatch):
+    monkeypatch.setattr(forms, "HELD_ROWS", 1)
+    monkeypatch.setattr(forms, "CHUNK", 7)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        rows = spark.range(0, 300, 1, 2).selectExpr("if(id % 100 = 0, null, id % 100) AS k", "id + (1L << 60) AS v")
+        acc = T.StructType().add("vs", T.ArrayType(T.LongType()))
+        out = T.StructType().add("k", "long").add("vs", T.ArrayType(T.LongType()))
+        got = forms.aggregate(rows, ["k"], lambda: ([],), lambda a, v: ([*a[0], v],), lambda a, b: (a[0] + b[0],),
+                              lambda a: (sorted(a[0]),), acc, out).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = {k or None: [(1 << 60) + k + i for i in (0, 100, 200)] for k in range(100)}
+    assert len(got) == 100 and {r.k: r.vs for r in got} == want
+
+
+def test_windows_share_calls_of_python(spark, sf001):
+    plan = udfs.udf_window(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
