@@ -85,3 +85,20 @@ def test_accumulators_passed_on_early_are_merged(spark, monkeypatch):
 def test_windows_share_calls_of_python(spark, sf001):
     plan = udfs.udf_window(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+def test_cogroup_reports_both_sides_of_each_wafer(spark, tmp_out):
+    """The lines and events are made up for the test."""
+    lines = ["1,W-1,a,false-3", "2,W-1,a,true-1", "3,W-2,a,false-1"]
+    spark.createDataFrame([(i, "f", i, line) for i, line in enumerate(lines)],
+                          "line_id long, file_name string, line_no int, line string").write.parquet(f"{tmp_out}/aoi_lines.parquet")
+    bodies = ['[{"waferId": "W-1", "deviceName": "E2"}, {"waferId": "W-1", "deviceName": "E1"}]',
+              '[{"waferId": "W-1", "deviceName": "E2"}, {"waferId": "W-3"}]']
+    spark.createDataFrame([(i, "wafer_evt", f"c{i}", body) for i, body in enumerate(bodies)],
+                          "msg_id long, topic string, correlation_id string, body string").selectExpr(
+        "msg_id", "topic", "correlation_id", "cast(body AS binary) AS body", "timestamp '2024-03-01' AS store_ts",
+    ).write.parquet(f"{tmp_out}/mq_messages.parquet")
+    got = udfs.udf_cogroup(spark, tmp_out)
+    assert sorted(map(tuple, got.collect())) == [("W-1", 2, 1, 3, "E1,E2"), ("W-2", 1, 1, 0, ""), ("W-3", 0, 0, 1, "")]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroups" not in plan
