@@ -35,12 +35,13 @@ def parse_event_array(text: Column) -> Column:
     Spark's JSON reader wraps a lone object into an array, so the text must start with ``[``. It also stops at the end
     of the array and ignores what follows; put into an array with a zero behind it, only sound text gives two elements.
     """
-    parsed = F.from_json(text, _ELEMENT)
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     outer = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", strict)
     is_array = text.rlike(r"^[ \t\r\n]*\[")
-    all_objects = F.coalesce(F.forall(parsed, lambda e: e.isNotNull()), F.lit(False))
-    return F.when(is_array & all_objects & F.coalesce(F.size(outer) == 2, F.lit(False)), parsed)
+    # The array is both checked and returned: as a lambda's argument it is parsed once for both.
+    parsed = F.array(F.from_json(text, _ELEMENT))
+    objects = F.get(F.transform(parsed, lambda es: F.when(F.forall(es, lambda e: e.isNotNull()), es)), F.lit(0))
+    return F.when(is_array & F.coalesce(F.size(outer) == 2, F.lit(False)), objects)
 
 
 def event_columns(elem: Column) -> list[Column]:

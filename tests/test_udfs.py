@@ -102,3 +102,10 @@ def test_cogroup_reports_both_sides_of_each_wafer(spark, tmp_out):
     assert sorted(map(tuple, got.collect())) == [("W-1", 2, 1, 3, "E1,E2"), ("W-2", 1, 1, 0, ""), ("W-3", 0, 0, 1, "")]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "FlatMapGroups" not in plan
+
+
+def test_cogroup_parses_each_input_once(spark, sf001):
+    """Beside the array of events, a body is read once more to see that nothing follows it; messages come in two parts,
+    with and without a correlation id."""
+    plan = udfs.udf_cogroup(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") == 1 and plan.count("from_json(") == 2 * 2
